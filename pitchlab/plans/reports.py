@@ -282,3 +282,19 @@ def step_timing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_stopped_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = load_landing(spark, tables_dir)
     return monitoring.resume_stopped_ingest(landing.step_log, landing.frames, landing.sheets)
+
+
+# Models ---------------------------------------------------------------------
+
+def role_classifier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitchlab.models.roles import role_classifier
+
+    g = game_data(spark, tables_dir)
+    return role_classifier(g.kin, g.players, g.object_teams, g.summary)
+
+
+def formation_clusters_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitchlab.models.formations import formation_clusters
+
+    g = game_data(spark, tables_dir)
+    return formation_clusters(g.kin, g.object_teams, g.summary)
