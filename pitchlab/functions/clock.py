@@ -24,14 +24,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same rule with surrounding white space allowed; group 1 is the clock.
+_PADDED_CLOCK_PATTERN = r"^\s*(" + VALID_CLOCK_PATTERN[1:-1] + r")\s*$"
+
+
 def strip_blanks(c) -> Column:
     """Remove white space at both ends of a text value."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def _clock_core(c) -> Column:
+    """The clock without surrounding blanks; '' when the text is not a valid
+    clock. One regular expression validates and trims at once."""
+    return F.regexp_extract(_col(c), _PADDED_CLOCK_PATTERN, 1)
+
+
 def is_valid_clock(c) -> Column:
     """True when the text is a valid clock, false when not, NULL for NULL."""
-    return strip_blanks(c).rlike(VALID_CLOCK_PATTERN)
+    return _clock_core(c) != ""
 
 
 def parse_clock(c) -> Column:
@@ -39,7 +49,7 @@ def parse_clock(c) -> Column:
 
     The fraction is right-padded to microseconds, so ``.3`` is 300000.
     """
-    t = strip_blanks(c)
+    t = _clock_core(c)
     hours = F.substring(t, 1, 2).try_cast("bigint")
     minutes = F.substring(t, 4, 2).try_cast("bigint")
     seconds = F.substring(t, 7, 2).try_cast("bigint")
@@ -52,7 +62,7 @@ def parse_clock(c) -> Column:
         + seconds * F.lit(US_PER_SECOND)
         + fraction
     )
-    return F.when(t.rlike(VALID_CLOCK_PATTERN), total).cast("bigint")
+    return F.when(t != "", total).cast("bigint")
 
 
 def clock_parts(clock_us) -> dict[str, Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.operators.kinematics import add_kinematics
-from pitchlab.operators.tracking import with_players
+from pitchlab.operators.tracking import CLEAN_TRACKING_SQL, with_players
 
 
 def _dist(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
@@ -93,3 +93,16 @@ def ball_kinematics(positions: DataFrame) -> DataFrame:
     return k.select(
         "game_id", "period", "frame", "clock_us", "x", "y", "distance", "dt", "speed", "acceleration"
     )
+
+
+# Reference SQL (DuckDB dialect): the resolved ball per frame.
+BALL_POSITIONS_SQL = f"""
+WITH b AS (SELECT * FROM ({CLEAN_TRACKING_SQL}) c WHERE is_ball),
+n AS (SELECT game_id, frame, count(*) AS ball_rows FROM b GROUP BY ALL),
+p AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id, frame ORDER BY track_id ASC NULLS LAST, x, y, z) AS rn
+  FROM b WHERE x IS NOT NULL AND y IS NOT NULL
+)
+SELECT p.game_id, p.frame, p.period, p.clock_us, p.x, p.y, p.z, p.track_id, n.ball_rows
+FROM p JOIN n ON p.game_id = n.game_id AND p.frame = n.frame WHERE rn = 1
+"""

@@ -151,3 +151,28 @@ def event_sync_offset(current: DataFrame, ball: DataFrame, lo_ms: int = -5000, h
     return totals.join(best, "game_id", "left").select(
         "game_id", "events", "offset_ms", "matched", "mean_distance"
     )
+
+
+# Reference SQL (DuckDB dialect) over the ``match_events`` view.
+LATEST_EVENTS_SQL = r"""
+SELECT event_id, revision, game_id, period, clock,
+       CASE WHEN core <> '' THEN
+            CAST(substr(core, 1, 2) AS BIGINT) * 3600000000
+          + CAST(substr(core, 4, 2) AS BIGINT) * 60000000
+          + CAST(substr(core, 7, 2) AS BIGINT) * 1000000
+          + CASE WHEN length(core) > 9 THEN CAST(rpad(substr(core, 10, 6), 6, '0') AS BIGINT) ELSE 0 END
+       END AS clock_us,
+       team_id, player_id, lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g')) AS event_type,
+       outcome, x, y, received_at
+FROM (
+  SELECT *, regexp_extract(clock, '^\s*(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)\s*$', 1) AS core,
+         row_number() OVER (PARTITION BY event_id ORDER BY revision DESC) AS rn
+  FROM match_events
+) e WHERE rn = 1
+"""
+
+EVENT_COUNTS_SQL = f"""
+SELECT game_id, player_id, event_type, count(*) AS events,
+       count(*) FILTER (WHERE outcome = 'complete') AS completed
+FROM ({LATEST_EVENTS_SQL}) e GROUP BY ALL
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions.clock import parse_clock
 from pitchlab.functions.results import half_sides, match_result
-from pitchlab.lineage import Run, stamp_lineage
+from pitchlab.lineage import DEFAULT_RUN, Run, stamp_lineage
+from pitchlab.sources.landing import ACCEPTED_METADATA_SQL
 from pitchlab.schemas import GAME_PLAYERS_SUMMARY_DDL, GAME_SUMMARY_DDL, column_names
 
 DEFAULT_BALL_ID = 55
@@ -286,3 +287,69 @@ def game_balls(summary: DataFrame) -> DataFrame:
     return summary.select(
         "game_id", F.coalesce(F.col("ball_id"), F.lit(DEFAULT_BALL_ID)).cast("bigint").alias("ball_id")
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, for the default run.
+LATEST_DOCUMENTS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY file_modified DESC, line_no DESC) AS rn
+  FROM ({ACCEPTED_METADATA_SQL}) a
+) t WHERE rn = 1
+"""
+
+_RUN_SQL = f"'{DEFAULT_RUN.tec_id}'", f"TIMESTAMP '{DEFAULT_RUN.created_at.isoformat(sep=' ')}'"
+
+GAME_SUMMARY_SQL = f"""
+SELECT game_id, date_time, status, home_team.name AS home_team_name, home_team.id AS home_team_id,
+       home_team_score, away_team_score, away_team.id AS away_team_id, away_team.name AS away_team_name,
+       competition_round.id AS competition_round_id, competition_round.round_number AS competition_round_number,
+       competition_round.name AS competition_round_name, competition_round.potential_overtime AS potential_overtime,
+       competition_edition.name AS competition_name, competition_edition.id AS competition_id,
+       competition_edition.season.name AS season_name, competition_edition.season.id AS season_id,
+       stadium.id AS stadium_id, stadium.name AS stadium_name, pitch_width, pitch_length,
+       ball.trackable_object AS ball_id,
+       home_team_side[1] AS home_team_side_1st_half, home_team_side[2] AS home_team_side_2nd_half,
+       CASE WHEN home_team_score > away_team_score THEN 'win'
+            WHEN home_team_score < away_team_score THEN 'lose' ELSE 'draw' END AS home_result,
+       CASE WHEN away_team_score > home_team_score THEN 'win'
+            WHEN away_team_score < home_team_score THEN 'lose' ELSE 'draw' END AS away_result,
+       {_RUN_SQL[0]} AS tec_id, {_RUN_SQL[1]} AS created_at
+FROM ({LATEST_DOCUMENTS_SQL}) d
+"""
+
+GAME_PLAYERS_SUMMARY_SQL = f"""
+SELECT game_id, date_time, status, competition_round.round_number AS round_number,
+       competition_edition.season.name AS season_name, competition_edition.season.id AS season_id,
+       competition_edition.competition.name AS competition_name,
+       competition_edition.competition.id AS competition_id,
+       competition_edition.competition.area AS competition_area,
+       p.short_name, p.gender, p.birthday, p.first_name, p.last_name, p.id AS player_id,
+       p.trackable_object, p.player_role.acronym AS role_acronym, p.player_role.name AS role_name,
+       p.player_role.id AS role_id, p.number, p.team_id, p.start_time, p.end_time, p.goal,
+       p.red_card, p.injured, p.own_goal, p.team_player_id,
+       {_RUN_SQL[0]} AS tec_id, {_RUN_SQL[1]} AS tec_created_at
+FROM (SELECT *, unnest(players) AS p FROM ({LATEST_DOCUMENTS_SQL}) d) x
+"""
+
+GAME_TEAMS_SQL = f"""
+SELECT t.id AS team_id, t.acronym AS team_acronym, t.name AS team_name, t.short_name AS team_short_name, game_id
+FROM (SELECT game_id, unnest([home_team, away_team]) AS t FROM ({LATEST_DOCUMENTS_SQL}) d) x
+"""
+
+TEAM_RESULTS_SQL = f"""
+WITH s AS ({GAME_SUMMARY_SQL})
+SELECT game_id, 'home' AS side, date_time, competition_id, home_team_id AS team_id,
+       home_team_name AS team_name, home_team_score AS goals_for, away_team_score AS goals_against,
+       home_result AS result FROM s
+UNION ALL
+SELECT game_id, 'away', date_time, competition_id, away_team_id, away_team_name,
+       away_team_score, home_team_score, away_result FROM s
+"""
+
+# Per (game, object): the listed player with the smallest id.
+OBJECT_PLAYERS_SQL = f"""
+SELECT game_id, trackable_object, player_id, team_id, role_acronym FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_id, trackable_object ORDER BY player_id ASC NULLS LAST) AS rn
+  FROM ({GAME_PLAYERS_SUMMARY_SQL}) p WHERE trackable_object IS NOT NULL
+) t WHERE rn = 1
+"""

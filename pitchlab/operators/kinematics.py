@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.functions.clock import US_PER_SECOND, whole_seconds
-from pitchlab.functions.geometry import euclidean
+from pitchlab.operators.tracking import CLEAN_TRACKING_SQL
 
 KINEMATICS_COLUMNS = [
     "game_id",
@@ -124,3 +124,24 @@ def kinematics_whole_seconds(clean: DataFrame) -> DataFrame:
         "game_id", "period", "frame", "clock_us", "trackable_object", "track_id",
         "possession_trackable_object", "x", "y", "z", "distance", "speed", "acceleration",
     )
+
+
+# Reference SQL (DuckDB dialect) of player kinematics over the landed tables.
+KINEMATICS_SQL = f"""
+WITH s AS (
+  SELECT * FROM ({CLEAN_TRACKING_SQL}) c
+  WHERE NOT is_ball AND trackable_object IS NOT NULL AND period IS NOT NULL
+    AND clock_us IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+), l AS (
+  SELECT *, COALESCE(x - lag(x) OVER w, 0.0) AS dx, COALESCE(y - lag(y) OVER w, 0.0) AS dy,
+         COALESCE((clock_us - lag(clock_us) OVER w) / 1e6, 0.0) AS dt
+  FROM s WINDOW w AS (PARTITION BY game_id, period, trackable_object ORDER BY clock_us, frame)
+), v AS (
+  SELECT *, sqrt(dx * dx + dy * dy) AS distance FROM l
+), sp AS (
+  SELECT *, CASE WHEN dt <> 0 THEN 3.6 * distance / dt END AS speed FROM v
+)
+SELECT game_id, period, trackable_object, frame, clock_us, x, y, dx, dy, distance, dt, speed,
+       CASE WHEN dt <> 0 THEN (speed - lag(speed) OVER w) / dt END AS acceleration
+FROM sp WINDOW w AS (PARTITION BY game_id, period, trackable_object ORDER BY clock_us, frame)
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlab.operators.games import OBJECT_PLAYERS_SQL
+from pitchlab.operators.kinematics import KINEMATICS_SQL
 from pitchlab.operators.sizing import small_side
 
 US_PER_MINUTE = 60_000_000
@@ -376,3 +378,66 @@ def phase_distance(kin: DataFrame, object_teams: DataFrame) -> DataFrame:
         F.sum("distance").alias("distance"),
         F.sum("dt").alias("seconds"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+MINUTE_LOAD_SQL = f"""
+SELECT game_id, period, trackable_object, minute, samples, distance, seconds,
+       CASE WHEN seconds <> 0 THEN 3.6 * distance / seconds END AS mean_speed, mean_abs_acceleration
+FROM (
+  SELECT game_id, period, trackable_object, clock_us // 60000000 AS minute, count(*) AS samples,
+         sum(distance) AS distance, sum(dt) AS seconds, avg(abs(acceleration)) AS mean_abs_acceleration
+  FROM ({KINEMATICS_SQL}) k GROUP BY ALL
+) m
+"""
+
+TOP_INTENSE_MINUTES_SQL = f"""
+WITH m AS (
+  SELECT *, max(distance) OVER p AS md, max(mean_speed) OVER p AS ms, max(mean_abs_acceleration) OVER p AS ma
+  FROM ({MINUTE_LOAD_SQL}) ml WINDOW p AS (PARTITION BY game_id, trackable_object)
+), s AS (
+  SELECT *, round((COALESCE(CASE WHEN md <> 0 THEN distance / md END, 0.0)
+                 + COALESCE(CASE WHEN ms <> 0 THEN mean_speed / ms END, 0.0)
+                 + COALESCE(CASE WHEN ma <> 0 THEN mean_abs_acceleration / ma END, 0.0)) / 3.0, 6) AS score
+  FROM m
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id, trackable_object ORDER BY score DESC, period, minute) AS rnk
+  FROM s
+)
+SELECT r.game_id, r.trackable_object, o.player_id, CAST(rnk AS INTEGER) AS rank, period, minute, score,
+       distance, mean_speed, mean_abs_acceleration
+FROM r LEFT JOIN ({OBJECT_PLAYERS_SQL}) o
+  ON r.game_id = o.game_id AND r.trackable_object = o.trackable_object
+WHERE rnk <= 5
+"""
+
+DISTANCE_PER_PLAYER_SQL = f"""
+SELECT k.game_id, k.trackable_object, o.player_id, o.team_id, samples, distance, tracked_seconds, max_speed
+FROM (
+  SELECT game_id, trackable_object, count(*) AS samples, sum(distance) AS distance,
+         sum(dt) AS tracked_seconds, max(speed) AS max_speed
+  FROM ({KINEMATICS_SQL}) k0 GROUP BY ALL
+) k LEFT JOIN ({OBJECT_PLAYERS_SQL}) o
+  ON k.game_id = o.game_id AND k.trackable_object = o.trackable_object
+"""
+
+SPEED_ZONES_SQL = f"""
+SELECT game_id, trackable_object,
+       CASE WHEN speed < 7 THEN 'z1' WHEN speed < 15 THEN 'z2' WHEN speed < 20 THEN 'z3'
+            WHEN speed < 25 THEN 'z4' ELSE 'z5' END AS zone,
+       count(*) AS steps, sum(distance) AS distance, sum(dt) AS seconds
+FROM ({KINEMATICS_SQL}) k WHERE speed IS NOT NULL GROUP BY ALL
+"""
+
+HALF_COMPARISON_SQL = f"""
+SELECT *, CASE WHEN seconds_1 <> 0 AND seconds_2 <> 0 AND distance_1 <> 0
+               THEN (distance_2 / seconds_2) / (distance_1 / seconds_1) END AS rate_ratio
+FROM (
+  SELECT game_id, trackable_object,
+         sum(CASE WHEN period = 1 THEN distance END) AS distance_1,
+         sum(CASE WHEN period = 1 THEN seconds END) AS seconds_1,
+         sum(CASE WHEN period = 2 THEN distance END) AS distance_2,
+         sum(CASE WHEN period = 2 THEN seconds END) AS seconds_2
+  FROM ({MINUTE_LOAD_SQL}) m GROUP BY ALL
+) h
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlab.operators.tracking import KEPT_LINES_SQL
+
 
 def clocked_frames(frames: DataFrame) -> DataFrame:
     """Deduplicated frames that have a period and a clock (empty ones included)."""
@@ -94,3 +96,35 @@ def possession_load(kin: DataFrame, radius: float = 3.0) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c)
           for c in ["possession_distance", "possession_seconds", "near_ball_seconds"]],
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+_CLOCKED_FRAMES_SQL = f"""
+SELECT game_id, period, frame, clock_us,
+       struct_extract(possession, 'trackable_object') AS possession_trackable_object,
+       struct_extract(possession, 'group') AS possession_group
+FROM ({KEPT_LINES_SQL}) k WHERE period IS NOT NULL AND clock_us IS NOT NULL
+"""
+
+POSSESSION_SHARE_SQL = f"""
+SELECT game_id, period, possession_group, frames,
+       frames / sum(frames) OVER (PARTITION BY game_id, period) AS share
+FROM (SELECT game_id, period, possession_group, count(*) AS frames FROM ({_CLOCKED_FRAMES_SQL}) f GROUP BY ALL) g
+"""
+
+POSSESSION_SPELLS_SQL = f"""
+WITH c AS (
+  SELECT *, CASE WHEN possession_trackable_object IS NOT DISTINCT FROM
+                      lag(possession_trackable_object) OVER w THEN 0 ELSE 1 END AS chg
+  FROM ({_CLOCKED_FRAMES_SQL}) f WINDOW w AS (PARTITION BY game_id, period ORDER BY frame)
+), s AS (
+  SELECT *, sum(chg) OVER (PARTITION BY game_id, period ORDER BY frame) AS spell FROM c
+)
+SELECT game_id, period, min(frame) AS start_frame, max(frame) AS end_frame,
+       any_value(possession_trackable_object) AS trackable_object,
+       arg_min(possession_group, frame) AS possession_group, count(*) AS frames,
+       arg_min(clock_us, frame) AS start_us, arg_max(clock_us, frame) AS end_us,
+       (arg_max(clock_us, frame) - arg_min(clock_us, frame)) / 1e6 AS seconds
+FROM s WHERE possession_trackable_object IS NOT NULL
+GROUP BY game_id, period, spell
+"""

@@ -9,6 +9,8 @@ may still pick a broadcast from runtime sizes).
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,11 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``limit`` rows.
 
-    The count runs one cheap job over the dimension only.
+    The count runs one cheap job over the dimension only, once per DataFrame.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if _rows(df) <= limit else df
+
+
+@lru_cache(maxsize=256)
+def _rows(df: DataFrame) -> int:
+    return df.count()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.operators.ball import _dist, with_ball
 from pitchlab.operators.sizing import small_side
-from pitchlab.operators.tracking import with_players
+from pitchlab.operators.tracking import CLEAN_TRACKING_SQL, with_players
 
 
 def game_rosters(object_teams: DataFrame) -> DataFrame:
@@ -266,3 +266,15 @@ def pivot_positions(clean: DataFrame, track_ids: list[int]) -> DataFrame:
         else:
             renamed.append(F.col(c))
     return wide.select(*renamed)
+
+
+# Reference SQL (DuckDB dialect): every unordered pair of player samples per frame.
+PAIR_DISTANCES_SQL = f"""
+WITH p AS (
+  SELECT * FROM ({CLEAN_TRACKING_SQL}) c
+  WHERE NOT is_ball AND trackable_object IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+)
+SELECT a.game_id, a.frame, a.period, a.clock_us, a.trackable_object AS object_a,
+       b.trackable_object AS object_b, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+FROM p a JOIN p b ON a.game_id = b.game_id AND a.frame = b.frame AND b.trackable_object > a.trackable_object
+"""

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions.clock import clock_parts, format_clock
 from pitchlab.lineage import Run, stamp_lineage
-from pitchlab.operators.games import DEFAULT_BALL_ID
+from pitchlab.operators.games import DEFAULT_BALL_ID, LATEST_DOCUMENTS_SQL
 from pitchlab.operators.sizing import small_side
 from pitchlab.schemas import GAME_TRACKING_DDL, column_names
+from pitchlab.sources.landing import ACCEPTED_TRACKING_SQL
 
 CLEAN_COLUMNS = [
     "game_id",
@@ -331,3 +332,23 @@ def tracking_quality(accepted: DataFrame, frames: DataFrame, rejected: DataFrame
             ]
         ],
     )
+
+
+# Reference SQL (DuckDB dialect): one line per (game, frame), latest delivery first.
+KEPT_LINES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_id, frame ORDER BY file_modified DESC, line_no DESC) AS rn
+  FROM ({ACCEPTED_TRACKING_SQL}) a WHERE frame IS NOT NULL
+) t WHERE rn = 1
+"""
+
+CLEAN_TRACKING_SQL = f"""
+SELECT k.game_id, k.frame, k.period, k.clock_us,
+       struct_extract(k.possession, 'trackable_object') AS possession_trackable_object,
+       struct_extract(k.possession, 'group') AS possession_group,
+       k.d.trackable_object, k.d.track_id, k.d.x, k.d.y, k.d.z, k.d.is_visible,
+       COALESCE(k.d.trackable_object = COALESCE(b.ball_id, 55), false) AS is_ball
+FROM (SELECT *, unnest(data) AS d FROM ({KEPT_LINES_SQL}) kl) k
+LEFT JOIN (SELECT game_id, ball.trackable_object AS ball_id FROM ({LATEST_DOCUMENTS_SQL}) ld) b
+  ON k.game_id = b.game_id
+"""

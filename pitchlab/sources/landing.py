@@ -230,3 +230,83 @@ def rejected_lines(frames: DataFrame, sheets: DataFrame) -> DataFrame:
         .alias("raw_value"),
     )
     return tracking.unionByName(metadata)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# ``match_frames`` and ``match_sheets``: the accepted lines of each kind.
+ACCEPTED_TRACKING_SQL = r"""
+SELECT game_id, source_file, file_modified, line_no, timestamp,
+       CASE WHEN timestamp IS NOT NULL THEN
+            CAST(substr(core, 1, 2) AS BIGINT) * 3600000000
+          + CAST(substr(core, 4, 2) AS BIGINT) * 60000000
+          + CAST(substr(core, 7, 2) AS BIGINT) * 1000000
+          + CASE WHEN length(core) > 9 THEN CAST(rpad(substr(core, 10, 6), 6, '0') AS BIGINT) ELSE 0 END
+       END AS clock_us,
+       image_corners_projection, period, frame, possession, data
+FROM (
+  SELECT *,
+         CASE WHEN regexp_full_match(regexp_extract(source_file, '([^/]*)$', 1), '[0-9]+_tracking\.json')
+              THEN TRY_CAST(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^([0-9]+)_', 1) AS BIGINT)
+         END AS game_id,
+         regexp_extract(timestamp, '^\s*(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)\s*$', 1) AS core
+  FROM match_frames
+) t
+WHERE game_id IS NOT NULL AND (timestamp IS NULL OR core <> '')
+"""
+
+ACCEPTED_METADATA_SQL = r"""
+SELECT * FROM (
+  SELECT CASE WHEN regexp_full_match(regexp_extract(source_file, '([^/]*)$', 1), '[0-9]+_metadata\.json')
+              THEN TRY_CAST(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^([0-9]+)_', 1) AS BIGINT)
+         END AS game_id, *
+  FROM match_sheets
+) t
+WHERE game_id IS NOT NULL AND id IS NOT NULL AND id = game_id
+"""
+
+ROUTE_FILES_SQL = r"""
+WITH d AS (
+  SELECT source_file, file_modified, count(*) AS lines
+  FROM (SELECT source_file, file_modified FROM match_frames
+        UNION ALL SELECT source_file, file_modified FROM match_sheets) u
+  GROUP BY ALL
+), n AS (
+  SELECT *, regexp_extract(source_file, '([^/]*)$', 1) AS file_name FROM d
+), k AS (
+  SELECT *, regexp_extract(file_name, '^[0-9]+_(tracking|metadata)\.json$', 1) AS kind_text,
+         CASE WHEN regexp_full_match(file_name, '[0-9]+_(tracking|metadata)\.json')
+              THEN TRY_CAST(regexp_extract(file_name, '^([0-9]+)_', 1) AS BIGINT) END AS gid
+  FROM n
+)
+SELECT source_file, file_modified, file_name, gid AS game_id,
+       CASE WHEN gid IS NOT NULL THEN kind_text END AS kind,
+       CASE WHEN gid IS NOT NULL THEN kind_text || '/' || file_name END AS target,
+       gid IS NOT NULL AS accepted, lines
+FROM k
+"""
+
+REJECTED_LINES_SQL = r"""
+WITH t AS (
+  SELECT *, regexp_extract(source_file, '([^/]*)$', 1) AS file_name,
+         CASE WHEN regexp_full_match(regexp_extract(source_file, '([^/]*)$', 1), '[0-9]+_tracking\.json')
+              THEN TRY_CAST(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^([0-9]+)_', 1) AS BIGINT)
+         END AS gid,
+         regexp_extract(timestamp, '^\s*(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)\s*$', 1) AS core
+  FROM match_frames
+), m AS (
+  SELECT *, regexp_extract(source_file, '([^/]*)$', 1) AS file_name,
+         CASE WHEN regexp_full_match(regexp_extract(source_file, '([^/]*)$', 1), '[0-9]+_metadata\.json')
+              THEN TRY_CAST(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^([0-9]+)_', 1) AS BIGINT)
+         END AS gid
+  FROM match_sheets
+)
+SELECT 'tracking' AS kind, source_file, file_modified, line_no,
+       CASE WHEN gid IS NULL THEN 'bad_name' ELSE 'bad_clock' END AS reason,
+       CASE WHEN gid IS NULL THEN file_name ELSE timestamp END AS raw_value
+FROM t WHERE gid IS NULL OR (timestamp IS NOT NULL AND core = '')
+UNION ALL
+SELECT 'metadata', source_file, file_modified, line_no,
+       CASE WHEN gid IS NULL THEN 'bad_name' ELSE 'id_mismatch' END,
+       CASE WHEN gid IS NULL THEN file_name ELSE CAST(id AS VARCHAR) END
+FROM m WHERE gid IS NULL OR id IS NULL OR id <> gid
+"""
