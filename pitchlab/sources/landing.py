@@ -13,7 +13,7 @@ returns the others with the reason, for a quarantine table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +33,37 @@ from pitchlab.schemas import (
 KINDS = ("tracking", "metadata")
 
 
-@dataclass(frozen=True)
 class Landing:
     """The landed inputs of one job: tracking lines, match documents, the event
-    feed and the audit log of earlier loads."""
+    feed and the audit log of earlier loads.
 
-    frames: DataFrame
-    sheets: DataFrame
-    events: DataFrame
-    step_log: DataFrame
+    Each table is opened on first use, so a job pays only for the tables it
+    reads; every table is a lazy scan whose filters and column choices reach
+    the Parquet reader.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self._spark = spark
+        self._base = tables_dir.rstrip("/")
+
+    def _open(self, name: str, ddl: str) -> DataFrame:
+        return read_landed_table(self._spark, f"{self._base}/{name}.parquet", ddl)
+
+    @cached_property
+    def frames(self) -> DataFrame:
+        return self._open("match_frames", LANDED_TRACKING_DDL)
+
+    @cached_property
+    def sheets(self) -> DataFrame:
+        return self._open("match_sheets", LANDED_METADATA_DDL)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return self._open("match_events", EVENT_DDL)
+
+    @cached_property
+    def step_log(self) -> DataFrame:
+        return self._open("step_log", STEP_LOG_DDL)
 
 
 def _conform(df: DataFrame, ddl: str) -> DataFrame:
@@ -56,18 +78,8 @@ def read_landed_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def load_landing(spark: SparkSession, tables_dir: str) -> Landing:
-    """Open the four landed tables kept as Parquet under ``tables_dir``.
-
-    Nothing is read here: each table is a lazy scan, so filters and column
-    choices of later steps reach the Parquet reader.
-    """
-    base = tables_dir.rstrip("/")
-    return Landing(
-        frames=read_landed_table(spark, f"{base}/match_frames.parquet", LANDED_TRACKING_DDL),
-        sheets=read_landed_table(spark, f"{base}/match_sheets.parquet", LANDED_METADATA_DDL),
-        events=read_landed_table(spark, f"{base}/match_events.parquet", EVENT_DDL),
-        step_log=read_landed_table(spark, f"{base}/step_log.parquet", STEP_LOG_DDL),
-    )
+    """Open the landed tables kept as Parquet under ``tables_dir``."""
+    return Landing(spark, tables_dir)
 
 
 def read_landed_json(spark: SparkSession, paths, kind: str) -> DataFrame:
