@@ -1,10 +1,11 @@
 """Distances between players: pairs, matrices, team spread and shape.
 
 A frame holds a bounded number of objects (two squads and a ball), so every
-pairwise computation runs inside the frame's player array with higher-order
-functions. Pairs are never materialised by a self-join: a frame of ``n``
-players costs ``n(n-1)/2`` arithmetic steps in one task, and only the
-aggregated result leaves it.
+pairwise computation runs inside one deduplicated frame row: no self-join
+pairs samples and nothing is shuffled for it. Linear per-frame work (shape,
+matrix rows) uses Spark's higher-order functions; the quadratic kernels
+(pairs, spread, nearest opponent) run vectorised on Arrow batches of frames
+(:mod:`pitchlab.operators.frame_kernels`), and Spark aggregates their output.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlab.operators import frame_kernels
 from pitchlab.operators.ball import _dist, with_ball
 from pitchlab.operators.sizing import small_side
+from pitchlab.operators.ball import BALL_POSITIONS_SQL
+from pitchlab.operators.games import LATEST_DOCUMENTS_SQL, OBJECT_PLAYERS_SQL
 from pitchlab.operators.tracking import CLEAN_TRACKING_SQL, with_players
 
 
@@ -57,16 +61,22 @@ def with_teams(frames: DataFrame, rosters: DataFrame, home_away: DataFrame) -> D
     return f.withColumn("players", players)
 
 
-def _pairs_of(members: Column, fn) -> Column:
-    """All unordered pairs (a, b) of ``members`` with a's object below b's."""
-    return F.flatten(
-        F.transform(
-            members,
-            lambda a: F.transform(
-                F.filter(members, lambda b: b["trackable_object"] > a["trackable_object"]),
-                lambda b: fn(a, b),
-            ),
-        )
+def kernel_players(side: Column | None = None) -> Column:
+    """The frame's players as (object, x, y, side code) for the frame kernels;
+    side code 1 is home, 2 away, 0 neither."""
+    def code(p):
+        if side is None:
+            return F.lit(0)
+        return F.when(p["side"] == "home", 1).when(p["side"] == "away", 2).otherwise(0)
+
+    return F.transform(
+        "players",
+        lambda p: F.struct(
+            p["trackable_object"].alias("trackable_object"),
+            p["x"].alias("x"),
+            p["y"].alias("y"),
+            code(p).cast("int").alias("side"),
+        ),
     )
 
 
@@ -75,16 +85,13 @@ def pair_distances(frames: DataFrame) -> DataFrame:
 
     ``object_a`` is the smaller object; the ball is excluded.
     """
-    f = with_players(frames)
-    pairs = _pairs_of(
-        F.col("players"),
-        lambda a, b: F.struct(
-            a["trackable_object"].alias("object_a"),
-            b["trackable_object"].alias("object_b"),
-            _dist(a["x"], a["y"], b["x"], b["y"]).alias("distance"),
-        ),
+    keys = ["game_id", "frame", "period", "clock_us"]
+    f = with_players(frames).select(*keys, kernel_players().alias("players"))
+    return f.mapInArrow(
+        lambda it: frame_kernels.pair_rows(it, keys),
+        "game_id bigint, frame bigint, period bigint, clock_us bigint, "
+        "object_a bigint, object_b bigint, distance double",
     )
-    return f.select("game_id", "frame", "period", "clock_us", F.inline(pairs))
 
 
 def distance_matrix(frames: DataFrame) -> DataFrame:
@@ -130,22 +137,16 @@ def team_spread(team_frames: DataFrame) -> DataFrame:
     ``team_frames`` come from :func:`with_teams`. The mean is NULL with fewer
     than two distinct objects.
     """
-    def per_side(side: str, team_col: str) -> Column:
-        members = _team_members(side)
-        dists = _pairs_of(members, lambda a, b: _dist(a["x"], a["y"], b["x"], b["y"]))
-        total = F.aggregate(dists, F.lit(0.0), lambda acc, d: acc + d)
-        return F.struct(
-            F.col(team_col).alias("team_id"),
-            F.size(members).cast("bigint").alias("players"),
-            F.try_divide(total, F.nullif(F.size(dists), F.lit(0))).alias("mean_distance"),
-        )
-
-    rows = F.filter(
-        F.array(per_side("home", "home_team_id"), per_side("away", "away_team_id")),
-        lambda r: r["players"] > 0,
+    keys = ["game_id", "frame", "period", "clock_us", "home_team_id", "away_team_id"]
+    f = team_frames.select(*keys, kernel_players(F.lit(True)).alias("players"))
+    rows = f.mapInArrow(
+        lambda it: frame_kernels.team_pair_means(it, keys),
+        "game_id bigint, frame bigint, period bigint, clock_us bigint, home_team_id bigint, "
+        "away_team_id bigint, side int, players bigint, mean_distance double",
     )
-    return team_frames.select("game_id", "frame", "period", "clock_us", F.inline(rows)).select(
-        "game_id", "team_id", "frame", "period", "clock_us", "players", "mean_distance"
+    team = F.when(F.col("side") == 1, F.col("home_team_id")).otherwise(F.col("away_team_id"))
+    return rows.select(
+        "game_id", team.alias("team_id"), "frame", "period", "clock_us", "players", "mean_distance"
     )
 
 
@@ -178,32 +179,16 @@ def team_shape(team_frames: DataFrame) -> DataFrame:
 def nearest_opponent(team_frames: DataFrame) -> DataFrame:
     """For each player sample with a team: the nearest opponent in the frame and
     the distance to them (smaller object on ties); NULL when none is tracked."""
-    rows = F.transform(
-        F.filter("players", lambda p: p["side"].isNotNull()),
-        lambda p: F.struct(
-            p["trackable_object"].alias("trackable_object"),
-            p["team_id"].alias("team_id"),
-            F.array_min(
-                F.transform(
-                    F.filter(
-                        "players",
-                        lambda q: q["side"].isNotNull() & (q["side"] != p["side"]),
-                    ),
-                    lambda q: F.struct(
-                        _dist(p["x"], p["y"], q["x"], q["y"]).alias("distance"),
-                        q["trackable_object"].alias("opponent_object"),
-                    ),
-                )
-            ).alias("nearest"),
-        ),
+    keys = ["game_id", "frame", "home_team_id", "away_team_id"]
+    f = team_frames.select(*keys, kernel_players(F.lit(True)).alias("players"))
+    rows = f.mapInArrow(
+        lambda it: frame_kernels.nearest_opponents(it, keys),
+        "game_id bigint, frame bigint, home_team_id bigint, away_team_id bigint, "
+        "trackable_object bigint, side int, opponent_object bigint, distance double",
     )
-    return team_frames.select("game_id", "frame", F.inline(rows)).select(
-        "game_id",
-        "frame",
-        "trackable_object",
-        "team_id",
-        F.col("nearest.opponent_object").alias("opponent_object"),
-        F.col("nearest.distance").alias("distance"),
+    team = F.when(F.col("side") == 1, F.col("home_team_id")).otherwise(F.col("away_team_id"))
+    return rows.select(
+        "game_id", "frame", "trackable_object", team.alias("team_id"), "opponent_object", "distance"
     )
 
 
@@ -215,34 +200,26 @@ def player_spread(frames: DataFrame) -> DataFrame:
     other objects in its frame, so every pair involving the player counts
     once; the minute aggregate then divides the totals.
     """
+    keys = ["game_id", "period", "minute"]
     f = with_players(with_ball(frames)).where(
         F.col("period").isNotNull() & F.col("clock_us").isNotNull()
-    )
-    rows = F.transform(
-        "players",
-        lambda p: F.struct(
-            p["trackable_object"].alias("trackable_object"),
-            _dist(p["x"], p["y"], F.col("ball.x"), F.col("ball.y")).alias("ball_distance"),
-            F.aggregate(
-                F.filter("players", lambda q: q["trackable_object"] != p["trackable_object"]),
-                F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("bigint").alias("n")),
-                lambda acc, q: F.struct(
-                    (acc["s"] + _dist(p["x"], p["y"], q["x"], q["y"])).alias("s"),
-                    (acc["n"] + F.lit(1)).cast("bigint").alias("n"),
-                ),
-            ).alias("pairs"),
-        ),
-    )
-    per_sample = f.select(
+    ).select(
         "game_id",
         "period",
         (F.col("clock_us") / F.lit(60_000_000)).cast("bigint").alias("minute"),
-        F.inline(rows),
+        F.col("ball.x").alias("ball_x"),
+        F.col("ball.y").alias("ball_y"),
+        kernel_players().alias("players"),
+    )
+    per_sample = f.mapInArrow(
+        lambda it: frame_kernels.player_pair_sums(it, keys),
+        "game_id bigint, period bigint, minute bigint, trackable_object bigint, "
+        "ball_distance double, pair_sum double, pairs bigint",
     )
     return per_sample.groupBy("game_id", "period", "trackable_object", "minute").agg(
         F.count(F.lit(1)).alias("samples"),
         F.avg("ball_distance").alias("mean_ball_distance"),
-        (F.sum("pairs.s") / F.nullif(F.sum("pairs.n"), F.lit(0))).alias("mean_player_distance"),
+        (F.sum("pair_sum") / F.nullif(F.sum("pairs"), F.lit(0))).alias("mean_player_distance"),
     )
 
 
@@ -278,3 +255,77 @@ SELECT a.game_id, a.frame, a.period, a.clock_us, a.trackable_object AS object_a,
        b.trackable_object AS object_b, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
 FROM p a JOIN p b ON a.game_id = b.game_id AND a.frame = b.frame AND b.trackable_object > a.trackable_object
 """
+
+
+# Per (game, object): its team and side, when the team is one of the game's two.
+_OBJECT_SIDES_SQL = f"""
+SELECT o.game_id, o.trackable_object, o.team_id,
+       CASE WHEN o.team_id = g.home_team_id THEN 'home' WHEN o.team_id = g.away_team_id THEN 'away' END AS side
+FROM ({OBJECT_PLAYERS_SQL}) o
+JOIN (SELECT game_id, home_team.id AS home_team_id, away_team.id AS away_team_id
+      FROM ({LATEST_DOCUMENTS_SQL}) d) g ON o.game_id = g.game_id
+WHERE o.team_id = g.home_team_id OR o.team_id = g.away_team_id
+"""
+
+_PLAYER_ROWS_SQL = f"""
+SELECT * FROM ({CLEAN_TRACKING_SQL}) c
+WHERE NOT is_ball AND trackable_object IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+"""
+
+TEAM_SPREAD_SQL = f"""
+WITH p AS (
+  SELECT r.*, s.team_id FROM ({_PLAYER_ROWS_SQL}) r
+  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+), n AS (
+  SELECT game_id, team_id, frame, any_value(period) AS period, any_value(clock_us) AS clock_us,
+         count(*) AS players
+  FROM p GROUP BY game_id, team_id, frame
+), d AS (
+  SELECT a.game_id, a.team_id, a.frame,
+         avg(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) AS mean_distance
+  FROM p a JOIN p b ON a.game_id = b.game_id AND a.frame = b.frame AND a.team_id = b.team_id
+   AND b.trackable_object > a.trackable_object
+  GROUP BY a.game_id, a.team_id, a.frame
+)
+SELECT n.game_id, n.team_id, n.frame, n.period, n.clock_us, n.players, d.mean_distance
+FROM n LEFT JOIN d ON n.game_id = d.game_id AND n.team_id = d.team_id AND n.frame = d.frame
+"""
+
+NEAREST_OPPONENT_SQL = f"""
+WITH p AS (
+  SELECT r.*, s.team_id, s.side FROM ({_PLAYER_ROWS_SQL}) r
+  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+), c AS (
+  SELECT a.game_id, a.frame, a.trackable_object, a.team_id, a.x, a.y, a.side,
+         b.trackable_object AS opponent_object,
+         sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+  FROM p a LEFT JOIN p b ON a.game_id = b.game_id AND a.frame = b.frame AND a.side <> b.side
+)
+SELECT game_id, frame, trackable_object, team_id,
+       arg_min(opponent_object, (distance, opponent_object)) AS opponent_object, min(distance) AS distance
+FROM c GROUP BY game_id, frame, trackable_object, team_id, x, y, side
+"""
+
+PLAYER_SPREAD_SQL = f"""
+WITH p AS (
+  SELECT * FROM ({_PLAYER_ROWS_SQL}) r WHERE period IS NOT NULL AND clock_us IS NOT NULL
+), b AS (
+  SELECT game_id, frame, x AS bx, y AS by FROM ({BALL_POSITIONS_SQL}) bp
+), s AS (
+  SELECT p.game_id, p.period, p.trackable_object, p.clock_us // 60000000 AS minute, p.frame, p.x, p.y,
+         sqrt((p.x - b.bx) * (p.x - b.bx) + (p.y - b.by) * (p.y - b.by)) AS ball_distance
+  FROM p LEFT JOIN b ON p.game_id = b.game_id AND p.frame = b.frame
+), q AS (
+  SELECT s.game_id, s.period, s.trackable_object, s.minute,
+         sum(sqrt((s.x - o.x) * (s.x - o.x) + (s.y - o.y) * (s.y - o.y))) AS pair_sum, count(o.x) AS pairs
+  FROM s LEFT JOIN p o ON s.game_id = o.game_id AND s.frame = o.frame AND o.trackable_object <> s.trackable_object
+  GROUP BY ALL
+), m AS (
+  SELECT game_id, period, trackable_object, minute, count(*) AS samples, avg(ball_distance) AS mean_ball_distance
+  FROM s GROUP BY ALL
+)
+SELECT m.game_id, m.period, m.trackable_object, m.minute, m.samples, m.mean_ball_distance,
+       CASE WHEN q.pairs > 0 THEN q.pair_sum / q.pairs END AS mean_player_distance
+FROM m JOIN q ON m.game_id = q.game_id AND m.period = q.period AND m.trackable_object = q.trackable_object
+ AND m.minute = q.minute
+"""
