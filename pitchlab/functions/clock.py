@@ -45,7 +45,7 @@ def is_valid_clock(c) -> Column:
 
 
 def parse_clock(c) -> Column:
-    """Clock text to ``clock_us`` (F1); NULL for NULL or invalid text.
+    """Clock text to ``clock_us``; NULL for NULL or invalid text.
 
     The fraction is right-padded to microseconds, so ``.3`` is 300000.
     """
@@ -66,7 +66,7 @@ def parse_clock(c) -> Column:
 
 
 def clock_parts(clock_us) -> dict[str, Column]:
-    """Hour, minute within the hour, second and sub-second microseconds (F3).
+    """Hour, minute within the hour, second and sub-second microseconds.
 
     Integer division and remainder only, so no session setting can change them.
     """
@@ -80,7 +80,7 @@ def clock_parts(clock_us) -> dict[str, Column]:
 
 
 def format_clock(clock_us) -> Column:
-    """Render ``HH:MM:SS`` plus the fraction without trailing zeros (F2).
+    """Render ``HH:MM:SS`` plus the fraction without trailing zeros.
 
     ``62_300_000`` gives ``00:01:02.3`` and ``10_000_000`` gives ``00:00:10``.
     NULL stays NULL.
@@ -98,5 +98,5 @@ def format_clock(clock_us) -> Column:
 
 
 def whole_seconds(clock_us) -> Column:
-    """Clock truncated to whole seconds, as a bigint count of seconds (F4)."""
+    """Clock truncated to whole seconds, as a bigint count of seconds."""
     return F.floor(_col(clock_us) / F.lit(US_PER_SECOND)).cast("bigint")

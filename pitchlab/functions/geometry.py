@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def euclidean(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """Planar distance (F6). Height is ignored.
+    """Planar distance. Height is ignored.
 
     Written as ``sqrt(dx*dx + dy*dy)`` rather than ``hypot`` so that results are
     bit-identical to the same formula in SQL engines.

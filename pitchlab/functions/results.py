@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def match_result(own: Column, other: Column) -> Column:
-    """'win', 'lose' or 'draw' for one side (P5). A NULL score counts as a draw."""
+    """'win', 'lose' or 'draw' for one side. A NULL score counts as a draw."""
     return (
         F.when(own > other, F.lit("win"))
         .when(own < other, F.lit("lose"))
@@ -16,7 +16,7 @@ def match_result(own: Column, other: Column) -> Column:
 
 
 def half_sides(sides: Column) -> tuple[Column, Column]:
-    """First and second element of ``home_team_side`` (F5); NULL when missing.
+    """First and second element of ``home_team_side``; NULL when missing.
 
     ``get`` returns NULL out of range instead of failing, so one short array
     cannot fail a whole batch of games.

@@ -41,5 +41,5 @@ DEFAULT_RUN = Run("0123456789abcdef0123", datetime(2026, 6, 1, 0, 0, 0))
 
 
 def stamp_lineage(df, run: Run, time_col: str = "created_at"):
-    """Append the run id and run time (P6). Players use ``tec_created_at``."""
+    """Append the run id and run time. Players use ``tec_created_at``."""
     return df.withColumns({"tec_id": run.tec_id_col(), time_col: run.created_at_col()})

@@ -59,7 +59,7 @@ def ball_positions(frames: DataFrame) -> DataFrame:
 
 
 def ball_distance(frames: DataFrame) -> DataFrame:
-    """Planar distance from every player sample to the frame's ball (J3).
+    """Planar distance from every player sample to the frame's ball.
 
     NULL when the frame has no positioned ball. Height is ignored.
     """
@@ -76,7 +76,7 @@ def ball_distance(frames: DataFrame) -> DataFrame:
 
 def ball_distance_lists(distances: DataFrame) -> DataFrame:
     """Per (game, object, clock): the (frame, distance) pairs, sorted by frame
-    then distance with NULL distances first (A1). Groups hold the few samples
+    then distance with NULL distances first. Groups hold the few samples
     that share one clock value, so collecting them is bounded."""
     return distances.groupBy("game_id", "trackable_object", "clock_us").agg(
         F.sort_array(
@@ -95,7 +95,7 @@ def ball_kinematics(positions: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): the resolved ball per frame.
+# Expected-result SQL (DuckDB dialect): the resolved ball per frame.
 BALL_POSITIONS_SQL = f"""
 WITH b AS (SELECT * FROM ({CLEAN_TRACKING_SQL}) c WHERE is_ball),
 n AS (SELECT game_id, frame, count(*) AS ball_rows FROM b GROUP BY ALL),

@@ -153,7 +153,7 @@ def event_sync_offset(current: DataFrame, ball: DataFrame, lo_ms: int = -5000, h
     )
 
 
-# Reference SQL (DuckDB dialect) over the ``match_events`` view.
+# Expected-result SQL (DuckDB dialect) over the ``match_events`` view.
 LATEST_EVENTS_SQL = r"""
 SELECT event_id, revision, game_id, period, clock,
        CASE WHEN core <> '' THEN

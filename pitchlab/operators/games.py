@@ -30,7 +30,7 @@ def latest_documents(documents: DataFrame) -> DataFrame:
 
 
 def game_summary(documents: DataFrame, run: Run) -> DataFrame:
-    """One flat row per game (T1): teams, scores, round, edition, season,
+    """One flat row per game: teams, scores, round, edition, season,
     stadium, pitch, ball id, sides per half and results.
 
     ``competition_name`` and ``competition_id`` describe the competition
@@ -71,7 +71,7 @@ def game_summary(documents: DataFrame, run: Run) -> DataFrame:
 
 
 def game_players_summary(documents: DataFrame, run: Run) -> DataFrame:
-    """One flat row per listed player per game (T2).
+    """One flat row per listed player per game.
 
     Unused substitutes, players of neither team and repeated entries all stay.
     ``competition_*`` columns describe the competition, not the edition.
@@ -120,7 +120,7 @@ def game_players_summary(documents: DataFrame, run: Run) -> DataFrame:
 
 
 def game_teams(documents: DataFrame) -> DataFrame:
-    """Both teams of every game as two rows (U1), from one scan of the documents.
+    """Both teams of every game as two rows, from one scan of the documents.
 
     A NULL team struct still yields its row; equal rows are kept.
     """
@@ -136,7 +136,7 @@ def game_teams(documents: DataFrame) -> DataFrame:
 
 
 def team_roster(teams: DataFrame, players: DataFrame) -> DataFrame:
-    """Each game's teams left-joined to their listed players (J1).
+    """Each game's teams left-joined to their listed players.
 
     A team listing no player keeps one row with NULL player columns; players of
     neither team (or with no team) are dropped by the join.
@@ -289,7 +289,7 @@ def game_balls(summary: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, for the default run.
+# Expected-result SQL (DuckDB dialect) over the landed tables, for the default run.
 LATEST_DOCUMENTS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY file_modified DESC, line_no DESC) AS rn

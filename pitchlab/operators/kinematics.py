@@ -46,7 +46,7 @@ def player_samples(clean: DataFrame) -> DataFrame:
 
 
 def add_kinematics(samples: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """W1 to W5 over one window: ``dx, dy, distance, dt, speed, acceleration``.
+    """Add ``dx, dy, distance, dt, speed, acceleration`` over one window.
 
     On a sequence's first row ``dx``, ``dy``, ``distance`` and ``dt`` are 0.
     Speed is km/h and acceleration km/h per second; both are NULL when the time
@@ -74,7 +74,7 @@ def add_kinematics(samples: DataFrame, keys: list[str], order: list[str]) -> Dat
 
 
 def kinematics(clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Per-sample kinematics of every tracked player (T5).
+    """Per-sample kinematics of every tracked player.
 
     Sequences are (game, period, object) ordered by clock then frame. ``extra``
     names further ``clean`` columns to carry along (for example the frame's
@@ -86,7 +86,7 @@ def kinematics(clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def kinematics_whole_seconds(clean: DataFrame) -> DataFrame:
-    """The original live job (T6): whole-second steps and table-wide zero filling.
+    """Kinematics on whole-second time steps with table-wide zero filling.
 
     Sequences are (game, object) with a NULL object counted as 0, the ball
     included, ordered by clock (NULLs first) then frame. ``dx`` is taken
@@ -126,7 +126,7 @@ def kinematics_whole_seconds(clean: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of player kinematics over the landed tables.
+# Expected-result SQL (DuckDB dialect) of player kinematics over the landed tables.
 KINEMATICS_SQL = f"""
 WITH s AS (
   SELECT * FROM ({CLEAN_TRACKING_SQL}) c

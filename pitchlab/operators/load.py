@@ -19,7 +19,7 @@ US_PER_MINUTE = 60_000_000
 
 
 def minute_load(kin: DataFrame) -> DataFrame:
-    """Per game, period, object and match minute (D1): samples, distance,
+    """Per game, period, object and match minute: samples, distance,
     seconds, mean speed (km/h) and mean absolute acceleration.
 
     A step belongs to the minute in which it ends. First-half stoppage time
@@ -54,7 +54,7 @@ def intensity_scores(load: DataFrame) -> DataFrame:
 
 
 def top_intense_minutes(load: DataFrame, object_players: DataFrame, k: int = 5) -> DataFrame:
-    """Each player's ``k`` most intense minutes per game (D2).
+    """Each player's ``k`` most intense minutes per game.
 
     Ties are broken by period, then minute. Filtering directly on
     ``row_number`` lets Spark cut each group to ``k`` rows before the final
@@ -74,7 +74,7 @@ def top_intense_minutes(load: DataFrame, object_players: DataFrame, k: int = 5)
 
 def peak_window(kin: DataFrame, seconds: int = 300) -> DataFrame:
     """The continuous span of ``seconds`` with the most distance, per player
-    and period (D3).
+    and period.
 
     A span ends at a sample's clock ``t`` and covers ``(t - S, t]``; only spans
     that start after the sequence's first sample count, and the earliest end
@@ -247,7 +247,7 @@ def spread_quantiles(spread: DataFrame) -> DataFrame:
 
 
 def context_load(load: DataFrame, object_players: DataFrame) -> DataFrame:
-    """Load by role, and in each game's last five minutes against the rest (D7).
+    """Load by role, and in each game's last five minutes against the rest.
 
     ``last5`` holds period-2 minutes above the game's last period-2 minute
     minus five; unlisted objects form their own NULL-role group.
@@ -275,7 +275,7 @@ def context_load(load: DataFrame, object_players: DataFrame) -> DataFrame:
 
 def intensity_spread_corr(load: DataFrame, spread: DataFrame) -> DataFrame:
     """Per game: Pearson correlation between a player-minute's intensity score
-    and its mean distance to the other players (D9)."""
+    and its mean distance to the other players."""
     scored = intensity_scores(load).select("game_id", "period", "trackable_object", "minute", "score")
     s = spread.where(F.col("mean_player_distance").isNotNull()).select(
         "game_id", "period", "trackable_object", "minute", "mean_player_distance"
@@ -380,7 +380,7 @@ def phase_distance(kin: DataFrame, object_teams: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the landed tables.
+# Expected-result SQL (DuckDB dialect) over the landed tables.
 MINUTE_LOAD_SQL = f"""
 SELECT game_id, period, trackable_object, minute, samples, distance, seconds,
        CASE WHEN seconds <> 0 THEN 3.6 * distance / seconds END AS mean_speed, mean_abs_acceleration

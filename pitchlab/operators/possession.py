@@ -98,7 +98,7 @@ def possession_load(kin: DataFrame, radius: float = 3.0) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the landed tables.
+# Expected-result SQL (DuckDB dialect) over the landed tables.
 _CLOCKED_FRAMES_SQL = f"""
 SELECT game_id, period, frame, clock_us,
        struct_extract(possession, 'trackable_object') AS possession_trackable_object,

@@ -81,7 +81,7 @@ def kernel_players(side: Column | None = None) -> Column:
 
 
 def pair_distances(frames: DataFrame) -> DataFrame:
-    """Distance between every unordered pair of player samples in a frame (J4).
+    """Distance between every unordered pair of player samples in a frame.
 
     ``object_a`` is the smaller object; the ball is excluded.
     """
@@ -95,7 +95,7 @@ def pair_distances(frames: DataFrame) -> DataFrame:
 
 
 def distance_matrix(frames: DataFrame) -> DataFrame:
-    """Each player's row of the frame's symmetric distance matrix (A3).
+    """Each player's row of the frame's symmetric distance matrix.
 
     ``objects`` lists the frame's player objects ascending (repeats kept) and
     ``distances`` the distance to each, so the diagonal is 0. An object listed
@@ -132,7 +132,7 @@ def _team_members(side: str) -> Column:
 
 
 def team_spread(team_frames: DataFrame) -> DataFrame:
-    """Per team and frame: tracked players and their mean pairwise distance (D5).
+    """Per team and frame: tracked players and their mean pairwise distance.
 
     ``team_frames`` come from :func:`with_teams`. The mean is NULL with fewer
     than two distinct objects.
@@ -194,7 +194,7 @@ def nearest_opponent(team_frames: DataFrame) -> DataFrame:
 
 def player_spread(frames: DataFrame) -> DataFrame:
     """Per player and match minute: mean distance to the ball and to the other
-    players (D4), over samples with a period and a clock.
+    players, over samples with a period and a clock.
 
     Each sample contributes the sum and count of its distances to samples of
     other objects in its frame, so every pair involving the player counts
@@ -224,7 +224,7 @@ def player_spread(frames: DataFrame) -> DataFrame:
 
 
 def pivot_positions(clean: DataFrame, track_ids: list[int]) -> DataFrame:
-    """Wide positions (A2): one ``x_<id>`` and ``y_<id>`` column per requested
+    """Wide positions: one ``x_<id>`` and ``y_<id>`` column per requested
     track id, indexed by game, clock, object and frame; gaps become 0.
 
     The requested ids bound the number of columns; each (index, id) cell is
@@ -245,7 +245,7 @@ def pivot_positions(clean: DataFrame, track_ids: list[int]) -> DataFrame:
     return wide.select(*renamed)
 
 
-# Reference SQL (DuckDB dialect): every unordered pair of player samples per frame.
+# Expected-result SQL (DuckDB dialect): every unordered pair of player samples per frame.
 PAIR_DISTANCES_SQL = f"""
 WITH p AS (
   SELECT * FROM ({CLEAN_TRACKING_SQL}) c

@@ -59,7 +59,7 @@ def _flat_tracking(lines: DataFrame) -> DataFrame:
 
 
 def game_tracking(accepted: DataFrame, run: Run) -> DataFrame:
-    """One row per tracked object per accepted line (T3), all deliveries kept.
+    """One row per tracked object per accepted line, all deliveries kept.
 
     The ball and invisible samples stay; lines with empty or NULL ``data``
     yield nothing; ``image_corners_projection`` is dropped. ``timestamp`` is
@@ -157,7 +157,7 @@ def with_players(frames: DataFrame) -> DataFrame:
 def enriched_tracking(
     teams: DataFrame, players: DataFrame, frames: DataFrame, run: Run
 ) -> DataFrame:
-    """Tracking joined to teams and listed players (T4).
+    """Tracking joined to teams and listed players.
 
     Each team is left-joined to its listed players, then each (team, player)
     row to the samples of that player's object. A team with no player, and a
@@ -226,7 +226,7 @@ def enriched_tracking(
 
 
 def order_trajectories(enriched: DataFrame, checkpointed) -> DataFrame:
-    """Trajectories in export order with a consecutive ``seq`` (O1).
+    """Trajectories in export order with a consecutive ``seq``.
 
     Rows are range-partitioned and sorted by game, team, player, timestamp,
     frame and track id (ascending, NULLs last), and the sorted partitions are
@@ -334,7 +334,7 @@ def tracking_quality(accepted: DataFrame, frames: DataFrame, rejected: DataFrame
     )
 
 
-# Reference SQL (DuckDB dialect): one line per (game, frame), latest delivery first.
+# Expected-result SQL (DuckDB dialect): one line per (game, frame), latest delivery first.
 KEPT_LINES_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY game_id, frame ORDER BY file_modified DESC, line_no DESC) AS rn

@@ -1,4 +1,4 @@
-"""Batch ingest: landed lines to curated tables, safely re-runnable (T7).
+"""Batch ingest: landed lines to curated tables, safely re-runnable.
 
 One call handles every landed file of a batch at once:
 
@@ -39,6 +39,7 @@ from pitchlab.sources.tables import (
     backup_raw,
     read_table_path,
     replace_games,
+    spread_by_game,
     table_exists,
 )
 
@@ -82,7 +83,7 @@ def batch_files(frames: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def audit_rows(files: DataFrame, run: Run, timings: list[tuple[int, str, str, float]]) -> DataFrame:
-    """One audit row per file and finished or failed step (S11)."""
+    """One audit row per file and finished or failed step."""
     steps = F.array(
         *[
             F.struct(
@@ -132,7 +133,7 @@ def _rebuild_games(spark: SparkSession, wh: Warehouse, batch_tracking: DataFrame
     lines = lines.withColumn("clock_us", parse_clock("timestamp"))
     curated = tracking.game_tracking(tracking.kept_lines(lines), run)
     (
-        curated.repartition("game_id")
+        spread_by_game(curated, F.col("trackable_object"))
         .sortWithinPartitions("game_id", "trackable_object", "frame")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -46,7 +46,7 @@ def _ntz(ts: datetime):
 
 def append_table_job(spark: SparkSession, tables_dir: str, cutoff: datetime | None = None,
                      run: Run = DEFAULT_RUN) -> DataFrame:
-    """Append an earlier and a full game_summary batch to one table (S6).
+    """Append an earlier and a full game_summary batch to one table.
 
     Both batches stay: a game present in both appears twice. A batch whose
     columns do not match the declared schema is refused without writing.
@@ -163,7 +163,7 @@ WHERE :game_id IS NULL OR game_id = :game_id
 
 
 def run_sql(spark: SparkSession, text: str, views: dict[str, DataFrame], **params) -> DataFrame:
-    """Run a stored transform with bound parameters over named views (S5).
+    """Run a stored transform with bound parameters over named views.
 
     Values are bound, never pasted into the text, so file names or ids cannot
     change the statement.

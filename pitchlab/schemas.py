@@ -1,7 +1,7 @@
 """Fixed schemas of the landed files and of the curated tables.
 
 Landed JSON is always read against these schemas, never inferred. Clock
-values (TIME in the original warehouse schema) are carried as text.
+values (a TIME type in the landed file schemas) are carried as text.
 """
 
 from __future__ import annotations

@@ -83,7 +83,7 @@ def load_landing(spark: SparkSession, tables_dir: str) -> Landing:
 
 
 def read_landed_json(spark: SparkSession, paths, kind: str) -> DataFrame:
-    """Read newline-delimited JSON deliveries of one kind (S1, S2).
+    """Read newline-delimited JSON deliveries of one kind.
 
     Each line is parsed with the fixed schema of its kind (no inference) and
     gets the three file columns. ``file_modified`` is the file's modification
@@ -133,7 +133,7 @@ def _name_game_id(name: Column, kind: str) -> Column:
 
 
 def route_files(frames: DataFrame, sheets: DataFrame) -> DataFrame:
-    """One row per delivery (S3): file name, game id, kind and target path.
+    """One row per delivery: file name, game id, kind and target path.
 
     A name that is not digits + '_tracking.json' or digits + '_metadata.json' is
     not accepted, whichever table it came from.
@@ -201,7 +201,7 @@ def _metadata_checks(sheets: DataFrame) -> DataFrame:
 
 
 def read_metadata(sheets: DataFrame) -> DataFrame:
-    """Accepted match documents with the game id of their file name (P1).
+    """Accepted match documents with the game id of their file name.
 
     A document is accepted when its file name fits and its ``id`` equals the id
     in the name; a mismatch is quarantined, never loaded under either id.
@@ -244,7 +244,7 @@ def rejected_lines(frames: DataFrame, sheets: DataFrame) -> DataFrame:
     return tracking.unionByName(metadata)
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# Expected-result SQL (DuckDB dialect) over the landed tables registered as views
 # ``match_frames`` and ``match_sheets``: the accepted lines of each kind.
 ACCEPTED_TRACKING_SQL = r"""
 SELECT game_id, source_file, file_modified, line_no, timestamp,

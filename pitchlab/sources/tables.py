@@ -22,11 +22,26 @@ BUCKET_COLUMN = "game_bucket"
 DEFAULT_BUCKETS = 64
 
 
+# Writers of per-game partitions spread each game over this many tasks, so a
+# game with an outsized share of the rows is still written in parallel.
+GAME_WRITE_SPREAD = 8
+
+
 def game_bucket(game_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     """A stable hash bucket of a game id, for partitioning small per-game tables."""
     return F.pmod(F.xxhash64(game_id), F.lit(buckets)).cast("int")
 
 
+def spread_by_game(df: DataFrame, salt: Column, spread: int = GAME_WRITE_SPREAD) -> DataFrame:
+    """Shuffle rows so each game lands in at most ``spread`` tasks.
+
+    Partitioning by the game alone would put a whole game in one task; the
+    salt (a hash of ``salt`` modulo ``spread``) splits it while keeping the
+    number of files per game folder small.
+    """
+    return df.repartition(F.col("game_id"), F.pmod(F.xxhash64(salt), F.lit(spread)))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -59,7 +74,7 @@ def conform_batch(df: DataFrame, ddl: str) -> DataFrame:
 
 
 def append_table(df: DataFrame, path: str, ddl: str, mode: str = "append") -> None:
-    """Write a batch to a table in declared column order (S6).
+    """Write a batch to a table in declared column order.
 
     ``append`` keeps earlier rows (nothing is deduplicated or updated);
     ``overwrite`` leaves exactly this batch.
@@ -70,15 +85,16 @@ def append_table(df: DataFrame, path: str, ddl: str, mode: str = "append") -> No
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str]) -> None:
-    """Lay a table out in partition folders, rows sorted within each (S7).
+    """Lay a table out in partition folders, rows sorted within each.
 
-    Rows are shuffled so that each partition value is written by few tasks,
-    then sorted by the partition and clustering columns, which keeps Parquet
-    row-group statistics tight for later range filters. Only partitions
-    present in ``df`` are replaced.
+    Rows are range-partitioned on the partition and clustering columns, so
+    every file holds one contiguous key range (tight Parquet row-group
+    statistics for later range filters) and a large partition value is split
+    across tasks by the sampled range bounds instead of landing in one task.
+    Only partitions present in ``df`` are replaced.
     """
     (
-        df.repartition(*partition_by)
+        df.repartitionByRange(*partition_by, *cluster_by)
         .sortWithinPartitions(*partition_by, *cluster_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -89,7 +105,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster
 
 def read_table(spark: SparkSession, path: str, ddl: str, games: Iterable[int] | None = None,
                dates: Iterable | None = None) -> DataFrame:
-    """Scan the curated tracking table for chosen games and load days (S4).
+    """Scan the curated tracking table for chosen games and load days.
 
     At least one non-empty filter is required, so a caller cannot scan the
     whole table by mistake. The game filter prunes ``game_id`` partitions; the
@@ -122,12 +138,16 @@ def append_new_deliveries(lines: DataFrame, path: str, partition_by: list[str])
     spark = lines.sparkSession
     seen = existing_deliveries(spark, path)
     new = lines if seen is None else lines.join(seen, ["source_file", "file_modified"], "left_anti")
-    new.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    if partition_by == ["game_id"]:
+        new = spread_by_game(new, F.col("line_no"))
+    else:
+        new = new.repartition(*partition_by)
+    new.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def backup_raw(accepted_tracking: DataFrame, accepted_metadata: DataFrame, raw_dir: str) -> None:
     """Append accepted lines, unflattened and with their game id, to the raw
-    zone (S8): ``<raw_dir>/tracking`` by game, ``<raw_dir>/metadata`` by game
+    zone: ``<raw_dir>/tracking`` by game, ``<raw_dir>/metadata`` by game
     bucket. Each delivery is stored once across runs."""
     tracking = accepted_tracking.drop("clock_us")
     append_new_deliveries(tracking, f"{raw_dir}/tracking", ["game_id"])
@@ -165,7 +185,7 @@ def replace_games(new_rows: DataFrame, path: str, games: DataFrame) -> None:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write UTF-8, comma-separated CSV with a header, replacing earlier files (S10).
+    """Write UTF-8, comma-separated CSV with a header, replacing earlier files.
 
     Fields holding a comma, quote or line break are quoted with quotes doubled;
     NULL is an empty unquoted field and text keeps its surrounding blanks.
@@ -199,7 +219,7 @@ def read_csv_export(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 def truncate_staging(spark: SparkSession, database: str, location: str,
                      frames: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Stage both kinds of landed lines as managed tables, then empty them (S9).
+    """Stage both kinds of landed lines as managed tables, then empty them.
 
     The tables keep their schemas and accept new rows. Returns one row per
     staging table with its row count and declared column count.
