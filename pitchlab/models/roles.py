@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.models.features import FEATURES, player_game_features
-from pitchlab.operators.sizing import small_side
+from pitchlab.operators.ordering import number_rows
+from pitchlab.plans.workspace import checkpoint
 
 # Feature weights: position in the attacking frame separates roles best.
 # Peak speeds are left out: a single mistracked frame can multiply them.
@@ -82,20 +83,20 @@ def role_classifier(kin: DataFrame, players: DataFrame, object_teams: DataFrame,
     )
     # Player-game rows are few (a squad per game); keep them for the passes below.
     labelled = feats.join(labels, ["game_id", "trackable_object"]).persist()
-    order = (
+    games = (
         labelled.select("game_id").distinct()
         .join(summary.select("game_id", "date_time"), "game_id", "left")
-        .orderBy(F.asc_nulls_last("date_time"), "game_id")
-        .collect()
     )
-    n = len(order)
+    ranked = number_rows(games, [F.asc_nulls_last("date_time"), F.asc("game_id")], checkpoint, "rank")
+    n = ranked.count()
     schema = ("game_id bigint, trackable_object bigint, player_id bigint, predicted_role string, "
               "actual_role string")
     if n < 2:
         return kin.sparkSession.createDataFrame([], schema)
-    train_ids = [r["game_id"] for r in order[: math.ceil(n / 2)]]
-    train = labelled.where(F.col("game_id").isin(train_ids))
-    test = labelled.where(~F.col("game_id").isin(train_ids))
+    split = ranked.select("game_id", (F.col("rank") <= F.lit(math.ceil(n / 2))).alias("_train"))
+    both = labelled.join(split, "game_id")
+    train = both.where("_train")
+    test = both.where("NOT _train")
     model = NearestCentroidRoles.fit(train)
     return model.predict(test).select(
         "game_id", "trackable_object", "player_id", "predicted_role",

@@ -106,3 +106,33 @@ p AS (
 SELECT p.game_id, p.frame, p.period, p.clock_us, p.x, p.y, p.z, p.track_id, n.ball_rows
 FROM p JOIN n ON p.game_id = n.game_id AND p.frame = n.frame WHERE rn = 1
 """
+
+BALL_DISTANCE_SQL = f"""
+SELECT p.game_id, p.frame, p.period, p.clock_us, p.trackable_object,
+       sqrt((p.x - b.x) * (p.x - b.x) + (p.y - b.y) * (p.y - b.y)) AS ball_distance
+FROM (SELECT * FROM ({CLEAN_TRACKING_SQL}) c
+      WHERE NOT is_ball AND trackable_object IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL) p
+LEFT JOIN ({BALL_POSITIONS_SQL}) b ON p.game_id = b.game_id AND p.frame = b.frame
+"""
+
+BALL_DISTANCE_LISTS_SQL = f"""
+SELECT game_id, trackable_object, clock_us,
+       list({{'frame': frame, 'distance': ball_distance}} ORDER BY frame, ball_distance NULLS FIRST) AS distances
+FROM ({BALL_DISTANCE_SQL}) d GROUP BY ALL
+"""
+
+BALL_KINEMATICS_SQL = f"""
+WITH s AS (SELECT * FROM ({BALL_POSITIONS_SQL}) b WHERE period IS NOT NULL AND clock_us IS NOT NULL),
+l AS (
+  SELECT *, COALESCE(x - lag(x) OVER w, 0.0) AS dx, COALESCE(y - lag(y) OVER w, 0.0) AS dy,
+         COALESCE((clock_us - lag(clock_us) OVER w) / 1e6, 0.0) AS dt
+  FROM s WINDOW w AS (PARTITION BY game_id, period ORDER BY clock_us, frame)
+), v AS (
+  SELECT *, sqrt(dx * dx + dy * dy) AS distance FROM l
+), sp AS (
+  SELECT *, CASE WHEN dt <> 0 THEN 3.6 * distance / dt END AS speed FROM v
+)
+SELECT game_id, period, frame, clock_us, x, y, distance, dt, speed,
+       CASE WHEN dt <> 0 THEN (speed - lag(speed) OVER w) / dt END AS acceleration
+FROM sp WINDOW w AS (PARTITION BY game_id, period ORDER BY clock_us, frame)
+"""

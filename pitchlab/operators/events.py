@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.functions.clock import parse_clock, strip_blanks
+from pitchlab.operators.games import GAME_PLAYERS_SUMMARY_SQL
 from pitchlab.operators.sizing import small_side
+from pitchlab.operators.tracking import CLEAN_TRACKING_SQL
 
 EVENT_COLUMNS = [
     "event_id", "revision", "game_id", "period", "clock", "clock_us", "team_id", "player_id",
@@ -176,3 +178,26 @@ SELECT game_id, player_id, event_type, count(*) AS events,
        count(*) FILTER (WHERE outcome = 'complete') AS completed
 FROM ({LATEST_EVENTS_SQL}) e GROUP BY ALL
 """
+
+ALIGN_EVENTS_SQL = f"""
+WITH e AS (
+  SELECT l.event_id, l.game_id, l.period, l.player_id, l.clock_us AS event_clock_us, o.trackable_object
+  FROM ({LATEST_EVENTS_SQL}) l
+  LEFT JOIN (SELECT game_id, player_id, min(trackable_object) AS trackable_object
+             FROM ({GAME_PLAYERS_SUMMARY_SQL}) p
+             WHERE player_id IS NOT NULL AND trackable_object IS NOT NULL GROUP BY ALL) o
+    ON l.game_id = o.game_id AND l.player_id = o.player_id
+), s AS (
+  SELECT game_id, period, trackable_object, frame, clock_us, x, y FROM ({CLEAN_TRACKING_SQL}) c
+  WHERE NOT is_ball AND trackable_object IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+    AND period IS NOT NULL AND clock_us IS NOT NULL
+), m AS (
+  SELECT e.event_id, s.frame, s.clock_us, s.x, s.y,
+         row_number() OVER (PARTITION BY e.event_id ORDER BY s.clock_us DESC, s.frame DESC) AS rn
+  FROM e JOIN s ON e.game_id = s.game_id AND e.period = s.period AND e.trackable_object = s.trackable_object
+   AND s.clock_us <= e.event_clock_us AND s.clock_us >= e.event_clock_us - 1000000
+)
+SELECT e.event_id, e.game_id, e.player_id, e.trackable_object, e.event_clock_us, m.frame,
+       m.clock_us AS sample_clock_us, m.x, m.y, (e.event_clock_us - m.clock_us) / 1000.0 AS lag_ms
+FROM e LEFT JOIN (SELECT * FROM m WHERE rn = 1) m ON e.event_id = m.event_id
+"""

@@ -353,3 +353,31 @@ SELECT game_id, trackable_object, player_id, team_id, role_acronym FROM (
   FROM ({GAME_PLAYERS_SUMMARY_SQL}) p WHERE trackable_object IS NOT NULL
 ) t WHERE rn = 1
 """
+
+TEAM_ROSTER_SQL = f"""
+SELECT t.game_id, t.team_id, t.team_acronym, t.team_name, t.team_short_name, p.player_id, p.first_name,
+       p.last_name, p.short_name, p.birthday, p.role_acronym, p.trackable_object
+FROM ({GAME_TEAMS_SQL}) t
+LEFT JOIN ({GAME_PLAYERS_SUMMARY_SQL}) p ON t.game_id = p.game_id AND t.team_id = p.team_id
+"""
+
+_CLOCK_US = r"""(CASE WHEN regexp_extract({c}, '^\s*(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{{1,6}})?)\s*$', 1) <> ''
+  THEN CAST(substr(trim({c}), 1, 2) AS BIGINT) * 3600000000 + CAST(substr(trim({c}), 4, 2) AS BIGINT) * 60000000
+     + CAST(substr(trim({c}), 7, 2) AS BIGINT) * 1000000
+     + CASE WHEN length(trim({c})) > 9 THEN CAST(rpad(substr(trim({c}), 10, 6), 6, '0') AS BIGINT) ELSE 0 END END)"""
+
+MINUTES_PLAYED_SQL = f"""
+SELECT game_id, player_id, team_id, start_us, end_us,
+       CASE WHEN end_us >= start_us THEN (end_us - start_us) / 60e6 END AS minutes,
+       COALESCE(start_us = 0, false) AS started
+FROM (SELECT *, {_CLOCK_US.format(c="start_time")} AS start_us, {_CLOCK_US.format(c="end_time")} AS end_us
+      FROM ({GAME_PLAYERS_SUMMARY_SQL}) p) t
+"""
+
+GOAL_SCORERS_SQL = f"""
+SELECT competition_id, season_id, player_id, arg_max(short_name, (date_time, game_id)) AS short_name,
+       count(DISTINCT game_id) AS games, CAST(sum(COALESCE(goal, 0)) AS BIGINT) AS goals,
+       CAST(sum(COALESCE(own_goal, 0)) AS BIGINT) AS own_goals,
+       CAST(sum(COALESCE(red_card, 0)) AS BIGINT) AS red_cards
+FROM ({GAME_PLAYERS_SUMMARY_SQL}) p WHERE player_id IS NOT NULL GROUP BY ALL
+"""

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlab.operators.games import OBJECT_PLAYERS_SQL
+from pitchlab.operators.games import GAME_PLAYERS_SUMMARY_SQL, GAME_SUMMARY_SQL, OBJECT_PLAYERS_SQL
 from pitchlab.operators.kinematics import KINEMATICS_SQL
+from pitchlab.operators.tracking import CLEAN_TRACKING_SQL
 from pitchlab.operators.sizing import small_side
 
 US_PER_MINUTE = 60_000_000
@@ -441,3 +442,137 @@ FROM (
   FROM ({MINUTE_LOAD_SQL}) m GROUP BY ALL
 ) h
 """
+
+PEAK_WINDOW_SQL = f"""
+WITH k AS (
+  SELECT *, CAST(round(distance * 1e6) AS BIGINT) AS um,
+         min(clock_us) OVER (PARTITION BY game_id, period, trackable_object) AS first_us
+  FROM ({KINEMATICS_SQL}) k0
+), w AS (
+  SELECT game_id, period, trackable_object, clock_us, first_us,
+         sum(um) OVER (PARTITION BY game_id, period, trackable_object ORDER BY clock_us
+                       RANGE BETWEEN 299999999 PRECEDING AND CURRENT ROW) AS span_um
+  FROM k
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id, period, trackable_object
+                               ORDER BY span_um DESC, clock_us) AS rn
+  FROM w WHERE clock_us >= first_us + 300000000
+)
+SELECT game_id, period, trackable_object, clock_us - 300000000 AS window_start_us,
+       clock_us AS window_end_us, span_um / 1e6 AS distance
+FROM r WHERE rn = 1
+"""
+
+SPRINT_EPISODES_SQL = f"""
+WITH k AS (
+  SELECT *, COALESCE(speed >= 25, false) AS fast FROM ({KINEMATICS_SQL}) k0
+), g AS (
+  SELECT *, sum(CASE WHEN fast THEN 0 ELSE 1 END) OVER (
+           PARTITION BY game_id, period, trackable_object ORDER BY clock_us, frame) AS run
+  FROM k
+), e AS (
+  SELECT game_id, period, trackable_object,
+         arg_min(clock_us - CAST(round(dt * 1e6) AS BIGINT), (clock_us, frame)) AS start_us,
+         arg_max(clock_us, (clock_us, frame)) AS end_us,
+         count(*) AS steps, sum(distance) AS distance, max(speed) AS max_speed
+  FROM g WHERE fast GROUP BY game_id, period, trackable_object, run
+)
+SELECT game_id, period, trackable_object, start_us, end_us, (end_us - start_us) / 1e6 AS seconds,
+       steps, distance, max_speed
+FROM e WHERE (end_us - start_us) / 1e6 >= 1
+"""
+
+AVERAGE_POSITIONS_SQL = f"""
+SELECT k.game_id, k.period, k.trackable_object, o.player_id, o.role_acronym, samples, mean_x, mean_y
+FROM (SELECT game_id, period, trackable_object, count(*) AS samples, avg(x) AS mean_x, avg(y) AS mean_y
+      FROM ({KINEMATICS_SQL}) k0 GROUP BY ALL) k
+LEFT JOIN ({OBJECT_PLAYERS_SQL}) o ON k.game_id = o.game_id AND k.trackable_object = o.trackable_object
+"""
+
+POSITION_HEATMAP_SQL = f"""
+SELECT game_id, trackable_object, CAST(floor(x / 5.0) AS BIGINT) AS cell_x,
+       CAST(floor(y / 5.0) AS BIGINT) AS cell_y, count(*) AS samples, sum(dt) AS seconds
+FROM ({KINEMATICS_SQL}) k GROUP BY ALL
+"""
+
+# Per (game, object): team and side when the team is one of the game's two.
+_OBJECT_TEAMS_SQL = f"""
+SELECT o.game_id, o.trackable_object, o.team_id,
+       CASE WHEN o.team_id = g.home_team_id THEN 'home' ELSE 'away' END AS side
+FROM ({OBJECT_PLAYERS_SQL}) o JOIN ({GAME_SUMMARY_SQL}) g ON o.game_id = g.game_id
+WHERE o.team_id = g.home_team_id OR o.team_id = g.away_team_id
+"""
+
+ZONE_TIME_SQL = f"""
+WITH j AS (
+  SELECT k.*, t.team_id, t.side, g.pitch_length,
+         CASE WHEN k.period = 1 THEN g.home_team_side_1st_half
+              WHEN k.period = 2 THEN g.home_team_side_2nd_half END AS home_side
+  FROM ({KINEMATICS_SQL}) k
+  JOIN ({_OBJECT_TEAMS_SQL}) t ON k.game_id = t.game_id AND k.trackable_object = t.trackable_object
+  JOIN ({GAME_SUMMARY_SQL}) g ON k.game_id = g.game_id
+), d AS (
+  SELECT *, CASE WHEN home_side = 'left_to_right' THEN 1.0 WHEN home_side = 'right_to_left' THEN -1.0 END
+              * CASE WHEN side = 'home' THEN 1.0 ELSE -1.0 END AS dir
+  FROM j
+), o AS (
+  SELECT *, x * dir AS xo FROM d WHERE dir IS NOT NULL AND pitch_length IS NOT NULL
+)
+SELECT game_id, trackable_object,
+       CASE WHEN xo < -(pitch_length / 6.0) THEN 'defensive' WHEN xo >= pitch_length / 6.0 THEN 'attacking'
+            ELSE 'middle' END AS zone,
+       any_value(team_id) AS team_id, sum(dt) AS seconds, sum(distance) AS distance
+FROM o GROUP BY ALL
+"""
+
+CONTEXT_LOAD_SQL = f"""
+WITH m AS (
+  SELECT l.*, o.role_acronym,
+         max(CASE WHEN l.period = 2 THEN l.minute END) OVER (PARTITION BY l.game_id) AS last_minute
+  FROM ({MINUTE_LOAD_SQL}) l
+  LEFT JOIN ({OBJECT_PLAYERS_SQL}) o ON l.game_id = o.game_id AND l.trackable_object = o.trackable_object
+), s AS (
+  SELECT *, CASE WHEN period = 2 AND minute > last_minute - 5 THEN 'last5' ELSE 'rest' END AS segment FROM m
+)
+SELECT game_id, role_acronym, segment, count(DISTINCT trackable_object) AS players,
+       count(*) AS player_minutes, sum(distance) AS distance,
+       CASE WHEN sum(seconds) <> 0 THEN 3.6 * sum(distance) / sum(seconds) END AS mean_speed
+FROM s GROUP BY ALL
+"""
+
+SEASON_PLAYER_LOAD_SQL = f"""
+WITH c AS (
+  SELECT game_id, player_id, competition_id, season_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id, player_id
+                                 ORDER BY competition_id NULLS LAST, season_id NULLS LAST) AS rn
+    FROM ({GAME_PLAYERS_SUMMARY_SQL}) p WHERE player_id IS NOT NULL) t WHERE rn = 1
+)
+SELECT d.player_id, c.competition_id, c.season_id, count(DISTINCT d.game_id) AS games,
+       sum(d.distance) AS distance, sum(d.tracked_seconds) AS tracked_seconds,
+       CASE WHEN sum(d.tracked_seconds) <> 0 THEN sum(d.distance) / sum(d.tracked_seconds) * 5400.0 END
+         AS distance_per_90
+FROM ({DISTANCE_PER_PLAYER_SQL}) d LEFT JOIN c ON d.game_id = c.game_id AND d.player_id = c.player_id
+WHERE d.player_id IS NOT NULL GROUP BY ALL
+"""
+
+KINEMATICS_WHOLE_SECONDS_SQL = f"""
+WITH c AS (
+  SELECT *, COALESCE(trackable_object, 0) AS seq_obj, clock_us AS clock0, floor(clock_us / 1e6) AS secs
+  FROM ({CLEAN_TRACKING_SQL}) c0
+), a AS (
+  SELECT *, COALESCE(x - lag(x) OVER w, 0.0) AS dx,
+         COALESCE(CAST(secs - lag(secs) OVER w AS DOUBLE), 0.0) AS dt,
+         COALESCE(y, 0.0) - lag(COALESCE(y, 0.0)) OVER w AS dy0
+  FROM c WINDOW w AS (PARTITION BY game_id, seq_obj ORDER BY clock0 NULLS FIRST, frame)
+), b AS (
+  SELECT *, sqrt(dx * dx + COALESCE(dy0, 0.0) * COALESCE(dy0, 0.0)) AS distance FROM a
+), sp AS (
+  SELECT *, CASE WHEN dt <> 0 THEN 3.6 * distance / dt END AS speed FROM b
+)
+SELECT game_id, COALESCE(period, 0) AS period, COALESCE(frame, 0) AS frame, COALESCE(clock_us, 0) AS clock_us,
+       COALESCE(trackable_object, 0) AS trackable_object, COALESCE(track_id, 0) AS track_id,
+       COALESCE(possession_trackable_object, 0) AS possession_trackable_object,
+       COALESCE(x, 0.0) AS x, COALESCE(y, 0.0) AS y, COALESCE(z, 0.0) AS z, distance, speed,
+       CASE WHEN dt <> 0 THEN (speed - lag(speed) OVER w) / dt END AS acceleration
+FROM sp WINDOW w AS (PARTITION BY game_id, seq_obj ORDER BY clock0 NULLS FIRST, frame)
+"""

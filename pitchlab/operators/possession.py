@@ -128,3 +128,13 @@ SELECT game_id, period, min(frame) AS start_frame, max(frame) AS end_frame,
 FROM s WHERE possession_trackable_object IS NOT NULL
 GROUP BY game_id, period, spell
 """
+
+POSSESSION_LINKS_SQL = f"""
+SELECT game_id, possession_group, trackable_object AS from_object, to_object, count(*) AS links
+FROM (
+  SELECT *, lead(trackable_object) OVER w AS to_object, lead(possession_group) OVER w AS next_group
+  FROM ({POSSESSION_SPELLS_SQL}) s WINDOW w AS (PARTITION BY game_id, period ORDER BY start_frame)
+) l
+WHERE possession_group IS NOT NULL AND next_group = possession_group AND to_object <> trackable_object
+GROUP BY ALL
+"""

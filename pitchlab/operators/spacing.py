@@ -329,3 +329,12 @@ SELECT m.game_id, m.period, m.trackable_object, m.minute, m.samples, m.mean_ball
 FROM m JOIN q ON m.game_id = q.game_id AND m.period = q.period AND m.trackable_object = q.trackable_object
  AND m.minute = q.minute
 """
+
+TEAM_SHAPE_SQL = f"""
+SELECT r.game_id, s.team_id, r.frame, any_value(r.period) AS period, any_value(r.clock_us) AS clock_us,
+       count(*) AS players, avg(r.x) AS centroid_x, avg(r.y) AS centroid_y,
+       max(r.x) - min(r.x) AS length, max(r.y) - min(r.y) AS width
+FROM ({_PLAYER_ROWS_SQL}) r
+JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+GROUP BY r.game_id, s.team_id, r.frame
+"""

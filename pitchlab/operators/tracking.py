@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.functions.clock import clock_parts, format_clock
-from pitchlab.lineage import Run, stamp_lineage
+from pitchlab.lineage import DEFAULT_RUN, Run, stamp_lineage
 from pitchlab.operators.games import DEFAULT_BALL_ID, LATEST_DOCUMENTS_SQL
+from pitchlab.operators.ordering import number_rows
 from pitchlab.operators.sizing import small_side
 from pitchlab.schemas import GAME_TRACKING_DDL, column_names
 from pitchlab.sources.landing import ACCEPTED_TRACKING_SQL
@@ -228,44 +229,18 @@ def enriched_tracking(
 def order_trajectories(enriched: DataFrame, checkpointed) -> DataFrame:
     """Trajectories in export order with a consecutive ``seq``.
 
-    Rows are range-partitioned and sorted by game, team, player, timestamp,
-    frame and track id (ascending, NULLs last), and the sorted partitions are
-    checkpointed so that their order is fixed. ``seq`` is then the partition's
-    offset (from per-partition counts, one row per partition) plus the row's
-    position in the partition: a distributed zip-with-index, with no global
-    window and no single-task sort.
-
-    ``checkpointed`` is a function that materialises a DataFrame in the
-    session's shared checkpoint folder (see :func:`pitchlab.plans.workspace.checkpoint`).
+    Rows are ordered by game, team, player, timestamp, frame and track id
+    (ascending, NULLs last) and numbered 1 to n with
+    :func:`pitchlab.operators.ordering.number_rows`, which needs no global
+    window and no single-task sort. ``checkpointed`` materialises a DataFrame
+    in the session's shared checkpoint folder
+    (:func:`pitchlab.plans.workspace.checkpoint`).
     """
     keys = ["game_id", "team_id", "player_id", "timestamp", "frame", "track_id"]
-    order = [F.asc_nulls_last(k) for k in keys]
     rows = enriched.select(*keys, "period", "x", "y")
-    sorted_rows = checkpointed(rows.repartitionByRange(*order).sortWithinPartitions(*order))
-    pos = sorted_rows.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    counts = sorted_rows.groupBy(F.spark_partition_id().alias("_part")).count().collect()
-    offsets, total = {}, 0
-    for r in sorted(counts, key=lambda r: r["_part"]):
-        offsets[r["_part"]] = total
-        total += r["count"]
-    offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]) if offsets else None
-    start = F.element_at(offset_map, F.col("_part")) if offset_map is not None else F.lit(0)
-    within = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return pos.select(
-        (start + within + F.lit(1)).cast("bigint").alias("seq"),
-        "game_id",
-        "team_id",
-        "player_id",
-        "period",
-        "timestamp",
-        "frame",
-        "track_id",
-        "x",
-        "y",
+    numbered = number_rows(rows, [F.asc_nulls_last(k) for k in keys], checkpointed)
+    return numbered.select(
+        "seq", "game_id", "team_id", "player_id", "period", "timestamp", "frame", "track_id", "x", "y"
     )
 
 
@@ -352,3 +327,39 @@ FROM (SELECT *, unnest(data) AS d FROM ({KEPT_LINES_SQL}) kl) k
 LEFT JOIN (SELECT game_id, ball.trackable_object AS ball_id FROM ({LATEST_DOCUMENTS_SQL}) ld) b
   ON k.game_id = b.game_id
 """
+
+
+def _game_tracking_sql(lines_sql: str) -> str:
+    return f"""
+SELECT game_id, period,
+       CASE WHEN clock_us IS NOT NULL THEN
+            printf('%02d:%02d:%02d', clock_us // 3600000000, (clock_us // 60000000) % 60, (clock_us // 1000000) % 60)
+            || CASE WHEN clock_us % 1000000 > 0
+                    THEN '.' || rtrim(lpad(CAST(clock_us % 1000000 AS VARCHAR), 6, '0'), '0') ELSE '' END
+       END AS timestamp,
+       clock_us // 3600000000 AS game_hour, (clock_us // 60000000) % 60 AS game_minutes,
+       (clock_us // 1000000) % 60 AS game_seconds, clock_us % 1000000 AS game_microseconds, frame,
+       struct_extract(possession, 'trackable_object') AS possession_trackable_object,
+       struct_extract(possession, 'group') AS possession_group,
+       d.z, d.y, d.x, d.is_visible, d.trackable_object, d.track_id,
+       {_RUN_TEC} AS tec_id, {_RUN_TIME} AS created_at
+FROM (SELECT *, unnest(data) AS d FROM ({lines_sql}) l) t
+"""
+
+
+_RUN_TEC = f"'{DEFAULT_RUN.tec_id}'"
+_RUN_TIME = f"TIMESTAMP '{DEFAULT_RUN.created_at.isoformat(sep=' ')}'"
+
+# Every accepted line flattened, for the default run.
+GAME_TRACKING_SQL = _game_tracking_sql(ACCEPTED_TRACKING_SQL)
+
+# The curated tracking table: only the kept line of each frame, flattened.
+CURATED_TRACKING_SQL = _game_tracking_sql(KEPT_LINES_SQL)
+
+CURATED_TRACKING_BY_DAY_SQL = f"""
+SELECT *, CAST(created_at AS DATE) AS load_date FROM ({CURATED_TRACKING_SQL}) c
+"""
+
+RAW_TRACKING_BACKUP_SQL = f"""
+SELECT * EXCLUDE (clock_us) FROM ({ACCEPTED_TRACKING_SQL}) a
+"""

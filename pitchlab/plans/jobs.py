@@ -32,12 +32,8 @@ from pitchlab.sources.landing import load_landing, read_metadata, read_tracking
 def midpoint_cutoff(sheets: DataFrame) -> datetime:
     """The midpoint between the first and last document delivery: a default
     cutoff that splits the documents into an earlier and a later batch."""
-    row = sheets.agg(
-        F.min(F.unix_micros(F.col("file_modified").cast("timestamp"))).alias("lo"),
-        F.max(F.unix_micros(F.col("file_modified").cast("timestamp"))).alias("hi"),
-    ).first()
-    mid = (row["lo"] + row["hi"]) // 2
-    return datetime(1970, 1, 1) + (datetime.fromtimestamp(mid / 1e6) - datetime.fromtimestamp(0))
+    row = sheets.agg(F.min("file_modified").alias("lo"), F.max("file_modified").alias("hi")).first()
+    return row["lo"] + (row["hi"] - row["lo"]) // 2
 
 
 def _ntz(ts: datetime):
