@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.functions.clock import parse_clock, strip_blanks
+from pitchlab.operators.ball import BALL_POSITIONS_SQL
 from pitchlab.operators.games import GAME_PLAYERS_SUMMARY_SQL
 from pitchlab.operators.sizing import small_side
 from pitchlab.operators.tracking import CLEAN_TRACKING_SQL
@@ -201,3 +202,29 @@ SELECT e.event_id, e.game_id, e.player_id, e.trackable_object, e.event_clock_us,
        m.clock_us AS sample_clock_us, m.x, m.y, (e.event_clock_us - m.clock_us) / 1000.0 AS lag_ms
 FROM e LEFT JOIN (SELECT * FROM m WHERE rn = 1) m ON e.event_id = m.event_id
 """
+
+EVENT_SYNC_OFFSET_SQL = f"""
+WITH u AS (
+  SELECT event_id, game_id, period, clock_us, x AS ex, y AS ey FROM ({LATEST_EVENTS_SQL}) l
+  WHERE period IS NOT NULL AND clock_us IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+), tot AS (SELECT game_id, count(*) AS events FROM u GROUP BY ALL),
+o AS (SELECT u.*, r.range AS offset_ms, u.clock_us + r.range * 1000 AS target
+      FROM u CROSS JOIN range(-5000, 5001, 100) r),
+b AS (SELECT game_id, period, frame, clock_us AS bc, x AS bx, y AS by FROM ({BALL_POSITIONS_SQL}) bp
+      WHERE period IS NOT NULL AND clock_us IS NOT NULL),
+m AS (
+  SELECT o.game_id, o.event_id, o.offset_ms,
+         arg_max(sqrt((b.bx - o.ex) * (b.bx - o.ex) + (b.by - o.ey) * (b.by - o.ey)), (b.bc, b.frame)) AS dist
+  FROM o JOIN b ON o.game_id = b.game_id AND o.period = b.period AND b.bc <= o.target AND b.bc >= o.target - 200000
+  GROUP BY o.game_id, o.event_id, o.offset_ms
+), per AS (
+  SELECT game_id, offset_ms, count(*) AS matched, avg(dist) AS mean_distance FROM m GROUP BY ALL
+), best AS (
+  SELECT * FROM (
+    SELECT per.*, row_number() OVER (PARTITION BY per.game_id
+                                     ORDER BY mean_distance, abs(offset_ms), offset_ms) AS rn
+    FROM per JOIN tot ON per.game_id = tot.game_id WHERE per.matched * 2 >= tot.events) x WHERE rn = 1
+)
+SELECT tot.game_id, tot.events, best.offset_ms, best.matched, best.mean_distance
+FROM tot LEFT JOIN best ON tot.game_id = best.game_id
+"""

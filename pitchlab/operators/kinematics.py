@@ -100,9 +100,17 @@ def kinematics_whole_seconds(clean: DataFrame) -> DataFrame:
         {
             "_seq_obj": F.coalesce(F.col("trackable_object"), F.lit(0).cast("bigint")),
             "_clock": F.col("clock_us"),
+            "_track": F.col("track_id"),
+            "_x": F.col("x"),
+            "_y": F.col("y"),
         }
     )
-    w = Window.partitionBy("game_id", "_seq_obj").orderBy(F.asc_nulls_first("_clock"), "frame")
+    # Samples tied on clock and frame (several unidentified objects in one
+    # frame) are ordered by track id and position, so results are repeatable.
+    w = Window.partitionBy("game_id", "_seq_obj").orderBy(
+        F.asc_nulls_first("_clock"), "frame", F.asc_nulls_first("_track"),
+        F.asc_nulls_first("_x"), F.asc_nulls_first("_y"),
+    )
     secs = whole_seconds("_clock")
     s = s.withColumns(
         {

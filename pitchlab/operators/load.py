@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pitchlab.operators.games import GAME_PLAYERS_SUMMARY_SQL, GAME_SUMMARY_SQL, OBJECT_PLAYERS_SQL
 from pitchlab.operators.kinematics import KINEMATICS_SQL
-from pitchlab.operators.tracking import CLEAN_TRACKING_SQL
+from pitchlab.operators.tracking import CLEAN_TRACKING_SQL, KEPT_LINES_SQL
 from pitchlab.operators.sizing import small_side
+from pitchlab.operators.spacing import PLAYER_SPREAD_SQL
 
 US_PER_MINUTE = 60_000_000
 
@@ -557,13 +558,14 @@ WHERE d.player_id IS NOT NULL GROUP BY ALL
 
 KINEMATICS_WHOLE_SECONDS_SQL = f"""
 WITH c AS (
-  SELECT *, COALESCE(trackable_object, 0) AS seq_obj, clock_us AS clock0, floor(clock_us / 1e6) AS secs
+  SELECT *, COALESCE(trackable_object, 0) AS seq_obj, clock_us AS clock0, track_id AS track0, x AS x0,
+         y AS y0, floor(clock_us / 1e6) AS secs
   FROM ({CLEAN_TRACKING_SQL}) c0
 ), a AS (
   SELECT *, COALESCE(x - lag(x) OVER w, 0.0) AS dx,
          COALESCE(CAST(secs - lag(secs) OVER w AS DOUBLE), 0.0) AS dt,
          COALESCE(y, 0.0) - lag(COALESCE(y, 0.0)) OVER w AS dy0
-  FROM c WINDOW w AS (PARTITION BY game_id, seq_obj ORDER BY clock0 NULLS FIRST, frame)
+  FROM c WINDOW w AS (PARTITION BY game_id, seq_obj ORDER BY clock0 NULLS FIRST, frame, track0 NULLS FIRST, x0 NULLS FIRST, y0 NULLS FIRST)
 ), b AS (
   SELECT *, sqrt(dx * dx + COALESCE(dy0, 0.0) * COALESCE(dy0, 0.0)) AS distance FROM a
 ), sp AS (
@@ -574,5 +576,42 @@ SELECT game_id, COALESCE(period, 0) AS period, COALESCE(frame, 0) AS frame, COAL
        COALESCE(possession_trackable_object, 0) AS possession_trackable_object,
        COALESCE(x, 0.0) AS x, COALESCE(y, 0.0) AS y, COALESCE(z, 0.0) AS z, distance, speed,
        CASE WHEN dt <> 0 THEN (speed - lag(speed) OVER w) / dt END AS acceleration
-FROM sp WINDOW w AS (PARTITION BY game_id, seq_obj ORDER BY clock0 NULLS FIRST, frame)
+FROM sp WINDOW w AS (PARTITION BY game_id, seq_obj ORDER BY clock0 NULLS FIRST, frame, track0 NULLS FIRST, x0 NULLS FIRST, y0 NULLS FIRST)
+"""
+
+PHASE_DISTANCE_SQL = f"""
+SELECT k.game_id, k.trackable_object,
+       CASE WHEN f.grp = t.side THEN 'in'
+            WHEN f.grp = CASE WHEN t.side = 'home' THEN 'away' ELSE 'home' END THEN 'out'
+            ELSE 'none' END AS phase,
+       any_value(t.team_id) AS team_id, sum(k.distance) AS distance, sum(k.dt) AS seconds
+FROM ({KINEMATICS_SQL}) k
+JOIN ({_OBJECT_TEAMS_SQL}) t ON k.game_id = t.game_id AND k.trackable_object = t.trackable_object
+JOIN (SELECT game_id, frame, struct_extract(possession, 'group') AS grp FROM ({KEPT_LINES_SQL}) kl) f
+  ON k.game_id = f.game_id AND k.frame = f.frame
+GROUP BY ALL
+"""
+
+INTENSITY_SPREAD_CORR_SQL = f"""
+WITH m AS (
+  SELECT *, max(distance) OVER p AS md, max(mean_speed) OVER p AS ms, max(mean_abs_acceleration) OVER p AS ma
+  FROM ({MINUTE_LOAD_SQL}) ml WINDOW p AS (PARTITION BY game_id, trackable_object)
+), s AS (
+  SELECT game_id, period, trackable_object, minute,
+         round((COALESCE(CASE WHEN md <> 0 THEN distance / md END, 0.0)
+              + COALESCE(CASE WHEN ms <> 0 THEN mean_speed / ms END, 0.0)
+              + COALESCE(CASE WHEN ma <> 0 THEN mean_abs_acceleration / ma END, 0.0)) / 3.0, 6) AS score
+  FROM m
+), pts AS (
+  SELECT s.game_id, s.score, p.mean_player_distance AS d
+  FROM s JOIN ({PLAYER_SPREAD_SQL}) p ON s.game_id = p.game_id AND s.period = p.period
+   AND s.trackable_object = p.trackable_object AND s.minute = p.minute
+  WHERE p.mean_player_distance IS NOT NULL
+), st AS (
+  SELECT game_id, count(*) AS n, covar_samp(score, d) AS c, stddev_samp(score) AS sa, stddev_samp(d) AS sb
+  FROM pts GROUP BY ALL
+)
+SELECT g.game_id, COALESCE(st.n, 0) AS n,
+       CASE WHEN st.n >= 2 AND st.sa <> 0 AND st.sb <> 0 THEN st.c / (st.sa * st.sb) END AS correlation
+FROM (SELECT DISTINCT game_id FROM ({MINUTE_LOAD_SQL}) ml2) g LEFT JOIN st ON g.game_id = st.game_id
 """

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlab.operators.ball import BALL_POSITIONS_SQL
+from pitchlab.operators.kinematics import KINEMATICS_SQL
 from pitchlab.operators.tracking import KEPT_LINES_SQL
 
 
@@ -138,3 +140,19 @@ FROM (
 WHERE possession_group IS NOT NULL AND next_group = possession_group AND to_object <> trackable_object
 GROUP BY ALL
 """
+
+POSSESSION_LOAD_SQL = f"""
+WITH k AS (
+  SELECT k.*, f.holder,
+         sqrt((k.x - b.x) * (k.x - b.x) + (k.y - b.y) * (k.y - b.y)) AS ball_distance
+  FROM ({KINEMATICS_SQL}) k
+  JOIN (SELECT game_id, frame, struct_extract(possession, 'trackable_object') AS holder
+        FROM ({KEPT_LINES_SQL}) kl) f ON k.game_id = f.game_id AND k.frame = f.frame
+  LEFT JOIN ({BALL_POSITIONS_SQL}) b ON k.game_id = b.game_id AND k.frame = b.frame
+)
+SELECT game_id, trackable_object,
+       COALESCE(sum(CASE WHEN holder = trackable_object THEN distance END), 0.0) AS possession_distance,
+       COALESCE(sum(CASE WHEN holder = trackable_object THEN dt END), 0.0) AS possession_seconds,
+       COALESCE(sum(CASE WHEN ball_distance <= 3.0 THEN dt END), 0.0) AS near_ball_seconds
+FROM k GROUP BY ALL
+"""

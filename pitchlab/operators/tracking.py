@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions.clock import clock_parts, format_clock
 from pitchlab.lineage import DEFAULT_RUN, Run, stamp_lineage
-from pitchlab.operators.games import DEFAULT_BALL_ID, LATEST_DOCUMENTS_SQL
+from pitchlab.operators.games import (
+    DEFAULT_BALL_ID,
+    GAME_PLAYERS_SUMMARY_SQL,
+    GAME_TEAMS_SQL,
+    LATEST_DOCUMENTS_SQL,
+)
 from pitchlab.operators.ordering import number_rows
 from pitchlab.operators.sizing import small_side
 from pitchlab.schemas import GAME_TRACKING_DDL, column_names
-from pitchlab.sources.landing import ACCEPTED_TRACKING_SQL
+from pitchlab.sources.landing import ACCEPTED_TRACKING_SQL, REJECTED_LINES_SQL
 
 CLEAN_COLUMNS = [
     "game_id",
@@ -363,3 +368,55 @@ SELECT *, CAST(created_at AS DATE) AS load_date FROM ({CURATED_TRACKING_SQL}) c
 RAW_TRACKING_BACKUP_SQL = f"""
 SELECT * EXCLUDE (clock_us) FROM ({ACCEPTED_TRACKING_SQL}) a
 """
+
+TRACKING_QUALITY_SQL = f"""
+WITH a AS ({ACCEPTED_TRACKING_SQL}),
+ls AS (
+  SELECT game_id, count(DISTINCT file_modified) AS deliveries, count(*) AS lines,
+         count(*) - count(DISTINCT CASE WHEN frame IS NOT NULL THEN (file_modified, frame) END)
+           - count(*) FILTER (WHERE frame IS NULL) AS repeated_lines
+  FROM a GROUP BY ALL
+), c AS ({CLEAN_TRACKING_SQL}),
+k AS ({KEPT_LINES_SQL}),
+fb AS (SELECT game_id, frame, count(*) FILTER (WHERE is_ball) AS balls FROM c GROUP BY ALL),
+fs AS (
+  SELECT k.game_id, count(*) AS frames, count(*) FILTER (WHERE k.clock_us IS NOT NULL) AS frames_with_clock,
+         count(*) FILTER (WHERE k.clock_us IS NOT NULL AND COALESCE(len(k.data), 0) = 0) AS empty_frames,
+         count(*) FILTER (WHERE fb.balls >= 1) AS ball_frames,
+         count(*) FILTER (WHERE fb.balls >= 2) AS multi_ball_frames
+  FROM k LEFT JOIN fb ON k.game_id = fb.game_id AND k.frame = fb.frame GROUP BY ALL
+), ss AS (
+  SELECT game_id, count(*) AS samples, count(*) FILTER (WHERE is_visible = false) AS invisible_samples,
+         count(*) FILTER (WHERE x IS NULL OR y IS NULL) AS null_position_samples
+  FROM c GROUP BY ALL
+), bad AS (
+  SELECT TRY_CAST(regexp_extract(source_file, '([0-9]+)_tracking\\.json$', 1) AS BIGINT) AS game_id,
+         count(*) AS bad_clock_lines
+  FROM ({REJECTED_LINES_SQL}) r WHERE kind = 'tracking' AND reason = 'bad_clock' GROUP BY ALL
+)
+SELECT ls.game_id, ls.deliveries, ls.lines, ls.repeated_lines,
+       COALESCE(fs.frames, 0) AS frames, COALESCE(fs.frames_with_clock, 0) AS frames_with_clock,
+       COALESCE(fs.empty_frames, 0) AS empty_frames, COALESCE(ss.samples, 0) AS samples,
+       COALESCE(ss.invisible_samples, 0) AS invisible_samples,
+       COALESCE(ss.null_position_samples, 0) AS null_position_samples,
+       COALESCE(fs.ball_frames, 0) AS ball_frames, COALESCE(fs.multi_ball_frames, 0) AS multi_ball_frames,
+       COALESCE(bad.bad_clock_lines, 0) AS bad_clock_lines
+FROM ls LEFT JOIN fs ON ls.game_id = fs.game_id LEFT JOIN ss ON ls.game_id = ss.game_id
+LEFT JOIN bad ON ls.game_id = bad.game_id
+"""
+
+ENRICHED_TRACKING_SQL = f"""
+WITH r AS (
+  SELECT t.team_id, t.team_acronym, t.team_name, t.team_short_name, t.game_id,
+         p.first_name AS player_first_name, p.last_name AS player_last_name,
+         p.short_name AS player_short_name, p.birthday AS player_birthday, p.player_id, p.role_acronym,
+         p.trackable_object AS roster_object
+  FROM ({GAME_TEAMS_SQL}) t
+  LEFT JOIN ({GAME_PLAYERS_SUMMARY_SQL}) p ON t.game_id = p.game_id AND t.team_id = p.team_id
+)
+SELECT r.* EXCLUDE (roster_object), s.period, s.timestamp, s.game_hour, s.game_minutes, s.game_seconds,
+       s.frame, s.possession_trackable_object, s.possession_group, s.z, s.y, s.x, s.is_visible,
+       s.trackable_object, s.track_id, s.tec_id, s.created_at
+FROM r LEFT JOIN ({CURATED_TRACKING_SQL}) s
+  ON r.game_id = s.game_id AND r.roster_object = s.trackable_object
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.lineage import DEFAULT_RUN, Run
 from pitchlab.operators import games, kinematics
+from pitchlab.operators.games import GAME_SUMMARY_SQL
 from pitchlab.plans.ingest import Warehouse, ingest_batch, ingest_games
 from pitchlab.plans.model import GameData
 from pitchlab.plans.workspace import work_dir
@@ -180,3 +181,25 @@ def run_sql_job(spark: SparkSession, tables_dir: str, run: Run = DEFAULT_RUN) ->
         created_at=run.created_at.isoformat(sep=" "),
         game_id=None,
     )
+
+
+# Expected-result SQL (DuckDB dialect) of the jobs above, for the default run.
+_MIDPOINT_SQL = """(SELECT make_timestamp(epoch_us(min(file_modified))
+                   + (epoch_us(max(file_modified)) - epoch_us(min(file_modified))) // 2) FROM match_sheets)"""
+
+APPEND_TABLE_SQL = (
+    GAME_SUMMARY_SQL.replace(
+        "FROM match_sheets",
+        f"FROM (SELECT * FROM match_sheets WHERE file_modified < {_MIDPOINT_SQL}) early",
+    )
+    + "\nUNION ALL\n"
+    + GAME_SUMMARY_SQL
+)
+
+TRUNCATE_STAGING_SQL = """
+SELECT 'tracking' AS table_name, CAST(0 AS BIGINT) AS row_count,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'match_frames') AS column_count
+UNION ALL
+SELECT 'metadata', CAST(0 AS BIGINT),
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'match_sheets')
+"""
