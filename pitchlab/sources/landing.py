@@ -119,17 +119,24 @@ def read_landed_json(spark: SparkSession, paths, kind: str) -> DataFrame:
 def file_name(source_file) -> Column:
     """The part of a path after the last '/', or all of it."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.regexp_extract(c, r"([^/]*)$", 1)
+    return F.substring_index(c, "/", -1)
+
+
+def _only_digits(text: Column) -> Column:
+    return (text != "") & (F.translate(text, "0123456789", "") == "")
 
 
 def _name_game_id(name: Column, kind: str) -> Column:
     """Game id of a file name of the given kind, NULL when the name does not fit.
 
     The name must be exactly digits + '_' + kind + '.json' (case-sensitive); an id
-    too large for a bigint makes the name unfit.
+    too large for a bigint makes the name unfit. Plain string functions are
+    used instead of a regular expression because this runs for every line.
     """
-    digits = F.regexp_extract(name, rf"^([0-9]+)_{kind}\.json$", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    suffix = f"_{kind}.json"
+    digits = F.substring(name, F.lit(1), F.length(name) - F.lit(len(suffix)))
+    fits = name.endswith(suffix) & _only_digits(digits)
+    return F.when(fits, digits.try_cast("bigint"))
 
 
 def route_files(frames: DataFrame, sheets: DataFrame) -> DataFrame:
