@@ -17,10 +17,17 @@ columns of each frame.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+
+# Ship this module's code with each task instead of importing it by name on
+# the executors, so the kernels run wherever the Python workers start, with
+# or without the library on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Frames evaluated together; bounds a task's working memory to about
 # CHUNK * n * n * 8 bytes per temporary array (n is the largest frame).
