@@ -195,3 +195,38 @@ def nearest_opponents(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Ite
         yield pa.RecordBatch.from_arrays(
             cols, names=keys + ["trackable_object", "side", "opponent_object", "distance"]
         )
+
+
+def matrix_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Each object's row of its frame's distance matrix. ``objects`` lists the
+    frame's samples ordered by (object, x, y), repeats kept, and
+    ``distances`` the distance from the row's sample to each; an object seen
+    twice in a frame gets one row, from its first sample in ``players``.
+    Output: ``keys``, trackable_object, objects, distances."""
+    for batch in _chunks(batches):
+        f = PaddedFrames(_players(batch))
+        if f.frames == 0:
+            continue
+        width = f.valid.shape[1]
+        # Sort slots by (object, x, y); empty slots last.
+        last = np.iinfo(np.int64).max
+        order = np.lexsort((f.y, f.x, np.where(f.valid, f.obj, last)), axis=-1)
+        sorted_obj = np.take_along_axis(f.obj, order, axis=1)
+        d = np.take_along_axis(f.distances(), order[:, None, :], axis=2)
+        # A slot is its object's row unless an earlier slot holds the same object.
+        earlier = np.tril(np.ones((width, width), dtype=bool), k=-1)
+        repeat = (f.pair_mask() & (f.obj[:, :, None] == f.obj[:, None, :]) & earlier).any(axis=2)
+        fi, si = np.nonzero(f.valid & ~repeat)
+        lengths = f.counts[fi]
+        inside = np.arange(width)[None, :] < lengths[:, None]
+        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+        cols = [f.repeat(batch.column(batch.schema.get_field_index(k)), np.bincount(fi, minlength=f.frames))
+                for k in keys]
+        cols += [
+            pa.array(f.obj[fi, si]),
+            pa.ListArray.from_arrays(offsets, pa.array(sorted_obj[fi][inside])),
+            pa.ListArray.from_arrays(offsets, pa.array(d[fi, si][inside])),
+        ]
+        yield pa.RecordBatch.from_arrays(
+            cols, names=keys + ["trackable_object", "objects", "distances"]
+        )

@@ -2,9 +2,9 @@
 
 A frame holds a bounded number of objects (two squads and a ball), so every
 pairwise computation runs inside one deduplicated frame row: no self-join
-pairs samples and nothing is shuffled for it. Linear per-frame work (shape,
-matrix rows) uses Spark's higher-order functions; the quadratic kernels
-(pairs, spread, nearest opponent) run vectorised on Arrow batches of frames
+pairs samples and nothing is shuffled for it. Linear per-frame work (shape)
+uses Spark's higher-order functions; the quadratic kernels (pairs, matrix
+rows, spread, nearest opponent) run vectorised on Arrow batches of frames
 (:mod:`pitchlab.operators.frame_kernels`), and Spark aggregates their output.
 """
 
@@ -99,32 +99,16 @@ def distance_matrix(frames: DataFrame) -> DataFrame:
 
     ``objects`` lists the frame's player objects ascending (repeats kept) and
     ``distances`` the distance to each, so the diagonal is 0. An object listed
-    twice in a frame uses its first occurrence for its own row.
+    twice in a frame uses its first occurrence for its own row. A row costs
+    ``n`` distances, so the matrix is built by the vectorised frame kernel.
     """
-    f = with_players(frames)
-    ordered = F.array_sort(
-        F.transform(
-            "players",
-            lambda p: F.struct(
-                p["trackable_object"].alias("o"), p["x"].alias("x"), p["y"].alias("y")
-            ),
-        )
-    )
-    firsts = F.filter(
-        "players",
-        lambda p, i: ~F.exists(
-            F.slice(F.col("players"), 1, i), lambda q: q["trackable_object"] == p["trackable_object"]
-        ),
-    )
-    rows = F.transform(
-        firsts,
-        lambda p: F.struct(
-            p["trackable_object"].alias("trackable_object"),
-            F.transform(ordered, lambda q: q["o"]).alias("objects"),
-            F.transform(ordered, lambda q: _dist(p["x"], p["y"], q["x"], q["y"])).alias("distances"),
-        ),
+    keys = ["game_id", "frame"]
+    f = with_players(frames).select(*keys, kernel_players().alias("players"))
+    return f.mapInArrow(
+        lambda it: frame_kernels.matrix_rows(it, keys),
+        "game_id bigint, frame bigint, trackable_object bigint, "
+        "objects array<bigint>, distances array<double>",
     )
-    return f.select("game_id", "frame", F.inline(rows))
 
 
 def _team_members(side: str) -> Column:

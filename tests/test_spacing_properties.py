@@ -65,3 +65,43 @@ def test_with_players_drops_ball_and_missing_positions(spark):
     df = frames(spark, [[(101, 1.0, 1.0), (102, 2.0, 2.0)]])
     got = with_players(df).select("players").first()[0]
     assert [p.trackable_object for p in got] == [101, 102]
+
+
+def brute_matrix(objs):
+    """Matrix rows by definition: entries ordered by (object, x, y), one row
+    per object from its first sample."""
+    entries = sorted(objs)
+    rows, seen = {}, set()
+    for o, x, y in objs:
+        if o in seen:
+            continue
+        seen.add(o)
+        rows[o] = ([e[0] for e in entries], [math.hypot(x - e[1], y - e[2]) for e in entries])
+    return rows
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(positions, min_size=1, max_size=4))
+def test_distance_matrix_matches_brute_force(spark, frame_list):
+    # Objects repeat freely here, as a frame with a doubled track would.
+    got = spacing.distance_matrix(frames(spark, frame_list)).collect()
+    for i, objs in enumerate(frame_list):
+        rows = {r.trackable_object: (r.objects, r.distances) for r in got if r.frame == i}
+        want = brute_matrix(objs)
+        assert rows.keys() == want.keys()
+        for o, (objects, dists) in want.items():
+            assert rows[o][0] == objects
+            assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(rows[o][1], dists))
+            assert len(rows[o][1]) == len(dists)
+
+
+def test_distance_matrix_ball_and_missing_positions_left_out(spark):
+    rows = [(1, 0, 1, 0, [
+        {"trackable_object": 7, "track_id": 7, "x": 0.0, "y": 0.0, "z": None, "is_visible": True, "is_ball": False},
+        {"trackable_object": 7, "track_id": 8, "x": 3.0, "y": 4.0, "z": None, "is_visible": True, "is_ball": False},
+        {"trackable_object": 9, "track_id": 9, "x": None, "y": 1.0, "z": None, "is_visible": True, "is_ball": False},
+        {"trackable_object": 1, "track_id": 1, "x": 6.0, "y": 8.0, "z": None, "is_visible": True, "is_ball": True},
+        {"trackable_object": None, "track_id": 2, "x": 1.0, "y": 1.0, "z": None, "is_visible": True, "is_ball": False},
+    ])]
+    got = spacing.distance_matrix(spark.createDataFrame(rows, FRAME_DDL)).collect()
+    assert [(r.trackable_object, r.objects, r.distances) for r in got] == [(7, [7, 7], [0.0, 5.0])]
