@@ -169,6 +169,53 @@ def sprint_episodes(kin: DataFrame, threshold: float = 25.0, min_seconds: float
     )
 
 
+# 3 m/s^2, the usual cut for a high acceleration or deceleration, in the
+# kinematics unit of km/h per second.
+HIGH_ACCELERATION = 10.8
+
+
+def acceleration_efforts(
+    kin: DataFrame, threshold: float = HIGH_ACCELERATION, min_seconds: float = 0.5
+) -> DataFrame:
+    """Maximal runs of consecutive steps with acceleration at or above
+    ``threshold`` (kind ``acceleration``) or at or below ``-threshold``
+    (kind ``deceleration``) that last at least ``min_seconds``.
+
+    One window pass per player and period marks the steps where a kind starts
+    (the previous step has another kind or none); a running count of starts
+    numbers the runs, which are then aggregated like sprints. Steps tied on
+    clock and frame are ordered by their values, so runs are repeatable.
+    """
+    keys = ["game_id", "period", "trackable_object"]
+    w = Window.partitionBy(*keys).orderBy(
+        "clock_us", "frame", "x", "y", "speed", "acceleration", "distance", "dt"
+    )
+    kind = (
+        F.when(F.col("acceleration") >= F.lit(float(threshold)), F.lit("acceleration"))
+        .when(F.col("acceleration") <= F.lit(-float(threshold)), F.lit("deceleration"))
+    )
+    k = kin.withColumn("kind", kind)
+    starts = F.col("kind").isNotNull() & ~F.lag("kind").over(w).eqNullSafe(F.col("kind"))
+    k = k.withColumn(
+        "_run", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    order = F.struct("clock_us", "frame")
+    runs = k.where(F.col("kind").isNotNull()).groupBy(*keys, "kind", "_run").agg(
+        F.min_by(F.col("clock_us") - F.round(F.col("dt") * F.lit(1e6)).cast("bigint"), order).alias("start_us"),
+        F.max_by("clock_us", order).alias("end_us"),
+        F.count(F.lit(1)).alias("steps"),
+        F.sum("distance").alias("distance"),
+        F.max(F.abs("acceleration")).alias("peak_acceleration"),
+        F.min_by(F.col("speed") - F.col("acceleration") * F.col("dt"), order).alias("speed_from"),
+        F.max_by("speed", order).alias("speed_to"),
+    )
+    out = runs.withColumn("seconds", (F.col("end_us") - F.col("start_us")) / F.lit(1e6))
+    return out.where(F.col("seconds") >= F.lit(float(min_seconds))).select(
+        *keys, "kind", "start_us", "end_us", "seconds", "steps", "distance",
+        "peak_acceleration", "speed_from", "speed_to",
+    )
+
+
 def half_comparison(load: DataFrame) -> DataFrame:
     """Second-half work rate against the first, per player and game."""
     agg = load.groupBy("game_id", "trackable_object").agg(
@@ -483,6 +530,39 @@ SELECT game_id, period, trackable_object, start_us, end_us, (end_us - start_us)
 FROM e WHERE (end_us - start_us) / 1e6 >= 1
 """
 
+# Expected-result SQL (DuckDB dialect) of acceleration_efforts with its defaults.
+ACCELERATION_EFFORTS_SQL = f"""
+WITH k AS (
+  SELECT *, CASE WHEN acceleration >= 10.8 THEN 'acceleration'
+                 WHEN acceleration <= -10.8 THEN 'deceleration' END AS kind
+  FROM ({KINEMATICS_SQL}) k0
+), s AS (
+  SELECT *, kind IS NOT NULL AND (lag(kind) OVER w IS DISTINCT FROM kind) AS starts
+  FROM k
+  WINDOW w AS (PARTITION BY game_id, period, trackable_object
+               ORDER BY clock_us NULLS FIRST, frame NULLS FIRST, x NULLS FIRST, y NULLS FIRST,
+                        speed NULLS FIRST, acceleration NULLS FIRST, distance NULLS FIRST, dt NULLS FIRST)
+), g AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (
+           PARTITION BY game_id, period, trackable_object
+           ORDER BY clock_us NULLS FIRST, frame NULLS FIRST, x NULLS FIRST, y NULLS FIRST,
+                    speed NULLS FIRST, acceleration NULLS FIRST, distance NULLS FIRST, dt NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM s
+), e AS (
+  SELECT game_id, period, trackable_object, kind,
+         arg_min(clock_us - CAST(round(dt * 1e6) AS BIGINT), (clock_us, frame)) AS start_us,
+         arg_max(clock_us, (clock_us, frame)) AS end_us,
+         count(*) AS steps, sum(distance) AS distance, max(abs(acceleration)) AS peak_acceleration,
+         arg_min(speed - acceleration * dt, (clock_us, frame)) AS speed_from,
+         arg_max(speed, (clock_us, frame)) AS speed_to
+  FROM g WHERE kind IS NOT NULL GROUP BY game_id, period, trackable_object, kind, run
+)
+SELECT game_id, period, trackable_object, kind, start_us, end_us, (end_us - start_us) / 1e6 AS seconds,
+       steps, distance, peak_acceleration, speed_from, speed_to
+FROM e WHERE (end_us - start_us) / 1e6 >= 0.5
+"""
+
 AVERAGE_POSITIONS_SQL = f"""
 SELECT k.game_id, k.period, k.trackable_object, o.player_id, o.role_acronym, samples, mean_x, mean_y
 FROM (SELECT game_id, period, trackable_object, count(*) AS samples, avg(x) AS mean_x, avg(y) AS mean_y

@@ -118,6 +118,11 @@ def sprint_episodes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.sprint_episodes(game_data(spark, tables_dir).kin)
 
 
+def acceleration_efforts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High accelerations and decelerations of every tracked player."""
+    return load.acceleration_efforts(game_data(spark, tables_dir).kin)
+
+
 def minute_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return game_data(spark, tables_dir).minute_load
 
