@@ -203,15 +203,22 @@ def pivot_positions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide positions for every track id of the input.
 
     The ids are read first with one aggregate job, since they fix the output
-    columns; a track id is one detector track within a game, so the list grows
-    with the number of games and a caller over many games should pass its own
-    ids to :func:`pitchlab.operators.spacing.pivot_positions`.
+    columns. A track id is one detector track within a game, so the list grows
+    with the number of games; like Spark's own pivot without values, the read
+    stops past ``spark.sql.pivotMaxValues`` ids and the report refuses, and a
+    caller over many games passes its own ids to
+    :func:`pitchlab.operators.spacing.pivot_positions`.
     """
     clean = game_data(spark, tables_dir).clean
-    ids = sorted(
-        r[0] for r in clean.where(F.col("track_id").isNotNull()).select("track_id").distinct().collect()
+    limit = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
+    found = (
+        clean.where(F.col("track_id").isNotNull()).select("track_id").distinct().limit(limit + 1).collect()
     )
-    return spacing.pivot_positions(clean, ids)
+    if len(found) > limit:
+        raise ValueError(
+            f"more than {limit} track ids; pass the wanted ids to spacing.pivot_positions"
+        )
+    return spacing.pivot_positions(clean, sorted(r[0] for r in found))
 
 
 def player_spread_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,3 +35,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_tables):
     frames_scan = [line for line in text.splitlines() if "match_frames" in line]
     assert frames_scan and all("image_corners_projection" not in line for line in frames_scan)
     assert "PushedFilters: [IsNotNull(frame)" in text
+
+
+def test_pivot_report_refuses_more_ids_than_the_pivot_limit(spark, tiny_tables):
+    import pytest
+
+    before = spark.conf.get("spark.sql.pivotMaxValues")
+    spark.conf.set("spark.sql.pivotMaxValues", "3")
+    try:
+        with pytest.raises(ValueError, match="more than 3 track ids"):
+            reports.pivot_positions_report(spark, tiny_tables)
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", before)
+    wide = reports.pivot_positions_report(spark, tiny_tables)
+    assert len(wide.columns) > 4 + 6
