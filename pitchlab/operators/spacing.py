@@ -19,6 +19,7 @@ from pitchlab.operators.sizing import small_side
 from pitchlab.operators.ball import BALL_POSITIONS_SQL
 from pitchlab.operators.games import LATEST_DOCUMENTS_SQL, OBJECT_PLAYERS_SQL
 from pitchlab.operators.tracking import CLEAN_TRACKING_SQL, with_players
+from pitchlab.models.features import attack_direction
 
 
 def game_rosters(object_teams: DataFrame) -> DataFrame:
@@ -160,6 +161,79 @@ def team_shape(team_frames: DataFrame) -> DataFrame:
     )
 
 
+def line_height(
+    team_frames: DataFrame, object_players: DataFrame, summary: DataFrame, depth: int = 4
+) -> DataFrame:
+    """Per team and frame: the height of the defensive line, the mean x of
+    the ``depth`` deepest outfield players in the team's attacking frame.
+
+    x is turned so that the team attacks towards +x (from the home side of
+    each half), so the line sits below 0 in the team's own half. Goalkeepers
+    (role ``GK`` in the game's sheet) are left out; an object sampled twice in
+    a frame counts once, at its deepest position. ``line_height`` is NULL
+    with fewer than ``depth`` outfield players. Frames whose attack direction
+    is unknown (extra periods, missing sides) give no row. The keeper lists
+    and sides are one row per game and are broadcast after a size check.
+    """
+    keepers = (
+        object_players.where(F.col("role_acronym") == F.lit("GK"))
+        .groupBy("game_id")
+        .agg(F.collect_set("trackable_object").alias("_keepers"))
+    )
+    sides = summary.select("game_id", "home_team_side_1st_half", "home_team_side_2nd_half")
+    f = team_frames.join(small_side(keepers), "game_id", "left").join(small_side(sides), "game_id", "left")
+
+    def direction(side: str) -> Column:
+        return attack_direction(
+            F.col("period"), F.lit(side), F.col("home_team_side_1st_half"), F.col("home_team_side_2nd_half")
+        )
+
+    def oriented(side: str) -> Column:
+        """The side's outfield samples as (object, oriented x), sorted, so
+        each object's first entry is its deepest."""
+        members = F.filter(
+            "players",
+            lambda p: (p["side"] == F.lit(side))
+            & ~F.coalesce(F.array_contains(F.col("_keepers"), p["trackable_object"]), F.lit(False)),
+        )
+        return F.array_sort(
+            F.transform(
+                members,
+                lambda p: F.struct(p["trackable_object"].alias("o"), (p["x"] * direction(side)).alias("xo")),
+            )
+        )
+
+    f = f.withColumns({"_home": oriented("home"), "_away": oriented("away")})
+
+    def per_side(side: str, team_col: str) -> Column:
+        entries = F.col(f"_{side}")
+        deepest = F.array_sort(
+            F.transform(
+                F.filter(entries, lambda e, i: F.coalesce(F.get(entries, i - 1)["o"] != e["o"], F.lit(True))),
+                lambda e: e["xo"],
+            )
+        )
+        n = F.size(deepest)
+        line = F.when(
+            n >= F.lit(depth),
+            F.aggregate(F.slice(deepest, 1, depth), F.lit(0.0), lambda acc, v: acc + v) / F.lit(float(depth)),
+        )
+        return F.struct(
+            F.col(team_col).alias("team_id"),
+            n.cast("bigint").alias("outfield_players"),
+            line.alias("line_height"),
+            direction(side).alias("_direction"),
+        )
+
+    rows = F.filter(
+        F.array(per_side("home", "home_team_id"), per_side("away", "away_team_id")),
+        lambda r: (r["outfield_players"] > 0) & r["_direction"].isNotNull(),
+    )
+    return f.select("game_id", "frame", "period", "clock_us", F.inline(rows)).select(
+        "game_id", "team_id", "frame", "period", "clock_us", "outfield_players", "line_height"
+    )
+
+
 def nearest_opponent(team_frames: DataFrame) -> DataFrame:
     """For each player sample with a team: the nearest opponent in the frame and
     the distance to them (smaller object on ties); NULL when none is tracked."""
@@ -275,6 +349,35 @@ SELECT n.game_id, n.team_id, n.frame, n.period, n.clock_us, n.players, d.mean_di
 FROM n LEFT JOIN d ON n.game_id = d.game_id AND n.team_id = d.team_id AND n.frame = d.frame
 """
 
+# Expected-result SQL (DuckDB dialect) of line_height with four players.
+LINE_HEIGHT_SQL = f"""
+WITH p AS (
+  SELECT r.game_id, r.frame, r.period, r.clock_us, r.trackable_object, r.x, s.team_id, s.side
+  FROM ({_PLAYER_ROWS_SQL}) r
+  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+), g AS (
+  SELECT game_id, home_team_side[1] AS h1, home_team_side[2] AS h2 FROM ({LATEST_DOCUMENTS_SQL}) d
+), o AS (
+  SELECT p.*, p.x * CASE WHEN p.side = 'home' THEN hd WHEN p.side = 'away' THEN -hd END AS xo
+  FROM (SELECT p.*, CASE CASE WHEN p.period = 1 THEN g.h1 WHEN p.period = 2 THEN g.h2 END
+                      WHEN 'left_to_right' THEN 1.0 WHEN 'right_to_left' THEN -1.0 END AS hd
+        FROM p LEFT JOIN g ON p.game_id = g.game_id) p
+  WHERE NOT EXISTS (SELECT 1 FROM ({OBJECT_PLAYERS_SQL}) k
+                    WHERE k.role_acronym = 'GK' AND k.game_id = p.game_id
+                      AND k.trackable_object = p.trackable_object)
+), e AS (
+  SELECT game_id, frame, period, clock_us, team_id, trackable_object, min(xo) AS xo
+  FROM o WHERE hd IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id, frame, team_id ORDER BY xo) AS rk,
+         count(*) OVER (PARTITION BY game_id, frame, team_id) AS n
+  FROM e
+)
+SELECT game_id, team_id, frame, period, clock_us, any_value(n) AS outfield_players,
+       CASE WHEN any_value(n) >= 4 THEN sum(xo) FILTER (WHERE rk <= 4) / 4.0 END AS line_height
+FROM r GROUP BY game_id, team_id, frame, period, clock_us
+"""
+
 NEAREST_OPPONENT_SQL = f"""
 WITH p AS (
   SELECT r.*, s.team_id, s.side FROM ({_PLAYER_ROWS_SQL}) r

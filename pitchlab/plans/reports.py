@@ -233,6 +233,12 @@ def team_shape_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spacing.team_shape(game_data(spark, tables_dir).team_frames)
 
 
+def line_height_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defensive-line height of each team in every tracked frame."""
+    g = game_data(spark, tables_dir)
+    return spacing.line_height(g.team_frames, g.object_players, g.summary)
+
+
 def nearest_opponent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spacing.nearest_opponent(game_data(spark, tables_dir).team_frames)
 

@@ -105,3 +105,33 @@ def test_distance_matrix_ball_and_missing_positions_left_out(spark):
     ])]
     got = spacing.distance_matrix(spark.createDataFrame(rows, FRAME_DDL)).collect()
     assert [(r.trackable_object, r.objects, r.distances) for r in got] == [(7, [7, 7], [0.0, 5.0])]
+
+
+def test_line_height_hand_worked(spark):
+    # Made-up frames: home attacks towards +x in period 1, away the other way.
+    player = "struct<trackable_object:bigint, x:double, y:double, team_id:bigint, side:string>"
+    ddl = (f"game_id bigint, frame bigint, period bigint, clock_us bigint, players array<{player}>, "
+           "home_team_id bigint, away_team_id bigint")
+
+    def p(o, x, side):
+        return (o, x, 0.0, 10 if side == "home" else 20, side)
+
+    home = [p(1, -50.0, "home"), p(2, -30.0, "home"), p(3, -20.0, "home"), p(3, -35.0, "home"),
+            p(4, -28.0, "home"), p(5, -10.0, "home"), p(6, 5.0, "home")]
+    away = [p(21, 40.0, "away"), p(22, 30.0, "away"), p(23, 25.0, "away")]
+    frames_df = spark.createDataFrame(
+        [(1, 0, 1, 0, home + away, 10, 20), (1, 1, 3, 100, home, 10, 20)], ddl
+    )
+    object_players = spark.createDataFrame(
+        [(1, 1, 100, 10, "GK"), (1, 2, 101, 10, "CB"), (1, 21, 200, 20, "CF")],
+        "game_id bigint, trackable_object bigint, player_id bigint, team_id bigint, role_acronym string",
+    )
+    summary = spark.createDataFrame(
+        [(1, "left_to_right", "right_to_left")],
+        "game_id bigint, home_team_side_1st_half string, home_team_side_2nd_half string",
+    )
+    got = {r.team_id: r for r in spacing.line_height(frames_df, object_players, summary).collect()}
+    assert set(got) == {10, 20}
+    assert got[10].outfield_players == 5
+    assert math.isclose(got[10].line_height, (-35.0 - 30.0 - 28.0 - 10.0) / 4)
+    assert got[20].outfield_players == 3 and got[20].line_height is None
