@@ -234,6 +234,39 @@ def line_height(
     )
 
 
+def pressing(team_frames: DataFrame, radius: float = 5.0, min_players: int = 2) -> DataFrame:
+    """Pressure on the ball carrier, per game, period and pressing team.
+
+    A frame counts for a team when the other team's player holds the ball
+    (the frame's possession object is a tracked player with a side). It is a
+    pressing frame when at least ``min_players`` distinct players of the team
+    are within ``radius`` metres of the carrier (of any of its samples).
+    Columns: opponent_ball_frames, pressing_frames, pressing_share and
+    mean_pressers. Work is per frame and the grouping is pre-aggregated in
+    each task before its small shuffle.
+    """
+    carrier = F.filter("players", lambda p: p["trackable_object"] == F.col("possession_trackable_object"))
+    f = team_frames.where(F.col("possession_trackable_object").isNotNull()).withColumn("_carrier", carrier)
+    f = f.withColumn("_side", F.get(F.col("_carrier"), 0)["side"]).where(F.col("_side").isin("home", "away"))
+    near = F.filter(
+        "players",
+        lambda p: (p["side"] != F.col("_side"))
+        & F.exists("_carrier", lambda c: _dist(p["x"], p["y"], c["x"], c["y"]) <= F.lit(float(radius))),
+    )
+    f = f.withColumn("_pressers", F.size(F.array_distinct(F.transform(near, lambda p: p["trackable_object"]))))
+    team = F.when(F.col("_side") == "home", F.col("away_team_id")).otherwise(F.col("home_team_id"))
+    agg = f.groupBy("game_id", "period", team.alias("team_id")).agg(
+        F.count(F.lit(1)).alias("opponent_ball_frames"),
+        F.sum(F.when(F.col("_pressers") >= F.lit(min_players), 1).otherwise(0)).cast("bigint").alias("pressing_frames"),
+        F.avg("_pressers").alias("mean_pressers"),
+    )
+    return agg.select(
+        "game_id", "period", "team_id", "opponent_ball_frames", "pressing_frames",
+        (F.col("pressing_frames") / F.col("opponent_ball_frames")).alias("pressing_share"),
+        "mean_pressers",
+    )
+
+
 def nearest_opponent(team_frames: DataFrame) -> DataFrame:
     """For each player sample with a team: the nearest opponent in the frame and
     the distance to them (smaller object on ties); NULL when none is tracked."""
@@ -378,6 +411,35 @@ SELECT game_id, team_id, frame, period, clock_us, any_value(n) AS outfield_playe
 FROM r GROUP BY game_id, team_id, frame, period, clock_us
 """
 
+# Expected-result SQL (DuckDB dialect) of pressing with a 5 m radius and two players.
+PRESSING_SQL = f"""
+WITH p AS (
+  SELECT r.game_id, r.frame, r.period, r.trackable_object, r.x, r.y, r.possession_trackable_object, s.side
+  FROM ({_PLAYER_ROWS_SQL}) r
+  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+), f AS (
+  SELECT DISTINCT game_id, frame, period, side AS carrier_side
+  FROM p WHERE trackable_object = possession_trackable_object
+), n AS (
+  SELECT c.game_id, c.frame, count(DISTINCT o.trackable_object) AS pressers
+  FROM p c JOIN p o ON c.game_id = o.game_id AND c.frame = o.frame AND o.side <> c.side
+   AND sqrt((o.x - c.x) * (o.x - c.x) + (o.y - c.y) * (o.y - c.y)) <= 5.0
+  WHERE c.trackable_object = c.possession_trackable_object
+  GROUP BY c.game_id, c.frame
+), g AS (
+  SELECT game_id, home_team.id AS home_team_id, away_team.id AS away_team_id FROM ({LATEST_DOCUMENTS_SQL}) d
+)
+SELECT f.game_id, f.period,
+       CASE WHEN f.carrier_side = 'home' THEN g.away_team_id ELSE g.home_team_id END AS team_id,
+       count(*) AS opponent_ball_frames,
+       count(*) FILTER (WHERE coalesce(n.pressers, 0) >= 2) AS pressing_frames,
+       count(*) FILTER (WHERE coalesce(n.pressers, 0) >= 2) / count(*) AS pressing_share,
+       avg(coalesce(n.pressers, 0)) AS mean_pressers
+FROM f JOIN g ON f.game_id = g.game_id
+LEFT JOIN n ON f.game_id = n.game_id AND f.frame = n.frame
+GROUP BY 1, 2, 3
+"""
+
 NEAREST_OPPONENT_SQL = f"""
 WITH p AS (
   SELECT r.*, s.team_id, s.side FROM ({_PLAYER_ROWS_SQL}) r

@@ -239,6 +239,11 @@ def line_height_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spacing.line_height(g.team_frames, g.object_players, g.summary)
 
 
+def pressing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pressure on the ball carrier per game, period and pressing team."""
+    return spacing.pressing(game_data(spark, tables_dir).team_frames)
+
+
 def nearest_opponent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spacing.nearest_opponent(game_data(spark, tables_dir).team_frames)
 
