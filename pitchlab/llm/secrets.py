@@ -69,15 +69,20 @@ def transition_weights(docs: DataFrame, text: str = "text", sample_rows: int = S
     strings = drawn.select(F.explode(F.array(F.struct(F.lit(1).alias("random"), secret.alias("s")), F.struct(F.lit(0).alias("random"), ordinary.alias("s")))).alias("x"))
     each = strings.select("x.random", F.explode("x.s").alias("string")).where(F.length("string") > 1).select("random", codes(F.col("string")).alias("c"))
     pairs = F.zip_with(F.slice("c", 1, F.size("c") - 1), F.slice("c", 2, F.size("c") - 1), lambda a, b: a * size + b)
-    counts = [[1.0] * size**2 for _ in range(2)]
+    counts = [[0.0] * size**2 for _ in range(2)]
     for row in each.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect():
         if row["pair"] >= 0:
             counts[row["random"]][row["pair"]] += row["count"]
-    chances = []
-    for model in counts:
-        sums = [sum(model[at : at + size]) for at in range(0, size**2, size)]
-        chances.append([count / sums[at // size] for at, count in enumerate(model)])
-    return [math.log((a + 1 / size) / 2 / b) for a, b in zip(chances[1], chances[0], strict=True)]
+    random, ordinary = (chances(model, size) for model in counts[::-1])
+    return [math.log((a + 1 / size) / 2 / b) for a, b in zip(random, ordinary, strict=True)]
+
+
+def chances(counts: list[float], size: int, trust: float = 5.0) -> list[float]:
+    """How likely each character follows each other one; rare pairs lean on how common the second is."""
+    common = [sum(counts[at::size]) + 0.5 for at in range(size)]
+    total = sum(common)
+    sums = [sum(counts[at : at + size]) for at in range(0, size**2, size)]
+    return [(count + trust * common[at % size] / total) / (sums[at // size] + trust) for at, count in enumerate(counts)]
 
 
 def with_secrets(docs: DataFrame, weights: list[float], text: str = "text", least_odds: float = 12.0) -> DataFrame:
