@@ -57,7 +57,8 @@ def transition_weights(docs: DataFrame, text: str = "text", sample_rows: int = S
     Two Markov models are counted on about ``sample_rows`` documents. Strings that
     the patterns find are labelled random, other words of eight or more such
     characters ordinary. Credentials come in more alphabets than the samples show, so
-    half of a random string's chances are spread evenly over all characters.
+    half of a random string's chances are spread evenly over all characters. Pairs
+    seen once or twice are ignored: they may stem from a credential without a label.
     """
     size = len(CHARACTERS)
     share = min(1.0, sample_rows / max(1, docs.count()))
@@ -71,7 +72,7 @@ def transition_weights(docs: DataFrame, text: str = "text", sample_rows: int = S
     pairs = F.zip_with(F.slice("c", 1, F.size("c") - 1), F.slice("c", 2, F.size("c") - 1), lambda a, b: a * size + b)
     counts = [[0.0] * size**2 for _ in range(2)]
     for row in each.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect():
-        if row["pair"] >= 0:
+        if row["pair"] >= 0 and row["count"] > 2:
             counts[row["random"]][row["pair"]] += row["count"]
     random, ordinary = (chances(model, size) for model in counts[::-1])
     return [math.log((a + 1 / size) / 2 / b) for a, b in zip(random, ordinary, strict=True)]
