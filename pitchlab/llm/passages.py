@@ -16,9 +16,9 @@ from pitchlab.llm.rolling import Layout
 def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document without the words that lie in a repeated window of ``window`` words.
 
-    Level-wise doubling: windows of half the length are looked at first, and only
-    those that occur again are extended to the full length, at the places where
-    their text goes on differently. All occurrences of a passage are removed, the
+    Level-wise doubling: windows of a quarter of the length are looked at first, and
+    only those that occur again are extended to half and then to the full length,
+    at the places where their text goes on differently. All occurrences of a passage are removed, the
     first one too, and windows are judged on the input.
 
     Words are runs of characters other than ASCII white space. Returns the id,
@@ -27,7 +27,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str =
     null or repeated id are kept as they are; other columns are not returned.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    found = with_repeats(rows, "text", "word", window, seed=(window + 1) // 2, blocks=(1,))
+    found = with_repeats(rows, "text", "word", window, seed=window // 4 + 1, blocks=(window // 2 + 1, 1))
     kind = docs.schema[id_column].dataType.simpleString()
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 
 from pitchlab.llm.batches import as_bytes, slabs
 from pitchlab.llm.rolling import Layout, seeded_runs, split_runs
-from pitchlab.plans.workspace import checkpoint
+from pitchlab.llm.storage import stored
 
 RUN = "key binary, first int, last int, place int, seed long, whole long"
 CONTEXT = "key binary, first int, last int, place int, body binary"
 
+#: Places to look at again are sent to all executors up to this estimated size, and joined by a shuffle beyond it.
+BROADCAST_BYTES, ROW_BYTES, RUN_BYTES = 64 << 20, 80, 40
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -48,18 +51,19 @@ def repeated_runs(texts: DataFrame, unit: str, window: int, seed: int, blocks: t
     text or in another row, copies included. ``blocks`` are the sizes of the levels
     after the first and end with 1. Texts shorter than a window have no runs.
     """
-    found = checkpoint(_settled(texts.mapInArrow(_first_runs(unit, window, seed), RUN)))
+    found = _settled(texts.mapInArrow(_first_runs(unit, window, seed), RUN))
     repeated = [found.where("repeated").select("key", "first", "last")]
-    wanted = found.where("open").groupBy("key").agg(F.collect_set(F.struct("first", "last", "place")).alias("runs"))
+    wanted = stored(found.where("open").groupBy("key").agg(F.collect_set(F.struct("first", "last", "place")).alias("runs")))
+    rows, runs = wanted.agg(F.count("*"), F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()
+    if rows * ROW_BYTES + runs * RUN_BYTES <= BROADCAST_BYTES:
+        wanted = F.broadcast(wanted)
     bodies = texts.join(wanted, "key").mapInArrow(_contexts(unit, window), CONTEXT)
-    contexts = checkpoint(bodies.dropDuplicates(["key", "place"]))
+    contexts = stored(bodies.dropDuplicates(["key", "place"]))
     level = contexts
     for block in blocks:
         found = _settled(level.mapInArrow(_blocks(unit, window, block), RUN))
-        if block > 1:
-            found = checkpoint(found)
-            still = found.where("open").select("key", "place", F.col("first").alias("from"), F.col("last").alias("to"))
-            level = contexts.join(still, ["key", "place"])
+        still = found.where("open").select("key", "place", F.col("first").alias("from"), F.col("last").alias("to"))
+        level = contexts.join(still, ["key", "place"])
         repeated.append(found.where("repeated").select("key", "first", "last"))
     result = repeated[0]
     for more in repeated[1:]:
@@ -89,22 +93,18 @@ def covered(runs: list[dict] | None, units: int, window: int) -> np.ndarray:
 def _settled(runs: DataFrame) -> DataFrame:
     """Runs that are repeated as a whole, and those that a further level must look into.
 
-    A run is open if its text is found once but its seed more often. One copy of
-    each other text with that seed stays open beside it, to be compared with it.
+    Runs whose seed occurs once are dropped. If all runs with a seed have one text,
+    they are repeated. Otherwise each text counts by itself, and one copy of each
+    stays open, to be compared with the others.
     """
-    member = F.struct("key", "first")
-    texts = runs.groupBy("seed", "whole").agg(F.count("*").alias("copies"), F.min(member).alias("one"))
-    seeds = (
-        texts.groupBy("seed")
-        .agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"), F.max("copies").alias("most"))
-        .where("kinds > 1 or most > 1")
-    )
-    status = texts.join(seeds, "seed").select(
-        "seed", "whole", "one", (F.col("copies") > 1).alias("repeated"), F.expr("kinds > 1 and fewest = 1").alias("mixed")
-    ).where("repeated or mixed")
-    return runs.join(status, ["seed", "whole"]).select(
-        "key", "first", "last", "place", "repeated", (F.col("mixed") & (F.col("one") == member)).alias("open")
-    )
+    seeds = runs.groupBy("seed").agg(F.count("*").alias("runs"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+    alike = (F.col("low") == F.col("high")).alias("alike")
+    shared = stored(runs.join(seeds.where("runs > 1"), "seed").select(*runs.columns, alike))
+    mixed, member = shared.where("not alike"), F.struct("key", "first")
+    texts = mixed.groupBy("seed", "whole").agg(F.count("*").alias("copies"), F.min(member).alias("one"))
+    place = ["key", "first", "last", "place"]
+    judged = mixed.join(texts, ["seed", "whole"]).select(*place, (F.col("copies") > 1).alias("repeated"), (F.col("one") == member).alias("open"))
+    return shared.where("alike").select(*place, F.lit(True).alias("repeated"), F.lit(False).alias("open")).unionByName(judged)
 
 
 def _table(schema: list[tuple[str, pa.DataType]], columns: list) -> pa.RecordBatch:
