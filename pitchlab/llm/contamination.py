@@ -14,7 +14,8 @@ from pitchlab.llm.repeats import text_key
 from pitchlab.llm.rolling import SEED_BASE, Layout, Stretches
 from pitchlab.plans.workspace import checkpoint
 
-MOST_FILTER_BITS = 1 << 28
+#: The sieve of benchmark seeds has two bits a seed and takes 32 MB at most.
+MOST_FILTER_BITS, SECOND_PROBE = 1 << 28, 32
 #: Lower case for A-Z; a space for every other ASCII character that is no letter or digit.
 PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -68,9 +69,10 @@ def leaked_items(
     kind = benchmark.schema[item_id].dataType.simpleString()
     items = benchmark.select(F.col(item_id).alias("item"), F.col("text").alias("passage")).dropna(subset=["passage"]).distinct()
     seeds = checkpoint(items.withColumnRenamed("passage", "text").mapInArrow(_item_seeds(least), f"item {kind}, seed long").distinct())
-    bits = min(MOST_FILTER_BITS, max(1 << 16, 1 << (16 * seeds.count()).bit_length()))
-    spot = F.col("seed").bitwiseAND(F.lit(bits - 1))
-    words = seeds.groupBy(F.shiftright(spot, 3).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(seed & 7 as int))")).alias("bits"))
+    bits = min(MOST_FILTER_BITS, 1 << (1024 * seeds.count() + (1 << 20)).bit_length())
+    probes = F.explode(F.array(F.col("seed"), F.shiftright("seed", SECOND_PROBE))).alias("spot")
+    spots = seeds.select(probes).select(F.col("spot").bitwiseAND(F.lit(bits - 1)).alias("spot"))
+    words = spots.groupBy(F.shiftright("spot", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(spot & 7 as int))")).alias("bits"))
     sieve = np.zeros(bits // 8, dtype=np.uint8)
     for row in words.toLocalIterator():
         sieve[row["at"]] = row["bits"]
@@ -109,8 +111,9 @@ def _sharing(least: int, sieve: np.ndarray):
         for batch in batches:
             for slab in slabs(batch):
                 codes, owner = _windows(plain_words(as_bytes(slab["text"])), least)
-                spot = codes & mask
-                passed = (sieve[spot >> 3] >> (spot & 7).astype(np.uint8) & 1).astype(bool)
+                passed = np.ones(len(codes), dtype=bool)
+                for spot in (codes & mask, codes >> SECOND_PROBE & mask):
+                    passed &= (sieve[spot >> 3] >> (spot & 7).astype(np.uint8) & 1).astype(bool)
                 codes, owner = codes[passed], owner[passed]
                 rows, starts = np.unique(owner, return_index=True)
                 seeds = [np.unique(part) for part in np.split(codes, starts[1:])] if len(rows) else []
