@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.llm.expressions import count_of, let, words_of
+from pitchlab.llm.storage import stored
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
@@ -110,8 +111,10 @@ def weight(vote: int, bad: float, good: float) -> float:
     return math.log(good / (1 - good)) if vote > 0 else -math.log(bad / (1 - bad)) if vote < 0 else 0.0
 
 
-def judged(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """``docs`` with their measures, ``base_failed``, ``quality`` (probability of being good) and ``kept``.
+def judged(known: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Measured documents with ``base_failed``, ``quality`` (probability of being good) and ``kept``.
+
+    ``known`` is what ``measured`` returns, with or without the text.
 
     A document with too few words or mostly repeated ones fails at once. For the
     rest, rules vote or abstain, and the votes count by the accuracy that all
@@ -119,8 +122,6 @@ def judged(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataF
     Null and empty texts fail; repeated rows are judged alike. Columns with the
     names of the added ones are replaced.
     """
-    added = ("base_failed", "quality", "kept")
-    known = measured(docs.select([name for name in docs.columns if name not in added]), text)
     rules = votes()
     counted = known.groupBy(*[vote.alias(name) for name, vote in rules.items()]).count().collect()
     patterns = {tuple(row[name] for name in rules): row["count"] for row in counted}
@@ -135,10 +136,11 @@ def judged(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataF
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows that the rules reject."""
-    return judged(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", F.col(text).alias("_text")), "_text").where("kept").select("_row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_text"))
+    return judged(measured(rows, "_text")).where("kept").select("_row.*")
 
 
 def document_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's measures and whether the rules keep it."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return judged(docs).select("doc_id", *MEASURES[:5], "base_failed", "kept", "quality")
+    return judged(stored(measured(docs).drop("text"))).select("doc_id", *MEASURES[:5], "base_failed", "kept", "quality")

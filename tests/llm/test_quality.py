@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from pitchlab.llm.quality import judged, keep_good, rule_accuracies
+from pitchlab.llm.quality import judged, keep_good, measured, rule_accuracies
 
 
 def direct(text: str | None) -> tuple[int, ...]:
@@ -25,14 +25,14 @@ def test_measures_and_verdicts(spark):
     bad = [text.replace(" ", "$$$ %%% ") for text in prose[:8]] + [text.upper().replace(" ", "!! ") for text in prose[8:16]]
     texts = [*prose, *odd, *bad, prose[0]]
     docs = spark.createDataFrame([(i, text, True) for i, text in enumerate(texts)], "doc_id long, text string, kept boolean")
-    found = {row.doc_id: row for row in judged(docs).collect()}
+    found = {row.doc_id: row for row in judged(measured(docs)).collect()}
     for i, text in enumerate(texts):
         row = found[i]
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == direct(text), text
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
     assert {i for i, row in found.items() if row.kept} == {*range(40), len(texts) - 1}
     assert keep_good(docs).count() == 41 and keep_good(docs).columns == docs.columns
-    assert judged(docs.limit(0)).count() == 0
+    assert judged(measured(docs.limit(0))).count() == 0
 
 
 def test_a_rule_that_others_contradict_counts_less():
