@@ -78,7 +78,7 @@ def transition_weights(docs: DataFrame, text: str = "text", sample_rows: int = S
     return [math.log((a + 1 / size) / 2 / b) for a, b in zip(random, ordinary, strict=True)]
 
 
-def chances(counts: list[float], size: int, trust: float = 5.0) -> list[float]:
+def chances(counts: list[float], size: int, trust: float = 50.0) -> list[float]:
     """How likely each character follows each other one; rare pairs lean on how common the second is."""
     common = [sum(counts[at::size]) + 0.5 for at in range(size)]
     total = sum(common)
