@@ -95,15 +95,16 @@ def _settled(runs: DataFrame) -> DataFrame:
 
     Runs whose seed occurs once are dropped. If all runs with a seed have one text,
     they are repeated. Otherwise each text counts by itself, and one copy of each
-    stays open, to be compared with the others.
+    stays open, to be compared with the others. The counts are stored before they
+    are joined, so that Spark can split the rows of a very common seed over tasks.
     """
     seeds = runs.groupBy("seed").agg(F.count("*").alias("runs"), F.min("whole").alias("low"), F.max("whole").alias("high"))
     alike = (F.col("low") == F.col("high")).alias("alike")
-    shared = stored(runs.join(seeds.where("runs > 1"), "seed").select(*runs.columns, alike))
+    shared = stored(runs.join(stored(seeds.where("runs > 1")), "seed").select(*runs.columns, alike))
     mixed, member = shared.where("not alike"), F.struct("key", "first")
     texts = mixed.groupBy("seed", "whole").agg(F.count("*").alias("copies"), F.min(member).alias("one"))
     place = ["key", "first", "last", "place"]
-    judged = mixed.join(texts, ["seed", "whole"]).select(*place, (F.col("copies") > 1).alias("repeated"), (F.col("one") == member).alias("open"))
+    judged = mixed.join(stored(texts), ["seed", "whole"]).select(*place, (F.col("copies") > 1).alias("repeated"), (F.col("one") == member).alias("open"))
     return shared.where("alike").select(*place, F.lit(True).alias("repeated"), F.lit(False).alias("open")).unionByName(judged)
 
 
