@@ -66,15 +66,10 @@ class Landing:
         return self._open("step_log", STEP_LOG_DDL)
 
 
-def _conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select the declared columns by name with the declared types."""
-    schema = struct_type(ddl)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def read_landed_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Scan a Parquet table of landed lines and conform it to the fixed schema."""
-    return _conform(spark.read.parquet(path), ddl)
+    """Scan a Parquet table of landed lines with the fixed schema; columns and fields go by name."""
+    schema = struct_type(ddl)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def load_landing(spark: SparkSession, tables_dir: str) -> Landing:
@@ -82,38 +77,49 @@ def load_landing(spark: SparkSession, tables_dir: str) -> Landing:
     return Landing(spark, tables_dir)
 
 
-def read_landed_json(spark: SparkSession, paths, kind: str) -> DataFrame:
-    """Read newline-delimited JSON deliveries of one kind.
+def _json_lines(spark: SparkSession, paths, kind: str) -> DataFrame:
+    """Each line of newline-delimited JSON deliveries with its parsed columns in ``j``.
 
-    Each line is parsed with the fixed schema of its kind (no inference) and
-    gets the three file columns. ``file_modified`` is the file's modification
-    time as a UTC wall-clock value. A file is one delivery of one game, so
-    reading it whole yields exact line numbers; its size is bounded by one game.
+    A file is one delivery of one game, so reading it whole yields exact line
+    numbers; its size is bounded by one game. ``j.broken`` holds the text of a line
+    that does not parse.
     """
     if kind not in KINDS:
         raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")
     line_ddl = TRACKING_LINE_DDL if kind == "tracking" else METADATA_LINE_DDL
     session_tz = spark.conf.get("spark.sql.session.timeZone")
-    files = spark.read.option("wholetext", "true").text(paths).select(
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    lines = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.convert_timezone(
-            F.lit(session_tz), F.lit("UTC"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-        ).alias("file_modified"),
-        F.col("value"),
-    )
-    lines = files.select(
-        "source_file",
-        "file_modified",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "text"),
+        F.convert_timezone(F.lit(session_tz), F.lit("UTC"), modified).alias("file_modified"),
+        F.posexplode(F.split("value", "\n")).alias("pos", "text"),
     ).where(F.length(F.regexp_replace("text", r"\s", "")) > 0)
-    parsed = lines.select(
+    return lines.select(
         "source_file",
         "file_modified",
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.from_json("text", line_ddl, {"mode": "PERMISSIVE"}).alias("j"),
+        F.from_json("text", f"{line_ddl}, broken string", {"columnNameOfCorruptRecord": "broken"}).alias("j"),
+    )
+
+
+def read_landed_json(spark: SparkSession, paths, kind: str) -> DataFrame:
+    """Read newline-delimited JSON deliveries of one kind.
+
+    Each line is parsed with the fixed schema of its kind (no inference) and
+    gets the three file columns. ``file_modified`` is the file's modification
+    time as a UTC wall-clock value. Lines that do not parse are left to
+    :func:`broken_json_lines`.
+    """
+    good = _json_lines(spark, paths, kind).where("j.broken IS NULL")
+    return good.select("source_file", "file_modified", "line_no", "j.*").drop("broken")
+
+
+def broken_json_lines(spark: SparkSession, paths, kind: str) -> DataFrame:
+    """The lines that do not parse, as quarantine rows with the reason ``bad_json``."""
+    return _json_lines(spark, paths, kind).where("j.broken IS NOT NULL").select(
+        F.lit(kind).alias("kind"), "source_file", "file_modified", "line_no",
+        F.lit("bad_json").alias("reason"), F.col("j.broken").alias("raw_value"),
     )
-    return parsed.select("source_file", "file_modified", "line_no", "j.*")
 
 
 def file_name(source_file) -> Column:
