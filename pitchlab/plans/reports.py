@@ -8,6 +8,8 @@ lazy DataFrame over the whole input; lineage columns use
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,26 +201,13 @@ def distance_matrix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spacing.distance_matrix(game_data(spark, tables_dir).frames)
 
 
-def pivot_positions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide positions for every track id of the input.
+def pivot_positions_report(spark: SparkSession, tables_dir: str,
+                           track_ids: Sequence[int] = tuple(range(1, 51))) -> DataFrame:
+    """Wide positions for the requested track ids, by default a game's first 50.
 
-    The ids are read first with one aggregate job, since they fix the output
-    columns. A track id is one detector track within a game, so the list grows
-    with the number of games; like Spark's own pivot without values, the read
-    stops past ``spark.sql.pivotMaxValues`` ids and the report refuses, and a
-    caller over many games passes its own ids to
-    :func:`pitchlab.operators.spacing.pivot_positions`.
+    The request fixes the columns, so they do not grow with the number of games.
     """
-    clean = game_data(spark, tables_dir).clean
-    limit = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-    found = (
-        clean.where(F.col("track_id").isNotNull()).select("track_id").distinct().limit(limit + 1).collect()
-    )
-    if len(found) > limit:
-        raise ValueError(
-            f"more than {limit} track ids; pass the wanted ids to spacing.pivot_positions"
-        )
-    return spacing.pivot_positions(clean, sorted(r[0] for r in found))
+    return spacing.pivot_positions(game_data(spark, tables_dir).clean, list(track_ids))
 
 
 def player_spread_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,15 +37,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_tables):
     assert "PushedFilters: [IsNotNull(frame)" in text
 
 
-def test_pivot_report_refuses_more_ids_than_the_pivot_limit(spark, tiny_tables):
-    import pytest
-
-    before = spark.conf.get("spark.sql.pivotMaxValues")
-    spark.conf.set("spark.sql.pivotMaxValues", "3")
-    try:
-        with pytest.raises(ValueError, match="more than 3 track ids"):
-            reports.pivot_positions_report(spark, tiny_tables)
-    finally:
-        spark.conf.set("spark.sql.pivotMaxValues", before)
-    wide = reports.pivot_positions_report(spark, tiny_tables)
-    assert len(wide.columns) > 4 + 6
+def test_pivot_holds_the_positions_of_the_requested_ids(spark, tiny_tables):
+    from pitchlab.plans.model import GameData
+    from pitchlab.sources.landing import load_landing
+
+    clean = GameData(load_landing(spark, tiny_tables)).clean
+    ids = [row[0] for row in clean.where("track_id IS NOT NULL").groupBy("track_id").count().orderBy("track_id").take(2)]
+    wide = reports.pivot_positions_report(spark, tiny_tables, track_ids=ids)
+    assert wide.columns[4:] == [f"{axis}_{one}" for one in ids for axis in "xy"]
+    index = ["game_id", "clock_us", "trackable_object", "frame"]
+    assert wide.count() == clean.select(*index).distinct().count()
+    for one in ids:
+        expected = clean.where(f"track_id = {one}").selectExpr("sum(coalesce(x, 0))").first()[0]
+        assert abs(wide.selectExpr(f"sum(x_{one})").first()[0] - expected) < 1e-6
