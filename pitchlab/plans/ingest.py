@@ -26,6 +26,7 @@ from pitchlab.functions.clock import parse_clock
 from pitchlab.lineage import Run
 from pitchlab.operators import games, tracking
 from pitchlab.operators.monitoring import INGEST_STEPS
+from pitchlab.plans.workspace import checkpoint
 from pitchlab.schemas import (
     GAME_PLAYERS_SUMMARY_DDL,
     GAME_SUMMARY_DDL,
@@ -35,8 +36,10 @@ from pitchlab.schemas import (
 )
 from pitchlab.sources.landing import file_name, read_metadata, read_tracking, rejected_lines
 from pitchlab.sources.tables import (
+    BUCKET_COLUMN,
     append_new_deliveries,
     backup_raw,
+    empty_stale_partitions,
     read_table_path,
     replace_games,
     spread_by_game,
@@ -82,6 +85,15 @@ def batch_files(frames: DataFrame, sheets: DataFrame) -> DataFrame:
     return t.unionByName(m).distinct()
 
 
+def input_files(spark: SparkSession, frames: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The files that a batch reads as ``kind/name``, without reading them."""
+    names = {
+        (f"{kind}/{path.rsplit('/', 1)[-1]}",)
+        for kind, df in (("tracking", frames), ("metadata", sheets)) for path in df.inputFiles()
+    }
+    return spark.createDataFrame(sorted(names), "filename_source string")
+
+
 def audit_rows(files: DataFrame, run: Run, timings: list[tuple[int, str, str, float]]) -> DataFrame:
     """One audit row per file and finished or failed step."""
     steps = F.array(
@@ -140,29 +152,40 @@ def _rebuild_games(spark: SparkSession, wh: Warehouse, batch_tracking: DataFrame
         .partitionBy("game_id")
         .parquet(wh.tracking)
     )
+    for path, partition, touched in (
+        (wh.game_summary, BUCKET_COLUMN, doc_games),
+        (wh.game_players_summary, BUCKET_COLUMN, doc_games),
+        (wh.tracking, "game_id", line_games),
+    ):
+        if table_exists(spark, path):
+            empty_stale_partitions(spark, path, partition, touched, run.tec_id)
 
 
 def ingest_batch(spark: SparkSession, frames: DataFrame, sheets: DataFrame, wh: Warehouse,
-                 run: Run) -> None:
+                 run: Run, broken: DataFrame | None = None) -> None:
     """Load one batch of landed lines (both kinds) into the warehouse.
 
+    ``broken`` holds quarantine rows of lines that could not be parsed.
     Steps are timed and audited in order; a failing step is recorded as
     ``failed`` and ends the run's audit rows before the error is raised.
     """
-    files = batch_files(frames, sheets)
+    # Until the input is read, its files are known by their paths only.
+    files = input_files(spark, frames, sheets)
     state: dict[str, DataFrame] = {}
 
     def extract():
-        # The batch is read once and reused by every write below.
+        # The batch is read once, here, and reused by every write below.
+        nonlocal files
         state["frames"] = frames.persist()
         state["sheets"] = sheets.persist()
+        files = checkpoint(batch_files(state["frames"], state["sheets"]))
 
     def stage():
         state["tracking"] = read_tracking(state["frames"])
         state["metadata"] = read_metadata(state["sheets"])
-        append_new_deliveries(
-            rejected_lines(state["frames"], state["sheets"]), wh.quarantine, ["kind"]
-        )
+        rejected = rejected_lines(state["frames"], state["sheets"])
+        rejected = rejected if broken is None else rejected.unionByName(broken)
+        append_new_deliveries(rejected, wh.quarantine, ["kind"])
 
     def transform():
         _rebuild_games(spark, wh, state["tracking"], state["metadata"], run)

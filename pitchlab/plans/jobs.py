@@ -66,7 +66,8 @@ def backup_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = work_dir(spark, "raw")
     tables.backup_raw(read_tracking(landing.frames), read_metadata(landing.sheets), raw)
     cols = ["game_id"] + column_names(LANDED_TRACKING_DDL)
-    return spark.read.parquet(f"{raw}/tracking").select(*cols)
+    stored = spark.read.parquet(f"{raw}/tracking")
+    return stored.withColumn("game_id", F.col("game_id").cast("bigint")).select(*cols)
 
 
 def export_csv_job(spark: SparkSession, tables_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

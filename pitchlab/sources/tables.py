@@ -10,6 +10,8 @@ of the game id, large ones by the game id itself, so files stay a useful size.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +54,23 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table_path(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
     """Read a Parquet table; with a DDL, select its columns in declared order."""
-    df = spark.read.parquet(path)
     if ddl is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType) for f in struct_type(ddl).fields])
+        return spark.read.parquet(path)
+    schema = struct_type(ddl)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def empty_stale_partitions(spark: SparkSession, path: str, partition: str, games: DataFrame, tec_id: str) -> None:
+    """Empty the partitions that a rebuild of ``games`` by run ``tec_id`` left untouched.
+
+    Overwriting replaces only partitions that get rows. If a rebuilt game has none
+    any more, rows of an earlier run are still there.
+    """
+    table = spark.read.parquet(path)
+    left = table.join(games.select("game_id").distinct(), "game_id", "left_semi").where(F.col("tec_id") != tec_id)
+    none = table.drop(partition).limit(0)
+    for row in left.select(partition).distinct().collect():
+        none.write.mode("overwrite").parquet(f"{path}/{partition}={row[0]}")
 
 
 def conform_batch(df: DataFrame, ddl: str) -> DataFrame:
@@ -119,7 +134,10 @@ def read_table(spark: SparkSession, path: str, ddl: str, games: Iterable[int] |
     if games:
         df = df.where(F.col("game_id").isin(games))
     if dates:
-        df = df.where(F.to_date("created_at").isin([F.lit(d).cast("date") for d in dates]))
+        # Ranges of the stored column, which Parquet statistics can prune.
+        at, kind = F.col("created_at"), df.schema["created_at"].dataType
+        days = [F.lit(d).cast("date") for d in dates]
+        df = df.where(reduce(or_, [(at >= d.cast(kind)) & (at < F.date_add(d, 1).cast(kind)) for d in days]))
     return df
 
 
@@ -141,7 +159,7 @@ def append_new_deliveries(lines: DataFrame, path: str, partition_by: list[str])
     if partition_by == ["game_id"]:
         new = spread_by_game(new, F.col("line_no"))
     else:
-        new = new.repartition(*partition_by)
+        new = new.repartition(*partition_by, "source_file")
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 

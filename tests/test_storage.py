@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from pitchlab.lineage import Run
 from pitchlab.operators import games
 from pitchlab.plans.ingest import Warehouse, ingest_batch, read_curated
-from pitchlab.schemas import GAME_PLAYERS_SUMMARY_DDL, GAME_SUMMARY_DDL, GAME_TRACKING_DDL
+from pitchlab.schemas import (
+    GAME_PLAYERS_SUMMARY_DDL,
+    GAME_SUMMARY_DDL,
+    GAME_TRACKING_DDL,
+    LANDED_TRACKING_DDL,
+    struct_type,
+)
 from pitchlab.sources import tables
 from pitchlab.sources.landing import load_landing, read_metadata, read_tracking
-from tests.fixtures import document, player, sheets_df
+from tests.fixtures import DELIVERED, document, frames_df, player, sheets_df, tiny_game, tracking_line
 
 RUN_A = Run("aaaaaaaaaaaaaaaaaaaa", datetime(2026, 1, 1))
 RUN_B = Run("bbbbbbbbbbbbbbbbbbbb", datetime(2026, 1, 2))
@@ -98,3 +104,30 @@ def test_ingest_reruns_and_split_batches_converge(spark, small_tables):
     files = audit.select("filename_source").distinct().count()
     assert audit.count() == 6 * files
     assert audit.where("status = 'success' AND execution_time >= 0").count() == audit.count()
+
+
+def test_a_later_delivery_without_samples_or_players_empties_the_game(spark):
+    early, docs = tiny_game(spark)
+    later = DELIVERED + timedelta(days=1)
+    late = frames_df(spark, [tracking_line(n, f"00:00:0{n}.00", 1, n, [], modified=later) for n in (1, 2)])
+    bare = sheets_df(spark, [document(10000, [], modified=later)])
+    split, once = fresh(), fresh()
+    ingest_batch(spark, early, docs, Warehouse(split), RUN_A)
+    assert all(table.count() for table in read_curated(spark, split).values())
+    ingest_batch(spark, late, bare, Warehouse(split), RUN_B)
+    ingest_batch(spark, early.unionByName(late), docs.unionByName(bare), Warehouse(once), RUN_B)
+    for name, table in read_curated(spark, split).items():
+        assert table.count() == (name == "game_summary"), name
+        assert same_rows_without_lineage(table, read_curated(spark, once)[name]), name
+
+
+def test_a_run_with_unreadable_input_is_recorded_as_failed(spark):
+    folder = fresh()
+    with open(f"{folder}/10000_tracking.parquet", "w") as broken:
+        broken.write("no table")  # made up for the test
+    frames = spark.read.schema(struct_type(LANDED_TRACKING_DDL)).parquet(folder)
+    wh = Warehouse(fresh())
+    with pytest.raises(Exception, match="(?i)parquet"):
+        ingest_batch(spark, frames, sheets_df(spark, []), wh, RUN_A)
+    rows = [(row.filename_source, row.step_id, row.status) for row in spark.read.parquet(wh.audit).collect()]
+    assert rows == [("tracking/10000_tracking.parquet", 10, "failed")]
