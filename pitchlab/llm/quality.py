@@ -12,10 +12,12 @@ from pitchlab.llm.expressions import count_of, let, words_of
 from pitchlab.llm.storage import stored
 
 SYMBOLS = "#*$%&|<>"
+#: Letters between white space, with a punctuation mark at most.
+PLAIN_WORD = r"(?<!\S)\p{L}[\p{L}'-]*+[.,;:]?(?!\S)"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts", "n_plain")
 
 
 def repeated_words(words: Column) -> Column:
@@ -58,27 +60,29 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": repeated_words(F.col("_words")),
         "n_capitals": F.regexp_count(body, F.lit(r"\p{Lu}{3}")),
         "n_shouts": count_of(body, "!?"),
+        "n_plain": F.regexp_count(body, F.lit(PLAIN_WORD)),
     }
     own = docs.select([name for name in docs.columns if name not in counts])
     return own.withColumn("_words", words_of(body)).withColumns({name: value.cast("long") for name, value in counts.items()}).drop("_words")
 
 
 def votes() -> dict[str, Column]:
-    """Each rule's vote: 1 for good, -1 for bad, 0 if it abstains."""
-    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
-
-    def rule(value: Column, good: float, bad: float) -> Column:
-        return F.when(value <= good, 1).when(value >= bad, -1).otherwise(0)
-
-    usual = F.abs(F.log(chars / words / 6))
-    return {
-        "symbols": rule(F.col("n_symbols") / words, 0.02, 0.15),
-        "repeats": rule(F.col("n_repeat_words") / words, 0.1, 0.3),
-        "lines": rule(F.col("n_dup_lines") / words, 0.005, 0.05),
-        "capitals": rule(F.col("n_capitals") / words, 0.03, 0.25),
-        "shouts": rule(F.col("n_shouts") / words, 0.05, 0.4),
-        "word_length": rule(usual, 0.5, 1.2),
+    """Each rule's vote: 1 for good, -1 for bad, 0 if it abstains.
+
+    A rule that looks for one fault abstains where it finds none: that says nothing
+    about other faults. Only plain words speak for a document.
+    """
+    words = F.greatest("n_words", F.lit(1))
+    faults = {
+        "symbols": F.col("n_symbols") / words >= 0.15,
+        "repeats": F.col("n_repeat_words") / words >= 0.3,
+        "lines": F.col("n_dup_lines") / words >= 0.05,
+        "capitals": F.col("n_capitals") / words >= 0.25,
+        "shouts": F.col("n_shouts") / words >= 0.4,
     }
+    plain = F.col("n_plain") / words
+    rules = {name: F.when(fault, -1).otherwise(0) for name, fault in faults.items()}
+    return rules | {"plain": F.when(plain >= 0.7, 1).when(plain <= 0.6, -1).otherwise(0)}
 
 
 def rule_accuracies(patterns: Mapping[tuple[int, ...], int], rounds: int = 50) -> tuple[list[float], list[float]]:
@@ -88,7 +92,7 @@ def rule_accuracies(patterns: Mapping[tuple[int, ...], int], rounds: int = 50) -
     documents get a probability of being good from the rules' accuracies, and the
     accuracies are how often each rule then agrees. Both classes are equally likely
     beforehand. A rule's word for bad starts out reliable, since it names a fault;
-    its word for good only says that this fault is absent, and is kept weak.
+    its word for good is kept weak.
     """
     count = len(next(iter(patterns), ()))
     bad, good = [0.95] * count, [0.6] * count
