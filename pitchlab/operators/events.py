@@ -106,6 +106,35 @@ def align_events(current: DataFrame, clean: DataFrame, players: DataFrame,
     )
 
 
+def pass_pressure(aligned: DataFrame, passes: DataFrame, opponents: DataFrame, radius: float = 5.0) -> DataFrame:
+    """Each player's pass completion with and without an opponent close by.
+
+    ``aligned`` gives each pass its frame and object (:func:`align_events`),
+    ``opponents`` the nearest opponent per sample
+    (:func:`pitchlab.operators.spacing.nearest_opponent`). A pass is
+    ``pressed`` with an opponent at most ``radius`` metres away, ``free``
+    without one, and ``unknown`` when either position is missing.
+    """
+    near = opponents.groupBy("game_id", "frame", "trackable_object").agg(
+        F.round(F.min("distance"), 6).alias("_distance")
+    )
+    placed = aligned.select("event_id", "game_id", "frame", "trackable_object").join(
+        near, ["game_id", "frame", "trackable_object"], "left"
+    )
+    pressure = (
+        F.when(F.col("_distance") <= F.lit(float(radius)), "pressed")
+        .when(F.col("_distance").isNotNull(), "free")
+        .otherwise("unknown")
+    )
+    judged = passes.select("event_id", "game_id", "player_id", "outcome").join(
+        placed.select("event_id", pressure.alias("pressure")), "event_id"
+    )
+    return judged.groupBy("game_id", "player_id", "pressure").agg(
+        F.count(F.lit(1)).alias("passes"),
+        F.count_if(F.col("outcome") == "complete").alias("completed"),
+    ).withColumn("completion", F.col("completed") / F.col("passes"))
+
+
 def event_sync_offset(current: DataFrame, ball: DataFrame, lo_ms: int = -5000, hi_ms: int = 5000,
                       step_ms: int = 100, reach_us: int = 200_000) -> DataFrame:
     """Per game, the clock offset between the event feed and tracking that best

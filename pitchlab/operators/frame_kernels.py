@@ -230,3 +230,90 @@ def matrix_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
         yield pa.RecordBatch.from_arrays(
             cols, names=keys + ["trackable_object", "objects", "distances"]
         )
+
+
+def controlled_shares(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Per frame with players of both teams: the shares of the pitch (columns
+    ``pitch_length``, ``pitch_width``, centred on 0) nearer to the home and to
+    the away team. Output: ``keys``, home_share, away_share.
+
+    Where players of both teams stand on one spot, the area around them counts
+    half for each: the mean of giving it to either team.
+    """
+    for batch in _chunks(batches):
+        f = PaddedFrames(_players(batch))
+        length, width = (
+            batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("pitch_length", "pitch_width")
+        )
+        rows, home_shares = [], []
+        for i in range(f.frames):
+            known = np.isfinite(f.x[i]) & np.isfinite(f.y[i])
+            spots = f.x[i] + 1j * f.y[i]
+            home = np.unique(spots[known & (f.side[i] == 1)])
+            away = np.unique(spots[known & (f.side[i] == 2)])
+            if not len(home) or not len(away):
+                continue
+            share = _home_share(home, np.setdiff1d(away, home), length[i], width[i])
+            if np.isin(home, away).any():
+                share = (share + _home_share(np.setdiff1d(home, away), away, length[i], width[i])) / 2
+            rows.append(i)
+            home_shares.append(share)
+        kept = pa.array(rows, type=pa.int64())
+        shares = np.array(home_shares, dtype=np.float64)
+        cols = [batch.column(batch.schema.get_field_index(k)).take(kept) for k in keys]
+        yield pa.RecordBatch.from_arrays(
+            [*cols, pa.array(shares), pa.array(1.0 - shares)], names=[*keys, "home_share", "away_share"]
+        )
+
+
+def _home_share(home: np.ndarray, away: np.ndarray, length: float, width: float) -> float:
+    """Share of a pitch nearer to a home spot than to any away spot.
+
+    Spots are different complex numbers. By the divergence theorem, twice the
+    home area is the sum over its border pieces of their length times their
+    line's distance from the centre spot. The border consists of pieces of the
+    middle lines between home and away spots, and of pieces of the touchlines.
+    """
+    if not len(away):
+        return 1.0
+    if not len(home):
+        return 0.0
+    spots = np.concatenate([home, away])
+    # A tenth of a micrometre more, so that no middle line lies on a touchline.
+    corners = np.array([length, width]) / 2 + 1e-7
+
+    # Middle lines: a point and a direction for each pair of opponents.
+    gap = away[None, :] - home[:, None]
+    out = (gap / np.abs(gap)).ravel()
+    middle = ((away[None, :] + home[:, None]) / 2).ravel()
+    owner = np.repeat(np.arange(len(home)), len(away))
+    rival = len(home) + np.tile(np.arange(len(away)), len(home))
+    # Touchlines, once for each home spot.
+    sides = np.array([1, -1, 1j, -1j])
+    reach = np.array([corners[0], corners[0], corners[1], corners[1]])
+    out = np.concatenate([out, np.tile(sides, len(home))])
+    middle = np.concatenate([middle, np.tile(sides * reach, len(home))])
+    owner = np.concatenate([owner, np.repeat(np.arange(len(home)), 4)])
+    rival = np.concatenate([rival, np.full(4 * len(home), -1)])
+
+    # Along middle + t * along, a spot nearer than the owner rules out one
+    # side of a limit on t; so does each touchline.
+    along = out * 1j
+    me = spots[owner]
+    to_spot = spots[None, :] - me[:, None]
+    slope = (to_spot * np.conj(along[:, None])).real
+    room = (np.abs(spots[None, :] - middle[:, None]) ** 2 - np.abs(me - middle)[:, None] ** 2) / 2
+    index = np.arange(len(spots))[None, :]
+    same = (index == owner[:, None]) | (index == rival[:, None])
+    slope, room = np.where(same, 0.0, slope), np.where(same, 0.0, room)
+    edge_slope = (sides[None, :] * np.conj(along[:, None])).real
+    edge_room = reach[None, :] - (sides[None, :] * np.conj(middle[:, None])).real
+    slope, room = np.hstack([slope, edge_slope]), np.hstack([room, edge_room])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        limit = room / slope
+    upper = np.where(slope > 0, limit, np.inf).min(axis=1)
+    lower = np.where(slope < 0, limit, -np.inf).max(axis=1)
+    possible = ~((slope == 0) & (room < 0)).any(axis=1)
+    piece = np.where(possible, np.maximum(upper - lower, 0.0), 0.0)
+    distance = (middle * np.conj(out)).real
+    return float(np.clip((piece * distance).sum() / 2 / (length * width), 0.0, 1.0))

@@ -260,6 +260,37 @@ def season_player_load(per_player: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def workload_ratio(per_player: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each player's distance over the last seven days against the weekly
+    average over four weeks, at every game.
+
+    ``acute_distance`` covers the game's day and the six before it,
+    ``chronic_distance`` a quarter of the distance of 28 days, all teams and
+    competitions together. A day without a tracked game is no load. Games
+    without a date give no row. A window holds one player's games, a career
+    at most.
+    """
+    days = summary.select("game_id", F.to_date("date_time").alias("day")).where(F.col("day").isNotNull())
+    games = (
+        per_player.where(F.col("player_id").isNotNull())
+        .groupBy("player_id", "game_id")
+        .agg(F.sum("distance").alias("distance"))
+        .join(small_side(days), "game_id")
+    )
+    w = Window.partitionBy("player_id").orderBy(F.unix_date("day"))
+    month = w.rangeBetween(-27, 0)
+    out = games.select(
+        "player_id", "game_id", "day",
+        F.sum("distance").over(w.rangeBetween(-6, 0)).alias("acute_distance"),
+        (F.sum("distance").over(month) / F.lit(4.0)).alias("chronic_distance"),
+        F.count(F.lit(1)).over(month).alias("games_28"),
+    )
+    ratio = F.when(F.col("chronic_distance") != 0, F.col("acute_distance") / F.col("chronic_distance"))
+    return out.select(
+        "player_id", "game_id", "day", "acute_distance", "chronic_distance", ratio.alias("ratio"), "games_28"
+    )
+
+
 # Relative accuracy of percentile sketches: the rank error is at most
 # n / ACCURACY, far inside the 1 % the reports promise.
 PERCENTILE_ACCURACY = 10_000
@@ -584,20 +615,25 @@ FROM ({OBJECT_PLAYERS_SQL}) o JOIN ({GAME_SUMMARY_SQL}) g ON o.game_id = g.game_
 WHERE o.team_id = g.home_team_id OR o.team_id = g.away_team_id
 """
 
-ZONE_TIME_SQL = f"""
+# Kinematics of players of the two teams with their attack direction, NULL if unknown.
+ZONE_DIRECTIONS_SQL = f"""
 WITH j AS (
-  SELECT k.*, t.team_id, t.side, g.pitch_length,
+  SELECT k.*, o.player_id, t.team_id, t.side, g.pitch_length,
          CASE WHEN k.period = 1 THEN g.home_team_side_1st_half
               WHEN k.period = 2 THEN g.home_team_side_2nd_half END AS home_side
   FROM ({KINEMATICS_SQL}) k
   JOIN ({_OBJECT_TEAMS_SQL}) t ON k.game_id = t.game_id AND k.trackable_object = t.trackable_object
+  JOIN ({OBJECT_PLAYERS_SQL}) o ON k.game_id = o.game_id AND k.trackable_object = o.trackable_object
   JOIN ({GAME_SUMMARY_SQL}) g ON k.game_id = g.game_id
-), d AS (
-  SELECT *, CASE WHEN home_side = 'left_to_right' THEN 1.0 WHEN home_side = 'right_to_left' THEN -1.0 END
-              * CASE WHEN side = 'home' THEN 1.0 ELSE -1.0 END AS dir
-  FROM j
-), o AS (
-  SELECT *, x * dir AS xo FROM d WHERE dir IS NOT NULL AND pitch_length IS NOT NULL
+)
+SELECT *, CASE WHEN home_side = 'left_to_right' THEN 1.0 WHEN home_side = 'right_to_left' THEN -1.0 END
+          * CASE WHEN side = 'home' THEN 1.0 ELSE -1.0 END AS dir
+FROM j
+"""
+
+ZONE_TIME_SQL = f"""
+WITH o AS (
+  SELECT *, x * dir AS xo FROM ({ZONE_DIRECTIONS_SQL}) d WHERE dir IS NOT NULL AND pitch_length IS NOT NULL
 )
 SELECT game_id, trackable_object,
        CASE WHEN xo < -(pitch_length / 6.0) THEN 'defensive' WHEN xo >= pitch_length / 6.0 THEN 'attacking'
@@ -636,6 +672,22 @@ FROM ({DISTANCE_PER_PLAYER_SQL}) d LEFT JOIN c ON d.game_id = c.game_id AND d.pl
 WHERE d.player_id IS NOT NULL GROUP BY ALL
 """
 
+WORKLOAD_RATIO_SQL = f"""
+WITH g AS (
+  SELECT d.player_id, d.game_id, CAST(s.date_time AS DATE) AS day, sum(d.distance) AS distance
+  FROM ({DISTANCE_PER_PLAYER_SQL}) d JOIN ({GAME_SUMMARY_SQL}) s ON d.game_id = s.game_id
+  WHERE d.player_id IS NOT NULL AND s.date_time IS NOT NULL GROUP BY ALL
+)
+SELECT a.player_id, a.game_id, a.day,
+       sum(b.distance) FILTER (WHERE b.day >= a.day - 6) AS acute_distance,
+       sum(b.distance) / 4.0 AS chronic_distance,
+       CASE WHEN sum(b.distance) <> 0
+            THEN sum(b.distance) FILTER (WHERE b.day >= a.day - 6) / (sum(b.distance) / 4.0) END AS ratio,
+       count(*) AS games_28
+FROM g a JOIN g b ON a.player_id = b.player_id AND b.day BETWEEN a.day - 27 AND a.day
+GROUP BY a.player_id, a.game_id, a.day
+"""
+
 KINEMATICS_WHOLE_SECONDS_SQL = f"""
 WITH c AS (
   SELECT *, COALESCE(trackable_object, 0) AS seq_obj, clock_us AS clock0, track_id AS track0, x AS x0,

@@ -10,15 +10,16 @@ rows, spread, nearest opponent) run vectorised on Arrow batches of frames
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.operators import frame_kernels
 from pitchlab.operators.ball import _dist, with_ball
 from pitchlab.operators.sizing import small_side
 from pitchlab.operators.ball import BALL_POSITIONS_SQL
+from pitchlab.operators.events import ALIGN_EVENTS_SQL, LATEST_EVENTS_SQL
 from pitchlab.operators.games import LATEST_DOCUMENTS_SQL, OBJECT_PLAYERS_SQL
-from pitchlab.operators.tracking import CLEAN_TRACKING_SQL, with_players
+from pitchlab.operators.tracking import CLEAN_TRACKING_SQL, KEPT_LINES_SQL, with_players
 from pitchlab.models.features import attack_direction
 
 
@@ -234,6 +235,24 @@ def line_height(
     )
 
 
+def _with_pressers(team_frames: DataFrame, radius: float) -> DataFrame:
+    """Frames with the ball carrier's side (``_side``, NULL when no tracked
+    player of the two teams holds the ball) and the number of different
+    opponents at most ``radius`` metres from the carrier (``_pressers``)."""
+    carrier = F.filter("players", lambda p: p["trackable_object"] == F.col("possession_trackable_object"))
+    f = team_frames.withColumn("_carrier", carrier)
+    side = F.get(F.col("_carrier"), 0)["side"]
+    f = f.withColumn("_side", F.when(side.isin("home", "away"), side))
+    near = F.filter(
+        "players",
+        lambda p: (p["side"] != F.col("_side"))
+        & F.exists(
+            "_carrier", lambda c: F.round(_dist(p["x"], p["y"], c["x"], c["y"]), 6) <= F.lit(float(radius))
+        ),
+    )
+    return f.withColumn("_pressers", F.size(F.array_distinct(F.transform(near, lambda p: p["trackable_object"]))))
+
+
 def pressing(team_frames: DataFrame, radius: float = 5.0, min_players: int = 2) -> DataFrame:
     """Pressure on the ball carrier, per game, period and pressing team.
 
@@ -245,15 +264,7 @@ def pressing(team_frames: DataFrame, radius: float = 5.0, min_players: int = 2)
     mean_pressers. Work is per frame and the grouping is pre-aggregated in
     each task before its small shuffle.
     """
-    carrier = F.filter("players", lambda p: p["trackable_object"] == F.col("possession_trackable_object"))
-    f = team_frames.where(F.col("possession_trackable_object").isNotNull()).withColumn("_carrier", carrier)
-    f = f.withColumn("_side", F.get(F.col("_carrier"), 0)["side"]).where(F.col("_side").isin("home", "away"))
-    near = F.filter(
-        "players",
-        lambda p: (p["side"] != F.col("_side"))
-        & F.exists("_carrier", lambda c: _dist(p["x"], p["y"], c["x"], c["y"]) <= F.lit(float(radius))),
-    )
-    f = f.withColumn("_pressers", F.size(F.array_distinct(F.transform(near, lambda p: p["trackable_object"]))))
+    f = _with_pressers(team_frames, radius).where(F.col("_side").isNotNull())
     team = F.when(F.col("_side") == "home", F.col("away_team_id")).otherwise(F.col("home_team_id"))
     agg = f.groupBy("game_id", "period", team.alias("team_id")).agg(
         F.count(F.lit(1)).alias("opponent_ball_frames"),
@@ -267,6 +278,84 @@ def pressing(team_frames: DataFrame, radius: float = 5.0, min_players: int = 2)
     )
 
 
+def pressing_episodes(
+    team_frames: DataFrame, radius: float = 5.0, min_pressers: int = 2, regain_seconds: float = 5.0
+) -> DataFrame:
+    """Spells in which a team presses the ball carrier, and whether it wins
+    the ball right after.
+
+    An episode is a maximal run of frames in which at least ``min_pressers``
+    players of the same team are within ``radius`` metres of the other team's
+    carrier; gaps in frame numbers do not end it. ``regained`` is true when a
+    player of the team holds the ball in a later frame of the period, no
+    more than ``regain_seconds`` after the episode. Only a few numbers per
+    frame enter the windows over a period, never the positions.
+    """
+    f = _with_pressers(
+        team_frames.where(F.col("period").isNotNull() & F.col("clock_us").isNotNull()), radius
+    )
+    holder = F.try_element_at(F.col("roster"), F.col("possession_trackable_object"))["side"]
+    pressing_side = F.when(
+        F.col("_pressers") >= F.lit(min_pressers), F.when(F.col("_side") == "home", "away").otherwise("home")
+    )
+    f = f.select(
+        "game_id", "period", "frame", "clock_us", "home_team_id", "away_team_id",
+        F.when(F.col("_side").isNotNull(), pressing_side).alias("_presses"),
+        holder.alias("_holder"),
+    )
+    forward = Window.partitionBy("game_id", "period").orderBy("frame")
+    later = Window.partitionBy("game_id", "period").orderBy(F.desc("frame")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+
+    def next_held(side: str) -> Column:
+        """The earliest clock of the later frames that the side's players hold."""
+        return F.min(F.when(F.col("_holder") == side, F.col("clock_us"))).over(later)
+
+    f = f.withColumns({"_next_home": next_held("home"), "_next_away": next_held("away")})
+    starts = ~F.col("_presses").eqNullSafe(F.lag("_presses").over(forward))
+    f = f.withColumn("_starts", starts.cast("int")).withColumn("_run", F.sum("_starts").over(forward))
+    home = F.col("_presses") == "home"
+    runs = f.where(F.col("_presses").isNotNull()).groupBy("game_id", "period", "_run").agg(
+        F.first(F.when(home, F.col("home_team_id")).otherwise(F.col("away_team_id"))).alias("team_id"),
+        F.min("frame").alias("start_frame"),
+        F.max("frame").alias("end_frame"),
+        F.count(F.lit(1)).alias("frames"),
+        F.min_by("clock_us", "frame").alias("start_us"),
+        F.max_by("clock_us", "frame").alias("end_us"),
+        F.max_by(F.when(home, F.col("_next_home")).otherwise(F.col("_next_away")), "frame").alias("_next"),
+    )
+    reach = F.lit(int(regain_seconds * 1_000_000))
+    return runs.select(
+        "game_id", "period", "start_frame", "team_id", "end_frame", "frames", "start_us", "end_us",
+        ((F.col("end_us") - F.col("start_us")) / F.lit(1e6)).alias("seconds"),
+        F.coalesce(F.col("_next") <= F.col("end_us") + reach, F.lit(False)).alias("regained"),
+    )
+
+
+def space_control(team_frames: DataFrame, summary: DataFrame) -> DataFrame:
+    """Share of the pitch that each team controls in every frame: the area
+    closer to one of its players than to any opponent.
+
+    The areas are exact, not sampled on a grid
+    (:func:`pitchlab.operators.frame_kernels.controlled_shares`). Frames
+    without a player of each team, and games without a pitch size, give no row.
+    """
+    keys = ["game_id", "frame", "period", "clock_us"]
+    pitch = summary.where((F.col("pitch_length") > 0) & (F.col("pitch_width") > 0)).select(
+        "game_id",
+        F.col("pitch_length").cast("double").alias("pitch_length"),
+        F.col("pitch_width").cast("double").alias("pitch_width"),
+    )
+    f = team_frames.join(small_side(pitch), "game_id").select(
+        *keys, "pitch_length", "pitch_width", kernel_players(F.lit(True)).alias("players")
+    )
+    return f.mapInArrow(
+        lambda it: frame_kernels.controlled_shares(it, keys),
+        "game_id bigint, frame bigint, period bigint, clock_us bigint, home_share double, away_share double",
+    )
+
+
 def nearest_opponent(team_frames: DataFrame) -> DataFrame:
     """For each player sample with a team: the nearest opponent in the frame and
     the distance to them (smaller object on ties); NULL when none is tracked."""
@@ -423,7 +512,7 @@ WITH p AS (
 ), n AS (
   SELECT c.game_id, c.frame, count(DISTINCT o.trackable_object) AS pressers
   FROM p c JOIN p o ON c.game_id = o.game_id AND c.frame = o.frame AND o.side <> c.side
-   AND sqrt((o.x - c.x) * (o.x - c.x) + (o.y - c.y) * (o.y - c.y)) <= 5.0
+   AND round(sqrt((o.x - c.x) * (o.x - c.x) + (o.y - c.y) * (o.y - c.y)), 6) <= 5.0
   WHERE c.trackable_object = c.possession_trackable_object
   GROUP BY c.game_id, c.frame
 ), g AS (
@@ -440,6 +529,41 @@ LEFT JOIN n ON f.game_id = n.game_id AND f.frame = n.frame
 GROUP BY 1, 2, 3
 """
 
+PRESSING_EPISODES_SQL = f"""
+WITH p AS (
+  SELECT r.*, s.side FROM ({_PLAYER_ROWS_SQL}) r
+  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+), n AS (
+  SELECT c.game_id, c.frame, any_value(o.side) AS presses
+  FROM p c JOIN p o ON c.game_id = o.game_id AND c.frame = o.frame AND o.side <> c.side
+   AND round(sqrt((o.x - c.x) * (o.x - c.x) + (o.y - c.y) * (o.y - c.y)), 6) <= 5.0
+  WHERE c.trackable_object = c.possession_trackable_object
+  GROUP BY c.game_id, c.frame HAVING count(DISTINCT o.trackable_object) >= 2
+), f AS (
+  SELECT k.game_id, k.period, k.frame, k.clock_us, n.presses, h.side AS holder
+  FROM ({KEPT_LINES_SQL}) k
+  LEFT JOIN n ON k.game_id = n.game_id AND k.frame = n.frame
+  LEFT JOIN ({_OBJECT_SIDES_SQL}) h
+    ON k.game_id = h.game_id AND struct_extract(k.possession, 'trackable_object') = h.trackable_object
+  WHERE k.period IS NOT NULL AND k.clock_us IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id, period ORDER BY frame)
+          - row_number() OVER (PARTITION BY game_id, period, presses ORDER BY frame) AS run
+  FROM f
+), e AS (
+  SELECT game_id, period, presses, min(frame) AS start_frame, max(frame) AS end_frame, count(*) AS frames,
+         arg_min(clock_us, frame) AS start_us, arg_max(clock_us, frame) AS end_us
+  FROM r WHERE presses IS NOT NULL GROUP BY game_id, period, presses, run
+)
+SELECT e.game_id, e.period, e.start_frame,
+       CASE WHEN e.presses = 'home' THEN g.home_team_id ELSE g.away_team_id END AS team_id,
+       e.end_frame, e.frames, e.start_us, e.end_us, (e.end_us - e.start_us) / 1e6 AS seconds,
+       EXISTS (SELECT 1 FROM f WHERE f.game_id = e.game_id AND f.period = e.period AND f.holder = e.presses
+               AND f.frame > e.end_frame AND f.clock_us <= e.end_us + 5000000) AS regained
+FROM e JOIN (SELECT game_id, home_team.id AS home_team_id, away_team.id AS away_team_id
+             FROM ({LATEST_DOCUMENTS_SQL}) d) g ON e.game_id = g.game_id
+"""
+
 NEAREST_OPPONENT_SQL = f"""
 WITH p AS (
   SELECT r.*, s.team_id, s.side FROM ({_PLAYER_ROWS_SQL}) r
@@ -487,3 +611,19 @@ FROM ({_PLAYER_ROWS_SQL}) r
 JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
 GROUP BY r.game_id, s.team_id, r.frame
 """
+
+PASS_PRESSURE_SQL = f"""
+WITH o AS (
+  SELECT game_id, frame, trackable_object, round(min(distance), 6) AS distance
+  FROM ({NEAREST_OPPONENT_SQL}) n GROUP BY ALL
+), p AS (
+  SELECT l.game_id, l.player_id, l.outcome,
+         CASE WHEN o.distance <= 5.0 THEN 'pressed' WHEN o.distance IS NOT NULL THEN 'free' ELSE 'unknown' END AS pressure
+  FROM ({LATEST_EVENTS_SQL}) l JOIN ({ALIGN_EVENTS_SQL}) a ON l.event_id = a.event_id
+  LEFT JOIN o ON a.game_id = o.game_id AND a.frame = o.frame AND a.trackable_object = o.trackable_object
+  WHERE l.event_type = 'pass'
+)
+SELECT game_id, player_id, pressure, count(*) AS passes, count(*) FILTER (WHERE outcome = 'complete') AS completed,
+       count(*) FILTER (WHERE outcome = 'complete') / count(*) AS completion
+FROM p GROUP BY game_id, player_id, pressure
+"""

@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.lineage import DEFAULT_RUN, Run
-from pitchlab.operators import ball, events, games, load, monitoring, possession, spacing, tracking
+from pitchlab.operators import (
+    ball,
+    events,
+    games,
+    load,
+    monitoring,
+    possession,
+    repair,
+    similarity,
+    spacing,
+    tracking,
+)
 from pitchlab.operators.kinematics import KINEMATICS_COLUMNS
 from pitchlab.plans.model import GameData
 from pitchlab.plans.workspace import checkpoint
@@ -96,6 +107,11 @@ def order_trajectories_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return tracking.order_trajectories(enriched, checkpoint)
 
 
+def repair_tracking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples of every frame, with lost identities and short gaps repaired."""
+    return repair.repair_tracking(game_data(spark, tables_dir).frames, max_gap=1.0)
+
+
 def tracking_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = game_data(spark, tables_dir)
     return tracking.tracking_quality(g.accepted_lines, g.frames, g.rejected)
@@ -147,6 +163,19 @@ def season_player_load_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return load.season_player_load(load.distance_per_player(g.kin, g.object_players), g.players)
 
 
+def workload_ratio_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last week's distance against the four-week average, at every game."""
+    g = game_data(spark, tables_dir)
+    return load.workload_ratio(load.distance_per_player(g.kin, g.object_players), g.summary)
+
+
+def similar_players_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five players who use the pitch most like each player."""
+    g = game_data(spark, tables_dir)
+    profiles = similarity.pitch_profiles(g.kin, g.object_teams, g.summary, cell=5.0)
+    return similarity.similar_players(profiles, checkpoint, k=5)
+
+
 def speed_percentiles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.speed_percentiles(game_data(spark, tables_dir).kin)
 
@@ -233,6 +262,17 @@ def pressing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spacing.pressing(game_data(spark, tables_dir).team_frames)
 
 
+def pressing_episodes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of pressing, and whether they won the ball."""
+    return spacing.pressing_episodes(game_data(spark, tables_dir).team_frames)
+
+
+def space_control_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the pitch that each team controls in every frame."""
+    g = game_data(spark, tables_dir)
+    return spacing.space_control(g.team_frames, g.summary)
+
+
 def nearest_opponent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spacing.nearest_opponent(game_data(spark, tables_dir).team_frames)
 
@@ -260,6 +300,18 @@ def possession_links_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return possession.possession_links(game_data(spark, tables_dir).spells)
 
 
+def possession_chains_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team possessions with their length, ball progress and shots."""
+    g = game_data(spark, tables_dir)
+    current = events.latest_events(g.landing.events)
+    return possession.possession_chains(g.spells, g.ball_positions, current, g.summary)
+
+
+def possession_influence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's influence on the side's ball circulation."""
+    return possession.possession_influence(possession.possession_links(game_data(spark, tables_dir).spells))
+
+
 def possession_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return possession.possession_load(game_data(spark, tables_dir).kin_context, radius=3.0)
 
@@ -280,6 +332,16 @@ def align_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.align_events(current, g.clean, g.players, tolerance_ms=1000)
 
 
+def pass_pressure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass completion under pressure and without; only frames with a pass are measured."""
+    g = game_data(spark, tables_dir)
+    passes = events.latest_events(g.landing.events).where(F.col("event_type") == "pass")
+    aligned = events.align_events(passes, g.clean, g.players, tolerance_ms=1000)
+    with_pass = aligned.where(F.col("frame").isNotNull()).select("game_id", "frame")
+    opponents = spacing.nearest_opponent(g.team_frames.join(with_pass, ["game_id", "frame"], "left_semi"))
+    return events.pass_pressure(aligned, passes, opponents, radius=5.0)
+
+
 def event_sync_offset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = game_data(spark, tables_dir)
     return events.event_sync_offset(events.latest_events(g.landing.events), g.ball_positions)
