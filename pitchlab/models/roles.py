@@ -44,19 +44,17 @@ class NearestCentroidRoles:
         scales = {c: (stats[f"s_{c}"] or 0.0) or 1.0 for c in FEATURES}
         # One row per role: the role vocabulary bounds what reaches the driver.
         rows = train.groupBy(label).agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
-        centroids = {r[label]: {c: r[c] for c in FEATURES} for r in rows}
+        centroids = {r[label]: {c: means[c] if r[c] is None else r[c] for c in FEATURES} for r in rows}
         return NearestCentroidRoles(means, scales, centroids)
 
-    def _z(self, c: str, value) -> Column | float:
-        return (value - self.means[c]) / self.scales[c]
-
     def predict(self, df: DataFrame, out: str = "predicted_role") -> DataFrame:
+        """Add the role with the nearest centroid; features that are NULL do not count."""
         candidates = []
         for role, centre in sorted(self.centroids.items()):
             sq = None
             for c in FEATURES:
                 diff = (F.col(c) - F.lit(centre[c])) / F.lit(self.scales[c])
-                term = F.lit(WEIGHTS[c]) * diff * diff
+                term = F.coalesce(F.lit(WEIGHTS[c]) * diff * diff, F.lit(0.0))
                 sq = term if sq is None else sq + term
             candidates.append(F.struct(sq.alias("d"), F.lit(role).alias("role")))
         best = F.array_min(F.array(*candidates))
@@ -69,7 +67,9 @@ def role_classifier(kin: DataFrame, players: DataFrame, object_teams: DataFrame,
 
     Labels are listed roles other than ``SUB``. Games are ordered by kick-off
     then id; the first ``ceil(n/2)`` train. Prediction uses only the game's own
-    tracking, attack direction and pitch size.
+    tracking, attack direction and pitch size. Every labelled player with
+    kinematics gets a row, players of neither team included. The accuracy is
+    reported as the observed metrics ``role_accuracy`` when the result is used.
     """
     feats = player_game_features(kin, object_teams, summary)
     labels = (
@@ -81,8 +81,8 @@ def role_classifier(kin: DataFrame, players: DataFrame, object_teams: DataFrame,
             F.min("player_id").alias("player_id"),
         )
     )
-    # Player-game rows are few (a squad per game); keep them for the passes below.
-    labelled = feats.join(labels, ["game_id", "trackable_object"]).persist()
+    # Player-game rows are few (a squad per game); store them for the passes below.
+    labelled = checkpoint(feats.join(labels, ["game_id", "trackable_object"]))
     games = (
         labelled.select("game_id").distinct()
         .join(summary.select("game_id", "date_time"), "game_id", "left")
@@ -98,15 +98,18 @@ def role_classifier(kin: DataFrame, players: DataFrame, object_teams: DataFrame,
     train = both.where("_train")
     test = both.where("NOT _train")
     model = NearestCentroidRoles.fit(train)
-    return model.predict(test).select(
+    predictions = model.predict(test).select(
         "game_id", "trackable_object", "player_id", "predicted_role",
         F.col("role").alias("actual_role"),
     )
+    return predictions.observe("role_accuracy", *_accuracy())
+
+
+def _accuracy() -> list[Column]:
+    right = F.when(F.col("predicted_role") == F.col("actual_role"), 1.0).otherwise(0.0)
+    return [F.count(F.lit(1)).alias("players"), F.avg(right).alias("accuracy")]
 
 
 def role_accuracy(predictions: DataFrame) -> DataFrame:
     """Share of predictions equal to the listed role."""
-    return predictions.agg(
-        F.count(F.lit(1)).alias("players"),
-        F.avg(F.when(F.col("predicted_role") == F.col("actual_role"), 1.0).otherwise(0.0)).alias("accuracy"),
-    )
+    return predictions.agg(*_accuracy())

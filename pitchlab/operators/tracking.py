@@ -256,14 +256,12 @@ def tracking_quality(accepted: DataFrame, frames: DataFrame, rejected: DataFrame
     empty), samples (invisible, without position), frames with one or several
     ball rows, and lines rejected for an invalid clock.
     """
-    line_stats = accepted.groupBy("game_id").agg(
+    # Frames of a delivery are counted first, so no line is copied for a distinct count.
+    delivered = accepted.groupBy("game_id", "file_modified", "frame").agg(F.count(F.lit(1)).alias("_lines"))
+    line_stats = delivered.groupBy("game_id").agg(
         F.count_distinct("file_modified").alias("deliveries"),
-        F.count(F.lit(1)).alias("lines"),
-        (
-            F.count(F.lit(1))
-            - F.count_distinct("file_modified", "frame")
-            - F.sum(F.when(F.col("frame").isNull(), 1).otherwise(0))
-        ).alias("repeated_lines"),
+        F.sum("_lines").alias("lines"),
+        F.sum(F.when(F.col("frame").isNotNull(), F.col("_lines") - 1)).alias("repeated_lines"),
     )
     balls = F.size(F.filter("samples", lambda s: s["is_ball"]))
     has_clock = F.col("clock_us").isNotNull()

@@ -40,6 +40,7 @@ from pitchlab.sources.tables import (
     append_new_deliveries,
     backup_raw,
     empty_stale_partitions,
+    game_bucket,
     read_table_path,
     replace_games,
     spread_by_game,
@@ -118,6 +119,49 @@ def audit_rows(files: DataFrame, run: Run, timings: list[tuple[int, str, str, fl
     )
 
 
+def _write_tracking(lines: DataFrame, wh: Warehouse, run: Run, replaces: str) -> None:
+    """Write accepted lines as the curated tracking table: ``dynamic`` replaces
+    the games that have samples, ``static`` the whole table."""
+    curated = tracking.game_tracking(tracking.kept_lines(lines), run)
+    (
+        spread_by_game(curated, F.col("trackable_object"))
+        .sortWithinPartitions("game_id", "trackable_object", "frame")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", replaces)
+        .partitionBy("game_id")
+        .parquet(wh.tracking)
+    )
+
+
+def rebuild_from_backup(spark: SparkSession, root: str, run: Run) -> DataFrame:
+    """Replace every curated table with what the raw backup alone gives, and
+    return the curated tracking table read back.
+
+    For use after a transform has changed or a curated table is lost. Landed
+    files are not read, the raw tables stay as they are, and no earlier curated
+    row is left. A rebuild that was stopped is simply run again.
+    """
+    wh = Warehouse(root)
+    docs = spark.read.parquet(f"{wh.raw}/metadata").drop(BUCKET_COLUMN)
+    for table, path in (
+        (games.game_summary(docs, run), wh.game_summary),
+        (games.game_players_summary(docs, run), wh.game_players_summary),
+    ):
+        (
+            table.withColumn(BUCKET_COLUMN, game_bucket(F.col("game_id")))
+            .repartition(BUCKET_COLUMN)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(path)
+        )
+    lines = spark.read.parquet(f"{wh.raw}/tracking").withColumns(
+        {"game_id": F.col("game_id").cast("bigint"), "clock_us": parse_clock("timestamp")}
+    )
+    _write_tracking(lines, wh, run, "static")
+    return read_table_path(spark, wh.tracking, GAME_TRACKING_DDL)
+
+
 def _rebuild_games(spark: SparkSession, wh: Warehouse, batch_tracking: DataFrame,
                    batch_metadata: DataFrame, run: Run) -> None:
     """Recompute the curated tables of every game the batch touches from the
@@ -143,15 +187,7 @@ def _rebuild_games(spark: SparkSession, wh: Warehouse, batch_tracking: DataFrame
         stored = spark.read.parquet(f"{wh.raw}/tracking").join(line_games, "game_id", "left_semi")
         lines = stored.select(*tracking_cols).unionByName(lines)
     lines = lines.withColumn("clock_us", parse_clock("timestamp"))
-    curated = tracking.game_tracking(tracking.kept_lines(lines), run)
-    (
-        spread_by_game(curated, F.col("trackable_object"))
-        .sortWithinPartitions("game_id", "trackable_object", "frame")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("game_id")
-        .parquet(wh.tracking)
-    )
+    _write_tracking(lines, wh, run, "dynamic")
     for path, partition, touched in (
         (wh.game_summary, BUCKET_COLUMN, doc_games),
         (wh.game_players_summary, BUCKET_COLUMN, doc_games),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchlab.lineage import DEFAULT_RUN, Run
 from pitchlab.operators import games, kinematics
 from pitchlab.operators.games import GAME_SUMMARY_SQL
-from pitchlab.plans.ingest import Warehouse, ingest_batch, ingest_games
+from pitchlab.plans.ingest import Warehouse, ingest_batch, ingest_games, rebuild_from_backup
 from pitchlab.plans.model import GameData
 from pitchlab.plans.workspace import work_dir
 from pitchlab.schemas import (
@@ -84,6 +84,15 @@ def ingest_games_job(spark: SparkSession, tables_dir: str, run: Run = DEFAULT_RU
     return ingest_games(spark, landing.frames, landing.sheets, work_dir(spark, "warehouse"), run)
 
 
+def rebuild_from_backup_job(spark: SparkSession, tables_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Back up every accepted line, then build the curated tables from that
+    backup; return the curated tracking table."""
+    landing = load_landing(spark, tables_dir)
+    root = work_dir(spark, "warehouse")
+    tables.backup_raw(read_tracking(landing.frames), read_metadata(landing.sheets), Warehouse(root).raw)
+    return rebuild_from_backup(spark, root, run)
+
+
 def audit_steps_job(spark: SparkSession, tables_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Ingest every landed line and return the audit rows of that run."""
     landing = load_landing(spark, tables_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.lineage import Run
 from pitchlab.operators import games
-from pitchlab.plans.ingest import Warehouse, ingest_batch, read_curated
+from pitchlab.plans.ingest import Warehouse, ingest_batch, read_curated, rebuild_from_backup
 from pitchlab.schemas import (
     GAME_PLAYERS_SUMMARY_DDL,
     GAME_SUMMARY_DDL,
@@ -131,3 +131,19 @@ def test_a_run_with_unreadable_input_is_recorded_as_failed(spark):
         ingest_batch(spark, frames, sheets_df(spark, []), wh, RUN_A)
     rows = [(row.filename_source, row.step_id, row.status) for row in spark.read.parquet(wh.audit).collect()]
     assert rows == [("tracking/10000_tracking.parquet", 10, "failed")]
+
+
+def test_rebuild_replaces_all_curated_rows_from_the_backup(spark):
+    frames, sheets = tiny_game(spark)
+    root = fresh()
+    ingest_batch(spark, frames, sheets, Warehouse(root), RUN_A)
+    before = read_curated(spark, root)
+    expected = {name: spark.createDataFrame(df.collect(), df.schema) for name, df in before.items()}
+    # Rows of a game that the backup lacks.
+    lost = before["game_tracking"].withColumn("game_id", F.lit(99999))
+    lost.write.mode("append").partitionBy("game_id").parquet(Warehouse(root).tracking)
+    for _ in range(2):
+        rebuild_from_backup(spark, root, RUN_B)
+        for name, df in read_curated(spark, root).items():
+            assert same_rows_without_lineage(df, expected[name]), name
+    assert {r.tec_id for r in read_curated(spark, root)["game_tracking"].collect()} == {RUN_B.tec_id}
