@@ -39,10 +39,9 @@ from pitchlab.sources.tables import (
     BUCKET_COLUMN,
     append_new_deliveries,
     backup_raw,
-    empty_stale_partitions,
-    game_bucket,
-    read_table_path,
-    replace_games,
+    of_games,
+    publish_games,
+    read_published,
     spread_by_game,
     table_exists,
 )
@@ -119,18 +118,15 @@ def audit_rows(files: DataFrame, run: Run, timings: list[tuple[int, str, str, fl
     )
 
 
-def _write_tracking(lines: DataFrame, wh: Warehouse, run: Run, replaces: str) -> None:
-    """Write accepted lines as the curated tracking table: ``dynamic`` replaces
-    the games that have samples, ``static`` the whole table."""
-    curated = tracking.game_tracking(tracking.kept_lines(lines), run)
-    (
-        spread_by_game(curated, F.col("trackable_object"))
-        .sortWithinPartitions("game_id", "trackable_object", "frame")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", replaces)
-        .partitionBy("game_id")
-        .parquet(wh.tracking)
-    )
+def _publish_curated(lines: DataFrame, docs: DataFrame, wh: Warehouse, run: Run,
+                     line_games: DataFrame | None = None, doc_games: DataFrame | None = None) -> None:
+    """Build the curated tables from accepted lines and documents, replacing the
+    given games, or without them every game."""
+    publish_games(games.game_summary(docs, run), wh.game_summary, doc_games)
+    publish_games(games.game_players_summary(docs, run), wh.game_players_summary, doc_games)
+    lines = lines.withColumn("clock_us", parse_clock("timestamp"))
+    curated = spread_by_game(tracking.game_tracking(tracking.kept_lines(lines), run), F.col("trackable_object"))
+    publish_games(curated.sortWithinPartitions("game_id", "trackable_object", "frame"), wh.tracking, line_games, by_game=True)
 
 
 def rebuild_from_backup(spark: SparkSession, root: str, run: Run) -> DataFrame:
@@ -139,27 +135,13 @@ def rebuild_from_backup(spark: SparkSession, root: str, run: Run) -> DataFrame:
 
     For use after a transform has changed or a curated table is lost. Landed
     files are not read, the raw tables stay as they are, and no earlier curated
-    row is left. A rebuild that was stopped is simply run again.
+    row counts any more. A rebuild that was stopped is simply run again.
     """
     wh = Warehouse(root)
     docs = spark.read.parquet(f"{wh.raw}/metadata").drop(BUCKET_COLUMN)
-    for table, path in (
-        (games.game_summary(docs, run), wh.game_summary),
-        (games.game_players_summary(docs, run), wh.game_players_summary),
-    ):
-        (
-            table.withColumn(BUCKET_COLUMN, game_bucket(F.col("game_id")))
-            .repartition(BUCKET_COLUMN)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(path)
-        )
-    lines = spark.read.parquet(f"{wh.raw}/tracking").withColumns(
-        {"game_id": F.col("game_id").cast("bigint"), "clock_us": parse_clock("timestamp")}
-    )
-    _write_tracking(lines, wh, run, "static")
-    return read_table_path(spark, wh.tracking, GAME_TRACKING_DDL)
+    lines = spark.read.parquet(f"{wh.raw}/tracking").withColumn("game_id", F.col("game_id").cast("bigint"))
+    _publish_curated(lines, docs, wh, run)
+    return read_published(spark, wh.tracking, GAME_TRACKING_DDL)
 
 
 def _rebuild_games(spark: SparkSession, wh: Warehouse, batch_tracking: DataFrame,
@@ -170,31 +152,14 @@ def _rebuild_games(spark: SparkSession, wh: Warehouse, batch_tracking: DataFrame
     Repeats of a stored delivery are harmless: deduplication keeps one line
     per frame and one document per game either way.
     """
-    tracking_cols = [c for c in batch_tracking.columns if c != "clock_us"]
-    doc_cols = batch_metadata.columns
-
-    doc_games = batch_metadata.select("game_id").distinct()
-    docs = batch_metadata
-    if table_exists(spark, f"{wh.raw}/metadata"):
-        stored = spark.read.parquet(f"{wh.raw}/metadata").join(doc_games, "game_id", "left_semi")
-        docs = stored.select(*doc_cols).unionByName(batch_metadata)
-    replace_games(games.game_summary(docs, run), wh.game_summary, doc_games)
-    replace_games(games.game_players_summary(docs, run), wh.game_players_summary, doc_games)
-
-    line_games = batch_tracking.select("game_id").distinct()
-    lines = batch_tracking.select(*tracking_cols)
-    if table_exists(spark, f"{wh.raw}/tracking"):
-        stored = spark.read.parquet(f"{wh.raw}/tracking").join(line_games, "game_id", "left_semi")
-        lines = stored.select(*tracking_cols).unionByName(lines)
-    lines = lines.withColumn("clock_us", parse_clock("timestamp"))
-    _write_tracking(lines, wh, run, "dynamic")
-    for path, partition, touched in (
-        (wh.game_summary, BUCKET_COLUMN, doc_games),
-        (wh.game_players_summary, BUCKET_COLUMN, doc_games),
-        (wh.tracking, "game_id", line_games),
-    ):
-        if table_exists(spark, path):
-            empty_stale_partitions(spark, path, partition, touched, run.tec_id)
+    def with_stored(batch: DataFrame, path: str) -> DataFrame:
+        if not table_exists(spark, path):
+            return batch
+        return of_games(spark.read.parquet(path), batch).select(*batch.columns).unionByName(batch)
+
+    lines = with_stored(batch_tracking.drop("clock_us"), f"{wh.raw}/tracking")
+    docs = with_stored(batch_metadata, f"{wh.raw}/metadata")
+    _publish_curated(lines, docs, wh, run, batch_tracking, batch_metadata)
 
 
 def ingest_batch(spark: SparkSession, frames: DataFrame, sheets: DataFrame, wh: Warehouse,
@@ -262,14 +227,14 @@ def ingest_games(spark: SparkSession, frames: DataFrame, sheets: DataFrame, root
     """Run one batch and return the curated tracking table read back."""
     wh = Warehouse(root)
     ingest_batch(spark, frames, sheets, wh, run)
-    return read_table_path(spark, wh.tracking, GAME_TRACKING_DDL)
+    return read_published(spark, wh.tracking, GAME_TRACKING_DDL)
 
 
 def read_curated(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The warehouse's curated tables, with their declared columns."""
     wh = Warehouse(root)
     return {
-        "game_tracking": read_table_path(spark, wh.tracking, GAME_TRACKING_DDL),
-        "game_summary": read_table_path(spark, wh.game_summary, GAME_SUMMARY_DDL),
-        "game_players_summary": read_table_path(spark, wh.game_players_summary, GAME_PLAYERS_SUMMARY_DDL),
+        "game_tracking": read_published(spark, wh.tracking, GAME_TRACKING_DDL),
+        "game_summary": read_published(spark, wh.game_summary, GAME_SUMMARY_DDL),
+        "game_players_summary": read_published(spark, wh.game_players_summary, GAME_PLAYERS_SUMMARY_DDL),
     }

@@ -144,7 +144,7 @@ def upsert_game_summary_job(spark: SparkSession, tables_dir: str, cutoff: dateti
     empty_frames = landing.frames.limit(0)
     ingest_batch(spark, empty_frames, before, wh, run)
     ingest_batch(spark, empty_frames, after, wh, run)
-    return tables.read_table_path(spark, wh.game_summary, GAME_SUMMARY_DDL)
+    return tables.read_published(spark, wh.game_summary, GAME_SUMMARY_DDL)
 
 
 def kinematics_whole_seconds_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Curated tables on Parquet: append, partitioned layout, guarded scans,
-raw backup, staging, CSV export and keyed replacement.
+raw backup, staging, CSV export and replacement of games.
 
-Plain Parquet has no row-level delete, so rows are replaced a partition at a
-time with ``partitionOverwriteMode=dynamic``: a job rewrites only the
-partitions it produces. Small per-game tables are partitioned by a hash bucket
-of the game id, large ones by the game id itself, so files stay a useful size.
+Plain Parquet has no row-level delete. Curated tables are therefore changed a game
+at a time: new rows are written beside the old ones, then a small list of versions
+says which rows of a game count (see :func:`publish_games`).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pitchlab.plans.workspace import checkpoint
 from pitchlab.schemas import struct_type
 
 BUCKET_COLUMN = "game_bucket"
 DEFAULT_BUCKETS = 64
-
+VERSION_DDL = "game_id bigint, number bigint, version string"
 
 # Writers of per-game partitions spread each game over this many tasks, so a
 # game with an outsized share of the rows is still written in parallel.
@@ -60,17 +59,47 @@ def read_table_path(spark: SparkSession, path: str, ddl: str | None = None) -> D
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def empty_stale_partitions(spark: SparkSession, path: str, partition: str, games: DataFrame, tec_id: str) -> None:
-    """Empty the partitions that a rebuild of ``games`` by run ``tec_id`` left untouched.
+def of_games(df: DataFrame, games: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose game occurs in ``games``.
+
+    The ids become literals, so folders and row groups of other games are not read.
+    """
+    return df.where(F.col("game_id").isin([row[0] for row in games.select("game_id").distinct().collect()]))
+
+
+def publish_games(rows: DataFrame, path: str, games: DataFrame | None = None, by_game: bool = False) -> None:
+    """Replace all rows of ``games`` in a table that :func:`read_published` reads.
 
-    Overwriting replaces only partitions that get rows. If a rebuilt game has none
-    any more, rows of an earlier run are still there.
+    The new rows go to a folder of their own. Only then are they entered in the
+    table's list of versions, in one file, so readers see all of the change or
+    nothing, and a stop at any point leaves the earlier rows in place. A game of
+    ``games`` without new rows becomes empty; without ``games`` every game is
+    replaced. ``by_game`` lays the rows out in one folder per game. Earlier versions
+    stay on disk. One job at a time may write to a table.
     """
-    table = spark.read.parquet(path)
-    left = table.join(games.select("game_id").distinct(), "game_id", "left_semi").where(F.col("tec_id") != tec_id)
-    none = table.drop(partition).limit(0)
-    for row in left.select(partition).distinct().collect():
-        none.write.mode("overwrite").parquet(f"{path}/{partition}={row[0]}")
+    spark, version = rows.sparkSession, f"v{uuid.uuid4().hex}"
+    folder = f"{path}/rows/version={version}"
+    writer = rows.write.partitionBy("game_id") if by_game else rows.write
+    writer.parquet(folder)
+    replaced = spark.read.schema("game_id bigint").parquet(folder)
+    last = 0
+    if table_exists(spark, f"{path}/versions"):
+        known = spark.read.schema(VERSION_DDL).parquet(f"{path}/versions")
+        last = known.agg(F.max("number")).first()[0] or 0
+        games = known if games is None else games
+    if games is not None:
+        replaced = replaced.union(games.select("game_id"))
+    entries = replaced.distinct().select("game_id", F.lit(last + 1).cast("bigint").alias("number"), F.lit(version).alias("version"))
+    entries.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def read_published(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
+    """Each game's latest rows in a table written by :func:`publish_games`."""
+    versions = spark.read.schema(VERSION_DDL).parquet(f"{path}/versions")
+    current = versions.groupBy("game_id").agg(F.max_by("version", "number").alias("version"))
+    reader = spark.read if ddl is None else spark.read.schema(struct_type(f"{ddl}, version string"))
+    rows = reader.parquet(f"{path}/rows").join(current, ["game_id", "version"], "left_semi").drop("version")
+    return rows if ddl is None else rows.select(*struct_type(ddl).fieldNames())
 
 
 def conform_batch(df: DataFrame, ddl: str) -> DataFrame:
@@ -130,7 +159,7 @@ def read_table(spark: SparkSession, path: str, ddl: str, games: Iterable[int] |
     dates = list(dates) if dates is not None else []
     if not games and not dates:
         raise ValueError("read_table needs a non-empty games or dates filter")
-    df = read_table_path(spark, path, ddl)
+    df = read_published(spark, path, ddl)
     if games:
         df = df.where(F.col("game_id").isin(games))
     if dates:
@@ -141,21 +170,19 @@ def read_table(spark: SparkSession, path: str, ddl: str, games: Iterable[int] |
     return df
 
 
-def existing_deliveries(spark: SparkSession, path: str) -> DataFrame | None:
-    if not table_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select("source_file", "file_modified").distinct()
-
-
 def append_new_deliveries(lines: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append landed lines whose delivery ``(source_file, file_modified)`` is not
     stored yet, so reruns and overlapping batches store each delivery once.
 
-    The stored side of the anti-join is one row per delivery.
+    The stored side of the anti-join is one row per delivery. In a table laid out
+    by game, only the games of ``lines`` are looked at.
     """
-    spark = lines.sparkSession
-    seen = existing_deliveries(spark, path)
-    new = lines if seen is None else lines.join(seen, ["source_file", "file_modified"], "left_anti")
+    spark, new = lines.sparkSession, lines
+    if table_exists(spark, path):
+        stored = spark.read.parquet(path)
+        stored = of_games(stored, lines) if partition_by == ["game_id"] else stored
+        delivery = ["source_file", "file_modified"]
+        new = lines.join(stored.select(*delivery).distinct(), delivery, "left_anti")
     if partition_by == ["game_id"]:
         new = spread_by_game(new, F.col("line_no"))
     else:
@@ -173,35 +200,6 @@ def backup_raw(accepted_tracking: DataFrame, accepted_metadata: DataFrame, raw_d
     append_new_deliveries(metadata, f"{raw_dir}/metadata", [BUCKET_COLUMN])
 
 
-def replace_games(new_rows: DataFrame, path: str, games: DataFrame) -> None:
-    """Replace every row of the given games in a bucket-partitioned table.
-
-    Only the buckets holding those games are rewritten: their other games'
-    rows are read back, the lineage is cut with a checkpoint so no file is
-    read while it is replaced, and the union is written with dynamic
-    partition overwrite. ``games`` has one ``game_id`` column.
-    """
-    spark = new_rows.sparkSession
-    new_rows = new_rows.withColumn(BUCKET_COLUMN, game_bucket(F.col("game_id")))
-    if table_exists(spark, path):
-        buckets = [r[0] for r in games.select(game_bucket(F.col("game_id"))).distinct().collect()]
-        kept = (
-            spark.read.parquet(path)
-            .where(F.col(BUCKET_COLUMN).isin(buckets))
-            .join(games.select("game_id").distinct(), "game_id", "left_anti")
-        )
-        merged = checkpoint(kept.unionByName(new_rows.select(*kept.columns)))
-    else:
-        merged = new_rows
-    (
-        merged.repartition(BUCKET_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8, comma-separated CSV with a header, replacing earlier files.
 

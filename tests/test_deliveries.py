@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitchlab.plans.ingest import Warehouse, read_curated
 from pitchlab.schemas import LANDED_TRACKING_DDL
 from pitchlab.sources.landing import broken_json_lines, read_landed_json, read_landed_table
+from pitchlab.sources.tables import read_published
 from pitchlab.streaming.jobs import ingest_incremental, merge_latest
 from pitchlab.streaming.sources import process_deliveries
 
@@ -97,6 +98,8 @@ def test_merging_events_leaves_other_games_files_alone(spark, tmp_path):
     merge([(i, 1, i % 5) for i in range(100)])
     before = files()
     merge([(3, 2, 3), (3, 1, 3), (200, 1, 3)])
-    assert len(before - files()) == 1
-    stored = spark.read.parquet(f"{tmp_path}/events")
+    assert before < files()
+    new = [path for path in files() - before if "/rows/" in path]
+    assert {row.game_id for row in spark.read.parquet(*new).collect()} == {3}
+    stored = read_published(spark, f"{tmp_path}/events")
     assert stored.count() == 101 and stored.where("event_id = 3").first().revision == 2

@@ -140,10 +140,44 @@ def test_rebuild_replaces_all_curated_rows_from_the_backup(spark):
     before = read_curated(spark, root)
     expected = {name: spark.createDataFrame(df.collect(), df.schema) for name, df in before.items()}
     # Rows of a game that the backup lacks.
-    lost = before["game_tracking"].withColumn("game_id", F.lit(99999))
-    lost.write.mode("append").partitionBy("game_id").parquet(Warehouse(root).tracking)
+    lost = before["game_tracking"].withColumn("game_id", F.lit(99999).cast("bigint"))
+    tables.publish_games(lost, Warehouse(root).tracking, lost, by_game=True)
+    assert read_curated(spark, root)["game_tracking"].where("game_id = 99999").count() > 0
     for _ in range(2):
         rebuild_from_backup(spark, root, RUN_B)
         for name, df in read_curated(spark, root).items():
             assert same_rows_without_lineage(df, expected[name]), name
     assert {r.tec_id for r in read_curated(spark, root)["game_tracking"].collect()} == {RUN_B.tec_id}
+
+
+def test_a_change_that_was_stopped_leaves_the_earlier_rows(spark):
+    path = fresh() + "/t"
+
+    def rows(*pairs: tuple[int, int]):
+        return spark.createDataFrame(list(pairs), "game_id long, value long")
+
+    def stored() -> list[tuple]:
+        return sorted(map(tuple, tables.read_published(spark, path).collect()))
+
+    tables.publish_games(rows((1, 10), (1, 11), (2, 20)), path)
+    # All rows of the next change are written, but it stopped before it was entered.
+    rows((1, 99)).write.parquet(f"{path}/rows/version=vstopped")
+    assert stored() == [(1, 10), (1, 11), (2, 20)]
+    tables.publish_games(rows((1, 12)), path, rows((1, 0), (3, 0)))
+    assert stored() == [(1, 12), (2, 20)]
+    tables.publish_games(rows(), path, rows((2, 0)))
+    assert stored() == [(1, 12)]
+    tables.publish_games(rows((4, 40)), path)
+    assert stored() == [(4, 40)]
+
+
+def test_other_games_backup_is_not_read(spark, tmp_path):
+    path = f"{tmp_path}/raw"
+    lines = spark.createDataFrame([(g, f"{g}.json", 1, n) for g in range(5) for n in range(3)],
+                                  "game_id long, source_file string, file_modified long, line_no long")
+    tables.append_new_deliveries(lines, path, ["game_id"])
+    read = tables.of_games(spark.read.parquet(path), lines.where("game_id = 3"))
+    assert read.count() == 3
+    assert "PartitionFilters: [isnotnull(game_id" in read._jdf.queryExecution().toString()
+    tables.append_new_deliveries(lines.where("game_id < 2"), path, ["game_id"])
+    assert spark.read.parquet(path).count() == 15
