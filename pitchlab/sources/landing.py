@@ -132,7 +132,7 @@ def _only_digits(text: Column) -> Column:
     return (text != "") & (F.translate(text, "0123456789", "") == "")
 
 
-def _name_game_id(name: Column, kind: str) -> Column:
+def name_game_id(name: Column, kind: str) -> Column:
     """Game id of a file name of the given kind, NULL when the name does not fit.
 
     The name must be exactly digits + '_' + kind + '.json' (case-sensitive); an id
@@ -177,8 +177,8 @@ def _tracking_checks(frames: DataFrame) -> DataFrame:
     name = file_name("source_file")
     return frames.withColumns(
         {
-            "game_id": _name_game_id(name, "tracking"),
-            "_name_ok": _name_game_id(name, "tracking").isNotNull(),
+            "game_id": name_game_id(name, "tracking"),
+            "_name_ok": name_game_id(name, "tracking").isNotNull(),
             "_clock_ok": F.col("timestamp").isNull() | F.coalesce(is_valid_clock("timestamp"), F.lit(False)),
         }
     )
@@ -203,7 +203,7 @@ def read_tracking(frames: DataFrame) -> DataFrame:
 
 def _metadata_checks(sheets: DataFrame) -> DataFrame:
     name = file_name("source_file")
-    gid = _name_game_id(name, "metadata")
+    gid = name_game_id(name, "metadata")
     return sheets.withColumns(
         {
             "game_id": gid,

@@ -11,7 +11,7 @@ from pitchlab.plans.ingest import Warehouse, read_curated
 from pitchlab.schemas import LANDED_TRACKING_DDL
 from pitchlab.sources.landing import broken_json_lines, read_landed_json, read_landed_table
 from pitchlab.sources.tables import read_published
-from pitchlab.streaming.jobs import ingest_incremental, merge_latest
+from pitchlab.streaming.jobs import ingest_incremental, ingest_json_folder, merge_latest, read_raw_lines
 from pitchlab.streaming.sources import process_deliveries
 
 
@@ -103,3 +103,23 @@ def test_merging_events_leaves_other_games_files_alone(spark, tmp_path):
     assert {row.game_id for row in spark.read.parquet(*new).collect()} == {3}
     stored = read_published(spark, f"{tmp_path}/events")
     assert stored.count() == 101 and stored.where("event_id = 3").first().revision == 2
+
+
+def test_a_json_folder_is_loaded_with_numbered_deliveries(spark, tmp_path):
+    def run() -> list[tuple]:
+        ingest_json_folder(spark, f"{tmp_path}/landing", f"{tmp_path}/tables", f"{tmp_path}/state")
+        rows = read_raw_lines(spark, f"{tmp_path}/tables", "tracking").collect()
+        return sorted((row.target, row.delivery, row.line_no, row.game_id, row.data[0].x) for row in rows)
+
+    landing = tmp_path / "landing"
+    land(landing / "metadata" / "1_metadata.json", ['{"id": 1}'], 1_700_000_000)
+    # The second line is deliberately broken, made up for the test.
+    land(landing / "tracking" / "1_tracking.json", [line(1, 0.5), line(2, 1.5)[:-1], line(1, 0.5)], 1_700_000_000)
+    first = [("tracking/1_tracking.json", 1, 1, 1, 0.5), ("tracking/1_tracking.json", 1, 3, 1, 0.5)]
+    assert run() == run() == first
+    land(landing / "tracking" / "1_tracking.json", [line(2, 7.5)], 1_700_000_100)
+    land(landing / "tracking" / "2_tracking.json", [line(2, 8.5)], 1_600_000_000)
+    assert run() == [*first, ("tracking/1_tracking.json", 2, 1, 1, 7.5), ("tracking/2_tracking.json", 1, 1, 2, 8.5)]
+    broken = spark.read.parquet(f"{tmp_path}/tables/quarantine/tracking").collect()
+    assert [(row.target, row.delivery, row.line_no, row.raw_value) for row in broken] == [("tracking/1_tracking.json", 1, 2, line(2, 1.5)[:-1])]
+    assert read_raw_lines(spark, f"{tmp_path}/tables", "metadata").first().id == 1
