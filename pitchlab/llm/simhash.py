@@ -128,7 +128,7 @@ def _links(distance: int):
             reached, left = [left[0]], left[1:]
             while reached and len(left):
                 one = reached.pop()
-                near = np.bitwise_count(left ^ one) <= distance
+                near = np.bitwise_count((left ^ one).view(np.uint64)) <= distance
                 if near.any():
                     found = left[near]
                     links += [(one, other) for other in found]

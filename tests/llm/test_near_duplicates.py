@@ -50,12 +50,15 @@ def test_close_fingerprints_agree_under_some_mask():
 
 def test_links_connect_all_close_fingerprints(spark):
     rng = random.Random(6)
-    prints = {rng.getrandbits(63) for _ in range(20)}
+    prints = {rng.getrandbits(64) for _ in range(20)}
     for _ in range(6):
-        prints |= {value ^ 1 << rng.randrange(63) for value in list(prints)[:60] for _ in range(2)}
+        prints |= {value ^ 1 << rng.randrange(64) for value in list(prints)[:60] for _ in range(2)}
+    alone = rng.getrandbits(63)
+    prints |= {alone, alone ^ (1 << 63 | 1)}
+    prints = {value - (value >> 63 << 64) for value in prints}
     links = close_pairs(spark.createDataFrame([(value,) for value in prints], "fingerprint long"), 4)
     found = {row.node: row.component for row in connected_components(links).collect()}
-    expected = reached(list(prints), lambda a, b: (a ^ b).bit_count() <= 4)
+    expected = reached(list(prints), lambda a, b: ((a ^ b) % 2**64).bit_count() <= 4)
     assert {value: found.get(value, value) for value in prints} == expected
 
 
