@@ -231,12 +231,17 @@ def distance_matrix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pivot_positions_report(spark: SparkSession, tables_dir: str,
-                           track_ids: Sequence[int] = tuple(range(1, 51))) -> DataFrame:
-    """Wide positions for the requested track ids, by default a game's first 50.
+                           track_ids: Sequence[int] | None = None) -> DataFrame:
+    """Wide positions for the requested track ids, by default for all that occur.
 
-    The request fixes the columns, so they do not grow with the number of games.
+    Track ids are numbered within each game, so all of them together grow with the
+    longest game rather than with the number of games.
     """
-    return spacing.pivot_positions(game_data(spark, tables_dir).clean, list(track_ids))
+    clean = game_data(spark, tables_dir).clean
+    if track_ids is None:
+        found = clean.select("track_id").dropna().distinct().collect()
+        track_ids = sorted(row["track_id"] for row in found)
+    return spacing.pivot_positions(clean, list(track_ids))
 
 
 def player_spread_report(spark: SparkSession, tables_dir: str) -> DataFrame:
