@@ -16,13 +16,20 @@ LETTERS_AND_DIGITS = (*DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQR
 LOCAL = "[A-Za-z0-9._%+-]"
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 EMAIL = rf"(?<!{LOCAL}){LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
 ADDRESS = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3})(?![0-9])"
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}|[0-9]{1,2})"
+GAP = r"[ \u00A0\u202F./()\u2010\u2011\u2013-]{0,3}"
+#: Ten digits in the commonest grouping, or 8 to 15 in any; from the ninth on, another value may begin instead.
+PHONE = (
+    r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+    rf"|\+(?:{GAP}[0-9]){{8}}(?:{GAP}(?!{DATE}|{ADDRESS}|{CARD})[0-9]){{0,7}}(?![0-9])"
+)
 PERSONAL = "|".join([EMAIL, PHONE, ADDRESS, DATE, CARD])
 
 FIRST_DAY, DAYS_LEFT, DAYS_RIGHT = "1900-01-01", 17, 4297  # 17 * 4297 days end on 2099-12-31
+MOST_TRIES = 64
 
 
 def feistel(left: Column, right: Column, change: Sequence[Callable[[Column, Column, Column], Column]]) -> Column:
@@ -99,12 +106,12 @@ def card(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    def renumbered(digits: Column) -> Column:
-        country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-        return let(F.concat(country, permuted(F.right(digits, F.lit(10)), key, DIGITS)), lambda n: filled(value, n))
+    """The country code stays, and a zero in brackets after it."""
+    def renumbered(country: Column) -> Column:
+        rest = F.substr(value, F.length(country) + 1)
+        return let(permuted(digits_of(rest), key, DIGITS), lambda n: F.concat(country, filled(rest, n)))
 
-    return let(digits_of(value), renumbered)
+    return let(F.regexp_extract(value, rf"^{COUNTRY}(?:{GAP}\(0\))?", 0), renumbered)
 
 
 def address(value: Column, key: str) -> Column:
@@ -119,13 +126,28 @@ def date(value: Column, key: str) -> Column:
     def added(size: int) -> Callable[[Column, Column, Column], Column]:
         return lambda half, other, turn: F.pmod(half + F.conv(F.substr(digest(key, turn, other), F.lit(1), F.lit(8)), 16, 10).cast("long"), F.lit(size))
 
-    def moved(pattern: str) -> Column:
-        day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit(pattern))), F.lit(FIRST_DAY).cast("date")).cast("long")
+    def permuted_day(day: Column) -> Column:
         halves = feistel(F.floor(day / DAYS_RIGHT), day % DAYS_RIGHT, (added(DAYS_LEFT), added(DAYS_RIGHT)))
-        new = let(halves, lambda h: (h["x"] * DAYS_RIGHT + h["y"]).cast("int"))
-        return F.when(day.between(0, DAYS_LEFT * DAYS_RIGHT - 1), F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new), pattern)).otherwise(value)
+        return let(halves, lambda h: h["x"] * DAYS_RIGHT + h["y"])
+
+    def as_date(day: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+    def past_twelfth(day: Column) -> Column:
+        """Permute until the day of the month is no month, so the new date can only be read month first."""
+        def again(at: Column, turn: Column) -> Column:
+            return F.when((turn == 1) | (F.dayofmonth(as_date(at)) <= 12), permuted_day(at)).otherwise(at)
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_TRIES)), day, again)
+
+    def moved(pattern: str, change: Callable[[Column], Column] = permuted_day) -> Column:
+        day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit(pattern))), F.lit(FIRST_DAY).cast("date")).cast("long")
+        new = F.date_format(as_date(change(day)), pattern)
+        return F.when(day.between(0, DAYS_LEFT * DAYS_RIGHT - 1), new).otherwise(value)
 
-    return F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("/"), moved("dd/MM/yyyy")).otherwise(moved("dd.MM.yyyy"))
+    month_first = F.substr(value, F.lit(4), F.lit(2)).cast("int") > 12
+    slashes = F.when(month_first, moved("MM/dd/yyyy", past_twelfth)).otherwise(moved("dd/MM/yyyy"))
+    return F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("/"), slashes).otherwise(moved("dd.MM.yyyy"))
 
 
 def email(value: Column, key: str) -> Column:
@@ -146,8 +168,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; other columns stay as they are.
 
-    Covers mail addresses, international phone numbers, IPv4 addresses, dates from
-    1900 to 2099 and payment card numbers. A value is permuted within its format
+    Covers mail addresses, international phone numbers (a plus sign and 8 to 15
+    digits), IPv4 addresses, dates from 1900 to 2099 and payment card numbers. A date
+    with slashes is read month first where it can't be read day first. A value is permuted within its format
     under the secret ``key``: the result is valid again, equal values get equal
     pseudonyms in all documents, and different values different ones. Numbers and
     dates that are not valid, such as card numbers with a wrong check digit, stay.

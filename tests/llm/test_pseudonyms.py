@@ -40,6 +40,25 @@ def test_formats_and_links(spark):
     assert changed(spark, texts, "other")[1] != new[1]
 
 
+def test_phone_numbers_of_any_grouping(spark):
+    phones = ["+44 20 7946 0958", "+33 6 12 34 56 78", "+49 30 12345678", "+442079460958", "+44 (0)20 7946-0958", "+47 22.33.44.55", "+352\u00a027\u00a012\u00a034"]
+    new = changed(spark, [f"call {phone}, or 2024-02-29" for phone in phones] + ["+33 6 12 34 56 78 2024-02-29", "+44 20 7946 0958 192.168.0.1"])
+    found = [text.removeprefix("call ").split(",")[0] for text in new[:7]]
+    for old, one, country in zip(phones, found, ("+44", "+33", "+49", "+44", "+44 (0)", "+47", "+352"), strict=True):
+        assert one.startswith(country) and one != old and re.sub("[0-9]", "9", one) == re.sub("[0-9]", "9", old)
+    assert found[0].replace(" ", "") == found[3] == re.sub(r"\(0\)|[ -]", "", found[4])
+    assert new[7] == f"{found[1]} {new[1].split()[-1]}" and new[8].startswith(f"{found[0]} ")
+
+
+def test_dates_with_the_month_first(spark):
+    days = [datetime.date(1999, 1, 1) + datetime.timedelta(days=i) for i in range(700)]
+    texts = [f"{day:%m/%d/%Y}" for day in days if day.day > 12] + [f"{day:%d/%m/%Y}" for day in days]
+    new = changed(spark, texts)
+    assert all(a != b for a, b in zip(texts, new, strict=True)) and len(set(new)) == len(texts)
+    for old, one in zip(texts, new, strict=True):
+        datetime.datetime.strptime(one, "%m/%d/%Y" if int(old[3:5]) > 12 else "%d/%m/%Y")
+
+
 def test_what_is_not_valid_stays(spark):
     texts = [None, "", "9807915762804490", "256.1.1.1", "2023-02-30", "version 1.2.3", "+1 12", "a@b", "1.2.3.4.5"]
     assert changed(spark, texts) == texts
