@@ -11,6 +11,7 @@ import tiktoken
 
 #: How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 REMEMBERED_WORDS = 200_000
 
 
@@ -23,7 +24,7 @@ class WordTokens(dict):
 
     def __init__(self, ranks: bytes) -> None:
         merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -35,10 +36,10 @@ class WordTokens(dict):
         return ids
 
     def whole(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def ids(self, text: str) -> np.ndarray:
-        """A text's token ids. Special tokens spelled out in a text are ordinary text.
+        """A text's token ids. A special token spelled out in a text is that token's id.
 
         A word after a single space is cut and merged on its own, so its ids are
         remembered; texts with other white space around a space are encoded whole.

@@ -23,14 +23,13 @@ def test_neighbours_on_the_curve_touch(axes, depth):
     assert (np.abs(np.diff(points[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-TEXTS = [None, "", " ", "one", " two  three\n four", "it's a\n\nday \t", "été <|endoftext|> 123,5", "tail ", " x   y"] + [
+TEXTS = [None, "", " ", "one", " two  three\n four", "it's a\n\nday \t", "été <|endoftext|> 123,5", "a<|endoftext|>\n<|endoftext|>b  <|endoftext|>", "tail ", " x   y"] + [
     f"Word{i} " * (i * 7 % 90) for i in range(60)
 ]
 
 
 def test_ids_equal_the_published_tokenizer(spark):
     reference = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-    reference.encode_special_tokens = True
     words = tokenizer(default_ranks())
     for text in TEXTS[1:]:
         assert words.ids(text).tolist() == reference.encode(text, add_special_tokens=False).ids
