@@ -162,10 +162,16 @@ def _links(distance: int):
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` with the smallest id of each near-duplicate group; rows without an id are dropped with their group's others."""
-    groups = near_duplicate_groups(docs, shingle, distance, id_column)
-    keep = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    return docs.join(keep, id_column, "left_semi").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group: that of the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, so ids may be null or repeated.
+    """
+    name = F.col(id_column)
+    row = F.struct(name.isNull().alias("unnamed"), name.alias("id"), F.monotonically_increasing_id().alias("number"))
+    rows = checkpoint(docs.withColumn("_row", row))
+    groups = near_duplicate_groups(rows, shingle, distance, "_row")
+    keep = groups.where(F.col("_row") == F.col("component_id")).select(F.col("_row.number").alias("_kept"))
+    return rows.join(keep, F.col("_row.number") == F.col("_kept"), "left_semi").select(docs.columns)
 
 
 def near_duplicates_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -76,3 +76,9 @@ def test_groups_of_documents(spark):
     assert {i: row.component_id for i, row in found.items()} == expected
     assert {row.doc_id for row in drop_near_duplicates(docs).collect()} == set(expected.values())
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(None, "only one of its kind"), (7, "copied text here"), (7, "copied text here"), (None, "copied text here"), (None, "no id twice"), (None, "no id twice")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
