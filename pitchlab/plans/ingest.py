@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pitchlab.functions.clock import parse_clock
 from pitchlab.lineage import Run
 from pitchlab.operators import games, tracking
-from pitchlab.operators.monitoring import INGEST_STEPS
+from pitchlab.operators.monitoring import INGEST_STEPS, WITHDRAWAL_STEP
+from pitchlab.operators.sizing import small_side
 from pitchlab.plans.workspace import checkpoint
 from pitchlab.schemas import (
     GAME_PLAYERS_SUMMARY_DDL,
@@ -39,6 +40,7 @@ from pitchlab.sources.tables import (
     BUCKET_COLUMN,
     append_new_deliveries,
     backup_raw,
+    compact_published,
     of_games,
     publish_games,
     read_published,
@@ -57,6 +59,10 @@ class Warehouse:
     def raw(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def withdrawals(self) -> str:
+        return f"{self.root}/monitoring/withdrawn_deliveries"
+
     @property
     def tracking(self) -> str:
         return f"{self.root}/curated/game_tracking"
@@ -129,6 +135,62 @@ def _publish_curated(lines: DataFrame, docs: DataFrame, wh: Warehouse, run: Run,
     publish_games(curated.sortWithinPartitions("game_id", "trackable_object", "frame"), wh.tracking, line_games, by_game=True)
 
 
+DELIVERY = ["source_file", "file_modified"]
+WITHDRAWAL_DDL = "kind string, source_file string, file_modified timestamp_ntz, number bigint, withdrawn boolean"
+
+
+def _log_withdrawals(deliveries: DataFrame, wh: Warehouse, withdrawn: bool) -> None:
+    """Note that deliveries (``kind`` and file columns) are withdrawn, or have landed again."""
+    spark, last = deliveries.sparkSession, 0
+    if table_exists(spark, wh.withdrawals):
+        last = spark.read.schema(WITHDRAWAL_DDL).parquet(wh.withdrawals).agg(F.max("number")).first()[0] or 0
+    entries = deliveries.select("kind", *DELIVERY, F.lit(last + 1).cast("bigint").alias("number"), F.lit(withdrawn).alias("withdrawn"))
+    entries.coalesce(1).write.mode("append").parquet(wh.withdrawals)
+
+
+def withdrawn_deliveries(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The deliveries that were withdrawn and have not landed again since."""
+    if not table_exists(spark, wh.withdrawals):
+        return spark.createDataFrame([], WITHDRAWAL_DDL).select("kind", *DELIVERY)
+    log = spark.read.schema(WITHDRAWAL_DDL).parquet(wh.withdrawals)
+    return log.groupBy("kind", *DELIVERY).agg(F.max_by("withdrawn", "number").alias("withdrawn")).where("withdrawn").drop("withdrawn")
+
+
+def _stored_lines(spark: SparkSession, wh: Warehouse, kind: str) -> DataFrame:
+    """The raw backup of one kind, without withdrawn deliveries."""
+    stored = spark.read.parquet(f"{wh.raw}/{kind}").withColumn("game_id", F.col("game_id").cast("bigint"))
+    if not table_exists(spark, wh.withdrawals):
+        return stored
+    gone = withdrawn_deliveries(spark, wh).where(F.col("kind") == kind).select(*DELIVERY)
+    return stored.join(small_side(gone), DELIVERY, "left_anti").select(*stored.columns)
+
+
+def withdraw_deliveries(spark: SparkSession, root: str, deliveries: DataFrame, run: Run) -> None:
+    """Take back faulty deliveries after they were loaded, as if they had never landed.
+
+    ``deliveries`` names them by ``kind``, ``source_file`` and ``file_modified``. The
+    games they touched are built again from the other deliveries in the raw backup, so
+    frames and documents that they had replaced return; other games stay as they are. The
+    backup keeps withdrawn lines, but no later rebuild uses them. A delivery that lands
+    again counts again. Each withdrawal leaves an audit row.
+    """
+    wh, began = Warehouse(root), time.perf_counter()
+    asked = checkpoint(deliveries.select("kind", *DELIVERY).distinct().join(withdrawn_deliveries(spark, wh), ["kind", *DELIVERY], "left_anti"))
+    if asked.isEmpty():
+        return
+    touched = {
+        kind: checkpoint(
+            spark.read.parquet(f"{wh.raw}/{kind}").join(asked.where(F.col("kind") == kind), DELIVERY, "left_semi").select("game_id").distinct()
+        )
+        for kind in ("tracking", "metadata")
+    }
+    _log_withdrawals(asked, wh, withdrawn=True)
+    lines, docs = (of_games(_stored_lines(spark, wh, kind), touched[kind]) for kind in ("tracking", "metadata"))
+    _publish_curated(lines, docs.drop(BUCKET_COLUMN), wh, run, touched["tracking"], touched["metadata"])
+    files = asked.select(F.concat_ws("/", "kind", file_name("source_file")).alias("filename_source"))
+    append_new_audit(spark, audit_rows(files, run, [(WITHDRAWAL_STEP, "withdrawing delivery", "success", time.perf_counter() - began)]), wh)
+
+
 def rebuild_from_backup(spark: SparkSession, root: str, run: Run) -> DataFrame:
     """Replace every curated table with what the raw backup alone gives, and
     return the curated tracking table read back.
@@ -138,8 +200,7 @@ def rebuild_from_backup(spark: SparkSession, root: str, run: Run) -> DataFrame:
     row counts any more. A rebuild that was stopped is simply run again.
     """
     wh = Warehouse(root)
-    docs = spark.read.parquet(f"{wh.raw}/metadata").drop(BUCKET_COLUMN)
-    lines = spark.read.parquet(f"{wh.raw}/tracking").withColumn("game_id", F.col("game_id").cast("bigint"))
+    docs, lines = _stored_lines(spark, wh, "metadata").drop(BUCKET_COLUMN), _stored_lines(spark, wh, "tracking")
     _publish_curated(lines, docs, wh, run)
     return read_published(spark, wh.tracking, GAME_TRACKING_DDL)
 
@@ -152,13 +213,18 @@ def _rebuild_games(spark: SparkSession, wh: Warehouse, batch_tracking: DataFrame
     Repeats of a stored delivery are harmless: deduplication keeps one line
     per frame and one document per game either way.
     """
-    def with_stored(batch: DataFrame, path: str) -> DataFrame:
-        if not table_exists(spark, path):
+    def with_stored(batch: DataFrame, kind: str) -> DataFrame:
+        if not table_exists(spark, f"{wh.raw}/{kind}"):
             return batch
-        return of_games(spark.read.parquet(path), batch).select(*batch.columns).unionByName(batch)
-
-    lines = with_stored(batch_tracking.drop("clock_us"), f"{wh.raw}/tracking")
-    docs = with_stored(batch_metadata, f"{wh.raw}/metadata")
+        return of_games(_stored_lines(spark, wh, kind), batch).select(*batch.columns).unionByName(batch)
+
+    if table_exists(spark, wh.withdrawals):
+        landed = [batch.select(F.lit(kind).alias("kind"), *DELIVERY) for kind, batch in (("tracking", batch_tracking), ("metadata", batch_metadata))]
+        again = checkpoint(withdrawn_deliveries(spark, wh).join(landed[0].union(landed[1]), ["kind", *DELIVERY], "left_semi"))
+        if not again.isEmpty():
+            _log_withdrawals(again, wh, withdrawn=False)
+    lines = with_stored(batch_tracking.drop("clock_us"), "tracking")
+    docs = with_stored(batch_metadata, "metadata")
     _publish_curated(lines, docs, wh, run, batch_tracking, batch_metadata)
 
 
@@ -200,7 +266,7 @@ def ingest_batch(spark: SparkSession, frames: DataFrame, sheets: DataFrame, wh:
         state.clear()
 
     def retire():
-        # Batch input is read in place; the streaming job archives its files.
+        # Batch input is read in place and stays there; streaming jobs copy their files to an archive.
         return None
 
     actions = {10: extract, 20: stage, 30: transform, 40: back_up, 50: clear, 60: retire}
@@ -238,3 +304,16 @@ def read_curated(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "game_summary": read_published(spark, wh.game_summary, GAME_SUMMARY_DDL),
         "game_players_summary": read_published(spark, wh.game_players_summary, GAME_PLAYERS_SUMMARY_DDL),
     }
+
+
+def compact_curated(spark: SparkSession, root: str) -> list[str]:
+    """Store each game's current rows once in all three curated tables, for fast reads after many loads.
+
+    Returns the folders of replaced versions that earlier processes wrote; they are not removed.
+    """
+    wh = Warehouse(root)
+    return [
+        *compact_published(spark, wh.tracking, GAME_TRACKING_DDL, ["trackable_object", "frame"], by_game=True),
+        *compact_published(spark, wh.game_summary, GAME_SUMMARY_DDL, []),
+        *compact_published(spark, wh.game_players_summary, GAME_PLAYERS_SUMMARY_DDL, ["player_id"]),
+    ]

@@ -7,7 +7,8 @@ job writes under a new folder in the session's checkpoint folder (see
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,16 @@ from pyspark.sql import functions as F
 from pitchlab.lineage import DEFAULT_RUN, Run
 from pitchlab.operators import games, kinematics
 from pitchlab.operators.games import GAME_SUMMARY_SQL
-from pitchlab.plans.ingest import Warehouse, ingest_batch, ingest_games, rebuild_from_backup
+from pitchlab.operators.monitoring import column_fill
+from pitchlab.plans.ingest import (
+    Warehouse,
+    compact_curated,
+    ingest_batch,
+    ingest_games,
+    read_curated,
+    rebuild_from_backup,
+    withdraw_deliveries,
+)
 from pitchlab.plans.model import GameData
 from pitchlab.plans.workspace import work_dir
 from pitchlab.schemas import (
@@ -27,7 +37,7 @@ from pitchlab.schemas import (
     column_names,
 )
 from pitchlab.sources import tables
-from pitchlab.sources.landing import load_landing, read_metadata, read_tracking
+from pitchlab.sources.landing import Landing, load_landing, read_metadata, read_tracking
 
 
 def midpoint_cutoff(sheets: DataFrame) -> datetime:
@@ -93,6 +103,44 @@ def rebuild_from_backup_job(spark: SparkSession, tables_dir: str, run: Run = DEF
     return rebuild_from_backup(spark, root, run)
 
 
+def compact_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every calendar month of deliveries as a run of its own, then compact the
+    curated tables; return the curated tracking table."""
+    landing, root = load_landing(spark, tables_dir), work_dir(spark, "warehouse")
+    month = F.date_trunc("month", F.col("file_modified")).cast("timestamp_ntz")
+    landed = landing.frames.select(month.alias("month")).union(landing.sheets.select(month)).distinct()
+    for (begun,) in sorted(landed.collect()):
+        frames, sheets = (df.where(month == _ntz(begun)) for df in (landing.frames, landing.sheets))
+        ingest_batch(spark, frames, sheets, Warehouse(root), Run(f"{begun:%Y%m}".zfill(20), begun + timedelta(days=31)))
+    compact_curated(spark, root)
+    return read_curated(spark, root)["game_tracking"]
+
+
+def load_report_job(spark: SparkSession, tables_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Ingest every landed line and report size and fill of the curated tables' columns."""
+    landing, root = load_landing(spark, tables_dir), work_dir(spark, "warehouse")
+    ingest_batch(spark, landing.frames, landing.sheets, Warehouse(root), run)
+    return reduce(DataFrame.unionByName, [column_fill(table, name) for name, table in read_curated(spark, root).items()])
+
+
+def replaced_deliveries(landing: Landing) -> DataFrame:
+    """The earliest delivery of every file that was delivered more than once."""
+    found = []
+    for kind, lines in (("tracking", landing.frames), ("metadata", landing.sheets)):
+        times = lines.groupBy("source_file").agg(F.min("file_modified").alias("file_modified"), F.max("file_modified").alias("last"))
+        found.append(times.where("file_modified < last").select(F.lit(kind).alias("kind"), "source_file", "file_modified"))
+    return found[0].unionByName(found[1])
+
+
+def withdraw_delivery_job(spark: SparkSession, tables_dir: str, deliveries: DataFrame | None = None, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Ingest every landed line, take back the given deliveries (by default those that a
+    later one corrects), and return the curated tracking table."""
+    landing, root = load_landing(spark, tables_dir), work_dir(spark, "warehouse")
+    ingest_batch(spark, landing.frames, landing.sheets, Warehouse(root), run)
+    withdraw_deliveries(spark, root, replaced_deliveries(landing) if deliveries is None else deliveries, run)
+    return read_curated(spark, root)["game_tracking"]
+
+
 def audit_steps_job(spark: SparkSession, tables_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Ingest every landed line and return the audit rows of that run."""
     landing = load_landing(spark, tables_dir)

@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlab.functions.clock import is_valid_clock, parse_clock
+from pitchlab.operators.sizing import small_side
+from pitchlab.plans.workspace import work_dir
 from pitchlab.schemas import (
     EVENT_DDL,
     LANDED_METADATA_DDL,
@@ -77,49 +79,44 @@ def load_landing(spark: SparkSession, tables_dir: str) -> Landing:
     return Landing(spark, tables_dir)
 
 
-def _json_lines(spark: SparkSession, paths, kind: str) -> DataFrame:
-    """Each line of newline-delimited JSON deliveries with its parsed columns in ``j``.
+def read_json_deliveries(spark: SparkSession, paths, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of newline-delimited JSON deliveries of one kind, and those that do not parse.
 
-    A file is one delivery of one game, so reading it whole yields exact line
-    numbers; its size is bounded by one game. ``j.broken`` holds the text of a line
-    that does not parse.
+    Each line is parsed once, with the fixed schema of its kind (no inference), and gets
+    the three file columns. ``file_modified`` is the file's modification time as a UTC
+    wall-clock value. Lines that do not parse come as quarantine rows with the reason
+    ``bad_json``. Blank lines are left out but counted.
+
+    Large files are read in several splits. A line's number is its place in its split plus
+    the lines of the splits before. The parsed lines are stored first, so that both are
+    taken from the same splits, even if the number of executors changes in between.
     """
     if kind not in KINDS:
         raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")
     line_ddl = TRACKING_LINE_DDL if kind == "tracking" else METADATA_LINE_DDL
     session_tz = spark.conf.get("spark.sql.session.timeZone")
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    lines = spark.read.text(paths, wholetext=True).select(
+    path = work_dir(spark, f"json_{kind}")
+    spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.convert_timezone(F.lit(session_tz), F.lit("UTC"), modified).alias("file_modified"),
-        F.posexplode(F.split("value", "\n")).alias("pos", "text"),
-    ).where(F.length(F.regexp_replace("text", r"\s", "")) > 0)
-    return lines.select(
-        "source_file",
-        "file_modified",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.from_json("text", f"{line_ddl}, broken string", {"columnNameOfCorruptRecord": "broken"}).alias("j"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        (F.length(F.regexp_replace("value", r"\s", "")) == 0).alias("blank"),
+        F.from_json("value", f"{line_ddl}, broken string", {"columnNameOfCorruptRecord": "broken"}).alias("j"),
+    ).write.parquet(path)
+    lines = spark.read.parquet(path)
+    before = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("source_file", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines")).select(
+        "source_file", "split", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("shift")
     )
-
-
-def read_landed_json(spark: SparkSession, paths, kind: str) -> DataFrame:
-    """Read newline-delimited JSON deliveries of one kind.
-
-    Each line is parsed with the fixed schema of its kind (no inference) and
-    gets the three file columns. ``file_modified`` is the file's modification
-    time as a UTC wall-clock value. Lines that do not parse are left to
-    :func:`broken_json_lines`.
-    """
-    good = _json_lines(spark, paths, kind).where("j.broken IS NULL")
-    return good.select("source_file", "file_modified", "line_no", "j.*").drop("broken")
-
-
-def broken_json_lines(spark: SparkSession, paths, kind: str) -> DataFrame:
-    """The lines that do not parse, as quarantine rows with the reason ``bad_json``."""
-    return _json_lines(spark, paths, kind).where("j.broken IS NOT NULL").select(
+    numbered = lines.where("NOT blank").join(small_side(splits), ["source_file", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))
+    good = numbered.where("j.broken IS NULL").select("source_file", "file_modified", "line_no", "j.*").drop("broken")
+    broken = numbered.where("j.broken IS NOT NULL").select(
         F.lit(kind).alias("kind"), "source_file", "file_modified", "line_no",
         F.lit("bad_json").alias("reason"), F.col("j.broken").alias("raw_value"),
     )
+    return good, broken
 
 
 def file_name(source_file) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -23,6 +23,12 @@ BUCKET_COLUMN = "game_bucket"
 DEFAULT_BUCKETS = 64
 VERSION_DDL = "game_id bigint, number bigint, version string"
 
+# Replaced games that a reader leaves out by literal filters; beyond that it joins to the list of versions.
+LITERAL_GAMES = 2_000
+
+# Version folders that this process has written. Only these are ever removed.
+_written: set[str] = set()
+
 # Writers of per-game partitions spread each game over this many tasks, so a
 # game with an outsized share of the rows is still written in parallel.
 GAME_WRITE_SPREAD = 8
@@ -75,12 +81,13 @@ def publish_games(rows: DataFrame, path: str, games: DataFrame | None = None, by
     nothing, and a stop at any point leaves the earlier rows in place. A game of
     ``games`` without new rows becomes empty; without ``games`` every game is
     replaced. ``by_game`` lays the rows out in one folder per game. Earlier versions
-    stay on disk. One job at a time may write to a table.
+    stay on disk until :func:`compact_published` runs. One job at a time may write to a table.
     """
     spark, version = rows.sparkSession, f"v{uuid.uuid4().hex}"
     folder = f"{path}/rows/version={version}"
     writer = rows.write.partitionBy("game_id") if by_game else rows.write
     writer.parquet(folder)
+    _written.add(folder)
     replaced = spark.read.schema("game_id bigint").parquet(folder)
     last = 0
     if table_exists(spark, f"{path}/versions"):
@@ -93,15 +100,63 @@ def publish_games(rows: DataFrame, path: str, games: DataFrame | None = None, by
     entries.coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 
+def _current_versions(spark: SparkSession, path: str) -> tuple[DataFrame, list[str], list[Row]]:
+    """Each game's current version, the versions that hold current rows, and the games replaced within those."""
+    known = spark.read.schema(VERSION_DDL).parquet(f"{path}/versions")
+    current = known.groupBy("game_id").agg(F.max_by("version", "number").alias("version"))
+    live = sorted(row["version"] for row in current.select("version").distinct().collect())
+    older = known.where(F.col("version").isin(live)).join(current, ["game_id", "version"], "left_anti")
+    return current, live, older.select("version", "game_id").distinct().limit(LITERAL_GAMES + 1).collect()
+
+
 def read_published(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
-    """Each game's latest rows in a table written by :func:`publish_games`."""
-    versions = spark.read.schema(VERSION_DDL).parquet(f"{path}/versions")
-    current = versions.groupBy("game_id").agg(F.max_by("version", "number").alias("version"))
+    """Each game's latest rows in a table written by :func:`publish_games`.
+
+    Only folders of versions that hold current rows are opened, and games replaced since
+    are left out by filters on the folder names, so replaced rows are not read.
+    """
+    current, live, older = _current_versions(spark, path)
     reader = spark.read if ddl is None else spark.read.schema(struct_type(f"{ddl}, version string"))
-    rows = reader.parquet(f"{path}/rows").join(current, ["game_id", "version"], "left_semi").drop("version")
+    if live:
+        rows = reader.option("basePath", f"{path}/rows").parquet(*[f"{path}/rows/version={version}" for version in live])
+    else:
+        rows = reader.parquet(f"{path}/rows").limit(0)
+    if len(older) > LITERAL_GAMES:
+        rows = rows.join(current, ["game_id", "version"], "left_semi")
+    else:
+        for version in sorted({row["version"] for row in older}):
+            games = [row["game_id"] for row in older if row["version"] == version]
+            rows = rows.where((F.col("version") != version) | ~F.col("game_id").isin(games))
+    rows = rows.drop("version")
     return rows if ddl is None else rows.select(*struct_type(ddl).fieldNames())
 
 
+def compact_published(spark: SparkSession, path: str, ddl: str, order: list[str], by_game: bool = False) -> list[str]:
+    """Store a published table's current rows once, in few files, and remove the versions they replace.
+
+    The rows are published as one new version, so readers see the same table before,
+    during and after, and a stop at any point leaves it complete. A table that is
+    compact already stays as it is. Readers that opened the table before must have
+    finished. Only folders written by this process are removed; the others that no
+    reader needs any more are returned, for whoever owns them to clear.
+    """
+    _, live, older = _current_versions(spark, path)
+    if len(live) > 1 or older:
+        rows = read_published(spark, path, ddl)
+        # A game is bounded by the length of a match, so one task can write it into one file.
+        publish_games(rows.repartition("game_id").sortWithinPartitions("game_id", *order), path, by_game=by_game)
+        _, live, _ = _current_versions(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(hadoop(f"{path}/rows"))]
+    unused = [f"{path}/rows/{name}" for name in names if name.startswith("version=") and name.removeprefix("version=") not in live]
+    for folder in _written.intersection(unused):
+        files.delete(hadoop(folder), True)
+        _written.discard(folder)
+        unused.remove(folder)
+    return unused
+
+
 def conform_batch(df: DataFrame, ddl: str) -> DataFrame:
     """Bind a batch to a declared schema by column name.
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from pitchlab.plans.ingest import Warehouse, read_curated
 from pitchlab.schemas import LANDED_TRACKING_DDL
-from pitchlab.sources.landing import broken_json_lines, read_landed_json, read_landed_table
+from pitchlab.sources.landing import read_json_deliveries, read_landed_table
 from pitchlab.sources.tables import read_published
 from pitchlab.streaming.jobs import ingest_incremental, ingest_json_folder, merge_latest, read_raw_lines
-from pitchlab.streaming.sources import process_deliveries
+from pitchlab.streaming.sources import archive_deliveries, process_deliveries
 
 
 def line(frame: int, x: float) -> str:
@@ -30,11 +30,15 @@ def test_json_lines_are_numbered_and_broken_ones_set_apart(spark, tmp_path):
     # Deliberately broken lines, made up for the test.
     lines = [line(1, 0.5), "", '{"frame": 2, "data": [', line(3, 1.5), "not json"] + [line(i % 60, 2.0) for i in range(50_000)]
     land(tmp_path / "1_tracking.json", lines, 1_700_000_000)
-    good = read_landed_json(spark, str(tmp_path), "tracking")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")  # The file is read in many splits.
+    try:
+        good, broken = read_json_deliveries(spark, str(tmp_path), "tracking")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert good.columns[:3] == ["source_file", "file_modified", "line_no"]
     numbers = [row.line_no for row in good.select("line_no").orderBy("line_no").collect()]
     assert numbers == [1, 4, *range(6, 50_006)]
-    broken = broken_json_lines(spark, str(tmp_path), "tracking").orderBy("line_no").collect()
+    broken = broken.orderBy("line_no").collect()
     assert [(row.line_no, row.reason, row.raw_value) for row in broken] == [(3, "bad_json", lines[2]), (5, "bad_json", "not json")]
 
 
@@ -88,6 +92,35 @@ def test_a_corrected_file_replaces_its_frames(spark, tmp_path):
     assert [tuple(row) for row in reasons] == [("bad_json", 3)]
 
 
+def test_processed_files_are_archived_once_even_after_a_stop(spark, tmp_path):
+    state, archive = f"{tmp_path}/state", f"{tmp_path}/archive"
+
+    def run() -> None:
+        process_deliveries(spark, f"{tmp_path}/landing", state, "archived", lambda paths, batch_id: None)
+
+    def archived() -> list[tuple[str, bytes]]:
+        rows = spark.read.parquet(archive).collect()
+        return sorted((os.path.basename(row.path), bytes(row.content)) for row in rows)
+
+    landing = tmp_path / "landing"
+    land(landing / "1_tracking.json", ["é", "last"], 1_700_000_000)
+    archive_deliveries(spark, state, archive)  # Nothing is processed yet.
+    run()  # Stopped here, before the archive step.
+    land(landing / "2_tracking.json", ["b"], 1_700_000_000)
+    run()
+    archive_deliveries(spark, state, archive)
+    both = [("1_tracking.json", "é\nlast\n".encode()), ("2_tracking.json", b"b\n")]
+    assert archived() == both
+    archive_deliveries(spark, state, archive)
+    assert archived() == both
+    land(landing / "1_tracking.json", ["c"], 1_700_000_900)
+    archive_deliveries(spark, state, archive)  # The corrected file is not processed yet.
+    assert archived() == both
+    run()
+    archive_deliveries(spark, state, archive)
+    assert archived() == sorted([*both, ("1_tracking.json", b"c\n")]) and len(list(landing.iterdir())) == 2
+
+
 def test_merging_events_leaves_other_games_files_alone(spark, tmp_path):
     def merge(rows: list[tuple]) -> None:
         merge_latest(spark.createDataFrame(rows, "event_id long, revision long, game_id long"), f"{tmp_path}/events")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.lineage import Run
 from pitchlab.operators import games
-from pitchlab.plans.ingest import Warehouse, ingest_batch, read_curated, rebuild_from_backup
+from pitchlab.plans.ingest import Warehouse, ingest_batch, read_curated, rebuild_from_backup, withdraw_deliveries
 from pitchlab.schemas import (
     GAME_PLAYERS_SUMMARY_DDL,
     GAME_SUMMARY_DDL,
@@ -20,7 +20,7 @@ from pitchlab.schemas import (
 )
 from pitchlab.sources import tables
 from pitchlab.sources.landing import load_landing, read_metadata, read_tracking
-from tests.fixtures import DELIVERED, document, frames_df, player, sheets_df, tiny_game, tracking_line
+from tests.fixtures import DELIVERED, document, frames_df, player, sample, sheets_df, tiny_game, tracking_line
 
 RUN_A = Run("aaaaaaaaaaaaaaaaaaaa", datetime(2026, 1, 1))
 RUN_B = Run("bbbbbbbbbbbbbbbbbbbb", datetime(2026, 1, 2))
@@ -181,3 +181,80 @@ def test_other_games_backup_is_not_read(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(game_id" in read._jdf.queryExecution().toString()
     tables.append_new_deliveries(lines.where("game_id < 2"), path, ["game_id"])
     assert spark.read.parquet(path).count() == 15
+
+
+def published_files(table) -> set[str]:
+    return {path.split("/rows/")[1].split("/")[0] for path in table.inputFiles()}
+
+
+def test_readers_open_only_current_versions(spark):
+    path = fresh() + "/t"
+
+    def publish(rows: list[tuple], by_game: bool = True) -> None:
+        table = spark.createDataFrame(rows, "game_id long, x long")
+        tables.publish_games(table, path, table, by_game=by_game)
+
+    publish([(1, 10), (2, 20), (3, 30)])
+    publish([(1, 11), (1, 12)])
+    publish([(1, 13)])
+    table = tables.read_published(spark, path, "game_id bigint, x bigint")
+    assert sorted(map(tuple, table.collect())) == [(1, 13), (2, 20), (3, 30)]
+    assert len(published_files(table)) == 2
+    # The replaced game of the first version is left out by folder names, not by a join.
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "PartitionFilters: [(NOT" in plan
+
+    unused = tables.compact_published(spark, path, "game_id bigint, x bigint", ["x"], by_game=True)
+    again = tables.read_published(spark, path, "game_id bigint, x bigint")
+    assert unused == [] and sorted(map(tuple, again.collect())) == [(1, 13), (2, 20), (3, 30)]
+    assert spark.read.parquet(f"{path}/rows").count() == 3 and len(again.inputFiles()) == 3
+    files = again.inputFiles()
+    tables.compact_published(spark, path, "game_id bigint, x bigint", ["x"], by_game=True)
+    assert tables.read_published(spark, path, "game_id bigint, x bigint").inputFiles() == files
+    publish([(2, 21)])
+    assert sorted(map(tuple, tables.read_published(spark, path, "game_id bigint, x bigint").collect())) == [(1, 13), (2, 21), (3, 30)]
+
+
+def test_compaction_leaves_folders_of_other_processes(spark, monkeypatch):
+    path = fresh() + "/t"
+    rows = spark.createDataFrame([(1, 10)], "game_id long, x long")
+    tables.publish_games(rows, path)
+    monkeypatch.setattr(tables, "_written", set())
+    tables.publish_games(rows, path)
+    unused = tables.compact_published(spark, path, "game_id bigint, x bigint", [])
+    assert len(unused) == 1 and spark.read.parquet(unused[0]).count() == 1
+    assert tables.read_published(spark, path).count() == 1
+
+
+def test_withdrawn_deliveries_never_happened(spark):
+    later = DELIVERED + timedelta(days=3)
+    source = "landing/tracking/10000_tracking.json"
+
+    def lines(frames: list[int], x: float, modified=DELIVERED, name: str = source):
+        return [tracking_line(at, f"00:00:0{at}.00", 1, at, [sample(x, 0.0, 101)], modified=modified, source=name) for at in frames]
+
+    other = lines([1], 5.0, name="landing/tracking/20000_tracking.json")
+    first, second = lines([1, 2], 1.0), lines([2, 3], 2.0, later)
+    docs = sheets_df(spark, [document(10000, [], scores=(1, 1)), document(10000, [], scores=(2, 0), modified=later)])
+    root = fresh()
+    ingest_batch(spark, frames_df(spark, first + second + other), docs, Warehouse(root), RUN_A)
+
+    def stored() -> list[tuple]:
+        return sorted((row.game_id, row.frame, row.x) for row in read_curated(spark, root)["game_tracking"].collect())
+
+    def withdraw(kind: str, name: str, modified) -> None:
+        wanted = spark.createDataFrame([(kind, name, modified)], "kind string, source_file string, file_modified timestamp_ntz")
+        withdraw_deliveries(spark, root, wanted, RUN_B)
+
+    assert stored() == [(10000, 1, 1.0), (10000, 2, 2.0), (10000, 3, 2.0), (20000, 1, 5.0)]
+    withdraw("tracking", source, later)
+    withdraw("tracking", source, later)
+    assert stored() == [(10000, 1, 1.0), (10000, 2, 1.0), (20000, 1, 5.0)]
+    assert {row.game_id: row.tec_id for row in read_curated(spark, root)["game_tracking"].collect()} == {10000: RUN_B.tec_id, 20000: RUN_A.tec_id}
+    withdraw("metadata", docs.first().source_file, later)
+    assert read_curated(spark, root)["game_summary"].first().home_team_score == 1
+    rebuild_from_backup(spark, root, RUN_B)
+    assert stored() == [(10000, 1, 1.0), (10000, 2, 1.0), (20000, 1, 5.0)]
+    assert spark.read.parquet(Warehouse(root).audit).where("step_id = 70").count() == 2
+    ingest_batch(spark, frames_df(spark, second), docs.limit(0), Warehouse(root), RUN_A)
+    assert stored() == [(10000, 1, 1.0), (10000, 2, 2.0), (10000, 3, 2.0), (20000, 1, 5.0)]
