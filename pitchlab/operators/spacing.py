@@ -438,7 +438,7 @@ FROM p a JOIN p b ON a.game_id = b.game_id AND a.frame = b.frame AND b.trackable
 
 
 # Per (game, object): its team and side, when the team is one of the game's two.
-_OBJECT_SIDES_SQL = f"""
+OBJECT_SIDES_SQL = f"""
 SELECT o.game_id, o.trackable_object, o.team_id,
        CASE WHEN o.team_id = g.home_team_id THEN 'home' WHEN o.team_id = g.away_team_id THEN 'away' END AS side
 FROM ({OBJECT_PLAYERS_SQL}) o
@@ -447,15 +447,15 @@ JOIN (SELECT game_id, home_team.id AS home_team_id, away_team.id AS away_team_id
 WHERE o.team_id = g.home_team_id OR o.team_id = g.away_team_id
 """
 
-_PLAYER_ROWS_SQL = f"""
+PLAYER_ROWS_SQL = f"""
 SELECT * FROM ({CLEAN_TRACKING_SQL}) c
 WHERE NOT is_ball AND trackable_object IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
 """
 
 TEAM_SPREAD_SQL = f"""
 WITH p AS (
-  SELECT r.*, s.team_id FROM ({_PLAYER_ROWS_SQL}) r
-  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+  SELECT r.*, s.team_id FROM ({PLAYER_ROWS_SQL}) r
+  JOIN ({OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
 ), n AS (
   SELECT game_id, team_id, frame, any_value(period) AS period, any_value(clock_us) AS clock_us,
          count(*) AS players
@@ -475,8 +475,8 @@ FROM n LEFT JOIN d ON n.game_id = d.game_id AND n.team_id = d.team_id AND n.fram
 LINE_HEIGHT_SQL = f"""
 WITH p AS (
   SELECT r.game_id, r.frame, r.period, r.clock_us, r.trackable_object, r.x, s.team_id, s.side
-  FROM ({_PLAYER_ROWS_SQL}) r
-  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+  FROM ({PLAYER_ROWS_SQL}) r
+  JOIN ({OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
 ), g AS (
   SELECT game_id, home_team_side[1] AS h1, home_team_side[2] AS h2 FROM ({LATEST_DOCUMENTS_SQL}) d
 ), o AS (
@@ -504,8 +504,8 @@ FROM r GROUP BY game_id, team_id, frame, period, clock_us
 PRESSING_SQL = f"""
 WITH p AS (
   SELECT r.game_id, r.frame, r.period, r.trackable_object, r.x, r.y, r.possession_trackable_object, s.side
-  FROM ({_PLAYER_ROWS_SQL}) r
-  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+  FROM ({PLAYER_ROWS_SQL}) r
+  JOIN ({OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
 ), f AS (
   SELECT DISTINCT game_id, frame, period, side AS carrier_side
   FROM p WHERE trackable_object = possession_trackable_object
@@ -531,8 +531,8 @@ GROUP BY 1, 2, 3
 
 PRESSING_EPISODES_SQL = f"""
 WITH p AS (
-  SELECT r.*, s.side FROM ({_PLAYER_ROWS_SQL}) r
-  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+  SELECT r.*, s.side FROM ({PLAYER_ROWS_SQL}) r
+  JOIN ({OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
 ), n AS (
   SELECT c.game_id, c.frame, any_value(o.side) AS presses
   FROM p c JOIN p o ON c.game_id = o.game_id AND c.frame = o.frame AND o.side <> c.side
@@ -543,7 +543,7 @@ WITH p AS (
   SELECT k.game_id, k.period, k.frame, k.clock_us, n.presses, h.side AS holder
   FROM ({KEPT_LINES_SQL}) k
   LEFT JOIN n ON k.game_id = n.game_id AND k.frame = n.frame
-  LEFT JOIN ({_OBJECT_SIDES_SQL}) h
+  LEFT JOIN ({OBJECT_SIDES_SQL}) h
     ON k.game_id = h.game_id AND struct_extract(k.possession, 'trackable_object') = h.trackable_object
   WHERE k.period IS NOT NULL AND k.clock_us IS NOT NULL
 ), r AS (
@@ -566,8 +566,8 @@ FROM e JOIN (SELECT game_id, home_team.id AS home_team_id, away_team.id AS away_
 
 NEAREST_OPPONENT_SQL = f"""
 WITH p AS (
-  SELECT r.*, s.team_id, s.side FROM ({_PLAYER_ROWS_SQL}) r
-  JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+  SELECT r.*, s.team_id, s.side FROM ({PLAYER_ROWS_SQL}) r
+  JOIN ({OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
 ), c AS (
   SELECT a.game_id, a.frame, a.trackable_object, a.team_id, a.x, a.y, a.side,
          b.trackable_object AS opponent_object,
@@ -581,7 +581,7 @@ FROM c GROUP BY game_id, frame, trackable_object, team_id, x, y, side
 
 PLAYER_SPREAD_SQL = f"""
 WITH p AS (
-  SELECT * FROM ({_PLAYER_ROWS_SQL}) r WHERE period IS NOT NULL AND clock_us IS NOT NULL
+  SELECT * FROM ({PLAYER_ROWS_SQL}) r WHERE period IS NOT NULL AND clock_us IS NOT NULL
 ), b AS (
   SELECT game_id, frame, x AS bx, y AS by FROM ({BALL_POSITIONS_SQL}) bp
 ), s AS (
@@ -607,8 +607,8 @@ TEAM_SHAPE_SQL = f"""
 SELECT r.game_id, s.team_id, r.frame, any_value(r.period) AS period, any_value(r.clock_us) AS clock_us,
        count(*) AS players, avg(r.x) AS centroid_x, avg(r.y) AS centroid_y,
        max(r.x) - min(r.x) AS length, max(r.y) - min(r.y) AS width
-FROM ({_PLAYER_ROWS_SQL}) r
-JOIN ({_OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
+FROM ({PLAYER_ROWS_SQL}) r
+JOIN ({OBJECT_SIDES_SQL}) s ON r.game_id = s.game_id AND r.trackable_object = s.trackable_object
 GROUP BY r.game_id, s.team_id, r.frame
 """
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from pitchlab.lineage import DEFAULT_RUN, Run
 from pitchlab.operators import games, kinematics
-from pitchlab.operators.games import GAME_SUMMARY_SQL
+from pitchlab.operators.games import GAME_PLAYERS_SUMMARY_SQL, GAME_SUMMARY_SQL
 from pitchlab.operators.monitoring import column_fill
+from pitchlab.operators.tracking import CURATED_TRACKING_SQL
 from pitchlab.plans.ingest import (
     Warehouse,
     compact_curated,
@@ -261,3 +262,22 @@ UNION ALL
 SELECT 'metadata', CAST(0 AS BIGINT),
        (SELECT count(*) FROM information_schema.columns WHERE table_name = 'match_sheets')
 """
+
+
+def _fill_sql(name: str, ddl: str, rows: str) -> str:
+    columns = [field.split()[0] for field in ddl.split(", ")]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, '{column}' AS column_name, {at} AS position, count(*) AS table_rows, "
+        f"{len(columns)} AS table_columns, count(*) FILTER (WHERE {column} IS NULL) AS nulls FROM {rows}"
+        for at, column in enumerate(columns, 1)
+    )
+
+
+LOAD_REPORT_SQL = f"""
+WITH tracks AS MATERIALIZED ({CURATED_TRACKING_SQL}), summaries AS ({GAME_SUMMARY_SQL}), players AS ({GAME_PLAYERS_SUMMARY_SQL})
+{_fill_sql("game_tracking", GAME_TRACKING_DDL, "tracks")}
+UNION ALL
+{_fill_sql("game_summary", GAME_SUMMARY_DDL, "summaries")}
+UNION ALL
+{_fill_sql("game_players_summary", GAME_PLAYERS_SUMMARY_DDL, "players")}
+"""

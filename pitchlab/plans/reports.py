@@ -22,8 +22,10 @@ from pitchlab.operators import (
     monitoring,
     possession,
     repair,
+    sides,
     similarity,
     spacing,
+    standings,
     tracking,
 )
 from pitchlab.operators.kinematics import KINEMATICS_COLUMNS
@@ -231,15 +233,12 @@ def distance_matrix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pivot_positions_report(spark: SparkSession, tables_dir: str,
-                           track_ids: Sequence[int] | None = None) -> DataFrame:
-    """Wide positions for the requested track ids, by default for all that occur.
-
-    Track ids are numbered within each game, so all of them together grow with the
-    longest game rather than with the number of games.
-    """
+                           track_ids: Sequence[int] | None = None, most: int = 50) -> DataFrame:
+    """Wide positions for the requested track ids, by default for the ``most`` that
+    have the most samples, so the width does not grow with the data."""
     clean = game_data(spark, tables_dir).clean
     if track_ids is None:
-        found = clean.select("track_id").dropna().distinct().collect()
+        found = clean.groupBy("track_id").count().dropna().orderBy(F.desc("count"), "track_id").limit(most).collect()
         track_ids = sorted(row["track_id"] for row in found)
     return spacing.pivot_positions(clean, list(track_ids))
 
@@ -377,3 +376,14 @@ def formation_clusters_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
     g = game_data(spark, tables_dir)
     return formation_clusters(g.kin, g.object_teams, g.summary)
+
+
+def attack_sides_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each half's attack direction from tracking, against the match documents."""
+    g = game_data(spark, tables_dir)
+    return sides.attack_sides(g.team_frames, g.summary)
+
+
+def standings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The league table after every round."""
+    return standings.standings(game_data(spark, tables_dir).summary)

@@ -52,14 +52,17 @@ def test_pivot_holds_the_positions_of_the_requested_ids(spark, tiny_tables):
         assert abs(wide.selectExpr(f"sum(x_{one})").first()[0] - expected) < 1e-6
 
 
-def test_pivot_holds_all_positions_by_default(spark, tiny_tables):
+def test_pivot_takes_the_commonest_track_ids_by_default(spark, tiny_tables):
     from pitchlab.plans.model import GameData
     from pitchlab.sources.landing import load_landing
 
     clean = GameData(load_landing(spark, tiny_tables)).clean.where("track_id IS NOT NULL")
     cells = clean.groupBy("game_id", "clock_us", "trackable_object", "frame", "track_id").agg({"x": "max"})
-    expected = {row[0]: row[1] for row in cells.groupBy("track_id").agg({"max(x)": "sum"}).collect()}
-    wide = reports.pivot_positions_report(spark, tiny_tables)
-    assert wide.columns[4:] == [f"{axis}_{one}" for one in sorted(expected) for axis in "xy"]
-    sums = wide.selectExpr(*[f"sum(x_{one}) AS `{one}`" for one in expected]).first()
-    assert any(expected.values()) and all(abs(sums[str(one)] - (total or 0)) < 1e-6 for one, total in expected.items())
+    sums = {row[0]: row[1] for row in cells.groupBy("track_id").agg({"max(x)": "sum"}).collect()}
+    counts = {row[0]: row[1] for row in clean.groupBy("track_id").count().collect()}
+    for most in (5, 50):
+        expected = sorted(sorted(counts, key=lambda one: (-counts[one], one))[:most])
+        wide = reports.pivot_positions_report(spark, tiny_tables, most=most)
+        assert wide.columns[4:] == [f"{axis}_{one}" for one in expected for axis in "xy"]
+        found = wide.selectExpr(*[f"sum(x_{one}) AS `{one}`" for one in expected]).first()
+        assert any(found) and all(abs(found[str(one)] - (sums[one] or 0)) < 1e-6 for one in expected)

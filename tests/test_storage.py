@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitchlab.lineage import Run
 from pitchlab.operators import games
 from pitchlab.plans.ingest import Warehouse, ingest_batch, read_curated, rebuild_from_backup, withdraw_deliveries
+from pitchlab.plans.jobs import GAME_HEADER_TRANSFORM, compact_tables_job, ingest_games_job, run_sql
 from pitchlab.schemas import (
     GAME_PLAYERS_SUMMARY_DDL,
     GAME_SUMMARY_DDL,
@@ -258,3 +259,23 @@ def test_withdrawn_deliveries_never_happened(spark):
     assert spark.read.parquet(Warehouse(root).audit).where("step_id = 70").count() == 2
     ingest_batch(spark, frames_df(spark, second), docs.limit(0), Warehouse(root), RUN_A)
     assert stored() == [(10000, 1, 1.0), (10000, 2, 2.0), (10000, 3, 2.0), (20000, 1, 5.0)]
+
+
+def test_a_stored_transform_runs_for_one_game(spark):
+    docs = sheets_df(spark, [document(10000, [], scores=(2, 1)), document(20000, [], scores=(0, 3))])
+
+    def run(game_id: int | None) -> list[tuple]:
+        views = {"documents": games.latest_documents(read_metadata(docs))}
+        rows = run_sql(spark, GAME_HEADER_TRANSFORM, views, tec_id=RUN_A.tec_id, created_at="2026-01-01 00:00:00", game_id=game_id)
+        return sorted((row.game_id, row.home_team_score, row.away_team_score, row.tec_id, row.created_at) for row in rows.collect())
+
+    second = (20000, 0, 3, RUN_A.tec_id, RUN_A.created_at)
+    assert run(20000) == [second]
+    assert run(None) == [(10000, 2, 1, RUN_A.tec_id, RUN_A.created_at), second]
+    assert run(1) == []
+
+
+def test_monthly_loads_compact_to_the_table_of_one_load(spark, tiny_tables):
+    compacted, once = compact_tables_job(spark, tiny_tables), ingest_games_job(spark, tiny_tables)
+    assert compacted.columns == once.columns and same_rows_without_lineage(compacted, once)
+    assert len({path.split("/rows/")[1].split("/")[0] for path in compacted.inputFiles()}) == 1
