@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +20,20 @@ EMAIL = rf"(?<!{LOCAL}){LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3})(?![0-9])"
-COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}|[0-9]{1,2})"
-GAP = r"[ \u00A0\u202F./()\u2010\u2011\u2013-]{0,3}"
-#: Ten digits in the commonest grouping, or 8 to 15 in any; from the ninth on, another value may begin instead.
+#: Country calling codes besides 1, as assigned.
+CODE = (
+    r"(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+    r"|2(?:1[12368]|[2-6][0-9]|9[01789])|3[57][0-9]|38[0-35-79]|42[013]|5[09][0-9]|6[78][0-9]|69[0-2]|80[08]|85[02356]|87[08]|88[0-368]|96[0-8]|97[0-79]|99[2-68])"
+)
+COUNTRY = rf"\+(?:1|{CODE})"
+GAP = r"[ \u00A0\u202F/()\u2010\u2011\u2013-]{0,3}"
+#: A number of up to nine digits written in thousands.
+AMOUNT = r"\+[0-9]{1,3}(?:[ \u00A0\u202F][0-9]{3}){1,2}(?![ \u00A0\u202F]?[0-9])"
+#: Ten digits in the commonest grouping; up to 13 in any, where another value may begin from the seventh on; or groups joined by dots.
 PHONE = (
-    r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
-    rf"|\+(?:{GAP}[0-9]){{8}}(?:{GAP}(?!{DATE}|{ADDRESS}|{CARD})[0-9]){{0,7}}(?![0-9])"
+    rf"{COUNTRY}[ .-]?(?:\([0-9]{{3}}\)|[0-9]{{3}})[ .-]?[0-9]{{3}}[ .-]?[0-9]{{4}}(?![0-9])"
+    rf"|(?!{AMOUNT})\+{CODE}(?:{GAP}[0-9]){{6}}(?:{GAP}(?!{DATE}|{ADDRESS}|{CARD})[0-9]){{0,7}}(?![.,]?[0-9])"
+    rf"|\+{CODE}[ .]?[0-9]{{2,4}}(?:\.[0-9]{{2,4}}){{2,4}}(?![.,]?[0-9])"
 )
 PERSONAL = "|".join([EMAIL, PHONE, ADDRESS, DATE, CARD])
 
@@ -168,12 +177,13 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; other columns stay as they are.
 
-    Covers mail addresses, international phone numbers (a plus sign and 8 to 15
-    digits), IPv4 addresses, dates from 1900 to 2099 and payment card numbers. A date
+    Covers mail addresses, international phone numbers (a plus sign, a country's code and
+    at least six more digits), IPv4 addresses, dates from 1900 to 2099 and payment card numbers. A date
     with slashes is read month first where it can't be read day first. A value is permuted within its format
     under the secret ``key``: the result is valid again, equal values get equal
     pseudonyms in all documents, and different values different ones. Numbers and
-    dates that are not valid, such as card numbers with a wrong check digit, stay.
+    dates that are not valid, such as card numbers with a wrong check digit, stay, and so
+    do decimals and amounts after a plus sign.
     Null and empty texts stay; repeated rows are treated alike.
     """
     body = F.col(text)
@@ -183,6 +193,15 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.withColumn(text, F.when(body.rlike(PERSONAL), joined).otherwise(body))
 
 
+def configured_key(spark: SparkSession) -> str:
+    """The secret in the session's setting ``spark.pitchlab.pseudonymKey``.
+
+    Without it a key is drawn for this run alone: values are then linked within its
+    result, but not with those of other runs.
+    """
+    return spark.conf.get("spark.pitchlab.pseudonymKey", None) or secrets.token_hex(32)
+
+
 def pseudonymised_documents_report(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents with personal data replaced, under a key for this corpus."""
-    return pseudonymised(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"), key="documents")
+    """All documents with personal data replaced."""
+    return pseudonymised(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"), configured_key(spark))

@@ -64,6 +64,14 @@ def test_what_is_not_valid_stays(spark):
     assert changed(spark, texts) == texts
 
 
+def test_ordinary_numbers_after_a_plus_sign_stay(spark):
+    texts = [
+        "+0.25 0.50 0.75 1.00", "+1.25 2.50 3.75 4.00", "+44.50 12.30 99.10 7.25", "profit +45 000 000 EUR", "+12 345 678 901 units", "+1 234 567",
+        "+5 10 15 20", "a\t+3.1\t4.15\t92.6\t53.58", "+12,345,678.90", "+45\u202f000\u202f000, then 7", "x+1234567890123", "+999 12 34 56 78",
+    ]
+    assert changed(spark, texts) == texts
+
+
 def test_different_values_stay_different(spark):
     days = [str(datetime.date(2020, 1, 1) + datetime.timedelta(days=i)) for i in range(700)]
     phones = [f"+44 200 555 {i:04}" for i in range(700)]
