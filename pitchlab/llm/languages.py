@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 CHARS_AT_ONCE = 1 << 20
 
@@ -47,7 +45,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its calibrated probability."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         places, values = self.vector(gram_counts(text))
         chances = softmax(values @ self.weights[places] / self.temperature)
@@ -60,14 +58,23 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
+def different_texts(rows: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` different texts of each ``lang``, those with the least hashes, once each."""
+    hashed = rows.withColumn("hash", F.xxhash64("text", F.lit(1)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    least = hashed.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+    # At most that many hashes for each language, hence small enough to broadcast.
+    return hashed.join(F.broadcast(least), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
+
+
 def train_languages(
     labelled: DataFrame, rows_per_language: int = 500, text: str = "text", language: str = "lang", passes: int = 3
 ) -> LanguageModel:
     """Fit sparse multinomial logistic regression on character n-grams.
 
-    Document frequencies come from all labelled rows. The weights are fitted on
-    about ``rows_per_language`` rows of each language, picked by a hash of the text,
-    by following the regularised leader with an elastic-net penalty; a fifth of
+    Document frequencies come from all labelled rows. The weights are fitted on up to
+    ``rows_per_language`` different texts of each language, those with the least hashes,
+    so copies of a text count once. They are fitted by following the regularised leader with an elastic-net penalty; a fifth of
     them is held back to fit the temperature. Rows with a null text or label are
     ignored; without any labelled row the model knows no language.
     """
@@ -97,11 +104,8 @@ def train_languages(
                 [batch["lang"], pa.array([p.tobytes() for p in packed]), pa.array(values, pa.binary())], names=["lang", "places", "counts"]
             )
 
-    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, rows_per_language / known[lang])]) if languages else None
-    sample = []
-    if languages:
-        drawn = (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / (1 << 30)) < share[F.col("lang")]
-        sample = rows.where(drawn).mapInArrow(sparse, "lang string, places binary, counts binary").collect()
+    drawn = different_texts(rows, rows_per_language)
+    sample = drawn.mapInArrow(sparse, "lang string, places binary, counts binary").collect()
     model = LanguageModel(languages, idf, np.zeros((FEATURES, len(languages))), 1.0)
     vectors = []
     for row in sorted(sample, key=lambda row: (bytes(row["places"]), bytes(row["counts"]), row["lang"])):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pitchlab.llm.languages import identify_languages, train_languages
+from pitchlab.llm.languages import different_texts, identify_languages, train_languages
 
 SYLLABLES = {"aa": "ka to mi ru sa ne".split(), "bb": "sch ung ein keit ver ä".split(), "cc": "eau ou é tion que le".split()}
 
@@ -23,10 +23,16 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert sum(found[i].lang_pred == lang for i, _, lang in tested) >= 0.95 * len(tested)
     assert all(0 <= row.score <= 1 for row in found.values())
     assert found[900].lang_pred == "und" and found[901].lang_pred == "aa"
-    odd = spark.createDataFrame([(None, "12 34!", 1), (3, "", 2), (3, "", 2)], "doc_id long, text string, score int")
-    assert [row.lang_pred for row in identify_languages(odd, model).collect()] == ["und"] * 3
+    odd = spark.createDataFrame([(None, "12 34!", 1), (3, "", 2), (3, "", 2), (4, "½ ²", 3)], "doc_id long, text string, score int")
+    assert [row.lang_pred for row in identify_languages(odd, model).collect()] == ["und"] * 4
 
 
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert identify_languages(docs, train_languages(docs)).first().lang_pred == "und"
+
+
+def test_a_text_that_fills_a_third_of_the_rows_counts_once(spark):
+    rows = [("same", "aa")] * 400 + [(f"text {at}", lang) for at in range(400) for lang in ("aa", "bb")]
+    drawn = different_texts(spark.createDataFrame(rows, "text string, lang string"), 50).collect()
+    assert len(drawn) == len(set(drawn)) == 100 and sum(row.lang == "aa" for row in drawn) == 50
