@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.llm.contamination import drop_contaminated
 from pitchlab.llm.packing import default_ranks, pack_documents
-from pitchlab.llm.pseudonyms import pseudonymised
+from pitchlab.llm.pseudonyms import configured_key, pseudonymised
 from pitchlab.llm.quality import keep_good
 from pitchlab.llm.simhash import drop_near_duplicates
 from pitchlab.plans.workspace import work_dir
@@ -34,7 +34,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    return pseudonymised(docs, key="documents").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return pseudonymised(docs, configured_key(spark)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
