@@ -66,53 +66,62 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     return own.withColumn("_words", words_of(body)).withColumns({name: value.cast("long") for name, value in counts.items()}).drop("_words")
 
 
-def votes() -> dict[str, Column]:
-    """Each rule's vote: 1 for good, -1 for bad, 0 if it abstains.
+#: Per rule, the column it counts, and the shares of the words at which it votes for bad and for good.
+RULES = {
+    "symbols": ("n_symbols", 0.15, 0.05),
+    "repeats": ("n_repeat_words", 0.3, 0.15),
+    "lines": ("n_dup_lines", 0.05, 0.02),
+    "capitals": ("n_capitals", 0.25, 0.1),
+    "shouts": ("n_shouts", 0.4, 0.2),
+    "plain": ("n_plain", 0.6, 0.7),
+}
 
-    A rule that looks for one fault abstains where it finds none: that says nothing
-    about other faults. Only plain words speak for a document.
-    """
+
+def votes() -> dict[str, Column]:
+    """Each rule's vote: 1 for good, -1 for bad, 0 if it abstains because the text is in between."""
     words = F.greatest("n_words", F.lit(1))
-    faults = {
-        "symbols": F.col("n_symbols") / words >= 0.15,
-        "repeats": F.col("n_repeat_words") / words >= 0.3,
-        "lines": F.col("n_dup_lines") / words >= 0.05,
-        "capitals": F.col("n_capitals") / words >= 0.25,
-        "shouts": F.col("n_shouts") / words >= 0.4,
-    }
-    plain = F.col("n_plain") / words
-    rules = {name: F.when(fault, -1).otherwise(0) for name, fault in faults.items()}
-    return rules | {"plain": F.when(plain >= 0.7, 1).when(plain <= 0.6, -1).otherwise(0)}
+    found = {}
+    for name, (column, bad, good) in RULES.items():
+        share = F.col(column) / words
+        is_bad, is_good = (share >= bad, share <= good) if bad > good else (share <= bad, share >= good)
+        found[name] = F.when(is_bad, -1).when(is_good, 1).otherwise(0)
+    return found
 
 
-def rule_accuracies(patterns: Mapping[tuple[int, ...], int], rounds: int = 50) -> tuple[list[float], list[float]]:
-    """How often each rule is right when it calls a document bad, and when it calls one good.
+def rule_accuracies(patterns: Mapping[tuple[int, ...], int], rounds: int = 200) -> tuple[list[float], list[float], float]:
+    """How often each rule is right about bad documents, how often about good ones, and the share of good ones.
 
     ``patterns`` counts documents by the votes they got. Expectation-maximisation:
     documents get a probability of being good from the rules' accuracies, and the
-    accuracies are how often each rule then agrees. Both classes are equally likely
-    beforehand. A rule's word for bad starts out reliable, since it names a fault;
-    its word for good is kept weak.
+    accuracies are how often each rule then agrees. The start is that four in five
+    documents are good, that rules rarely fault those, and that each finds only some of
+    the faults; it counts as much as four documents. A rule that votes against the others
+    loses its weight, but never counts against its own vote.
     """
     count = len(next(iter(patterns), ()))
-    bad, good = [0.95] * count, [0.6] * count
+    bad, good, share = [0.4] * count, [0.9] * count, 0.8
     for _ in range(rounds):
-        sums = [[[1.9, 2.0], [1.2, 2.0]] for _ in range(count)]
+        on_bad, on_good = [[1.6, 4.0] for _ in range(count)], [[3.6, 4.0] for _ in range(count)]
+        kept, total = 3.2, 4.0
         for pattern, docs in patterns.items():
-            chance = 1 / (1 + math.exp(-sum(weight(v, b, g) for v, b, g in zip(pattern, bad, good, strict=True))))
-            for vote, (for_bad, for_good) in zip(pattern, sums, strict=True):
+            odds = math.log(share / (1 - share)) + sum(weight(v, b, g) for v, b, g in zip(pattern, bad, good, strict=True))
+            chance = 1 / (1 + math.exp(-odds))
+            kept, total = kept + docs * chance, total + docs
+            for vote, of_bad, of_good in zip(pattern, on_bad, on_good, strict=True):
                 if vote:
-                    side = for_good if vote > 0 else for_bad
-                    side[0] += docs * (chance if vote > 0 else 1 - chance)
-                    side[1] += docs
-        bad = [min(0.99, max(0.55, right / total)) for (right, total), _ in sums]
-        good = [min(0.65, max(0.55, right / total)) for _, (right, total) in sums]
-    return bad, good
+                    of_bad[0] += docs * (1 - chance) * (vote < 0)
+                    of_bad[1] += docs * (1 - chance)
+                    of_good[0] += docs * chance * (vote > 0)
+                    of_good[1] += docs * chance
+        good = [right / voted for right, voted in on_good]
+        bad = [max(right / voted, 1 - g) for (right, voted), g in zip(on_bad, good, strict=True)]
+        share = kept / total
+    return bad, good, share
 
 
 def weight(vote: int, bad: float, good: float) -> float:
     """What a vote adds to the log-odds of a good document."""
-    return math.log(good / (1 - good)) if vote > 0 else -math.log(bad / (1 - bad)) if vote < 0 else 0.0
+    return math.log(good / (1 - bad)) if vote > 0 else math.log((1 - good) / bad) if vote < 0 else 0.0
 
 
 def judged(known: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -122,15 +131,16 @@ def judged(known: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     A document with too few words or mostly repeated ones fails at once. For the
     rest, rules vote or abstain, and the votes count by the accuracy that all
-    documents' votes give each rule, so one doubtful rule no longer rejects alone.
+    documents' votes give each rule: several sound rules outvote a doubtful one.
     Null and empty texts fail; repeated rows are judged alike. Columns with the
     names of the added ones are replaced.
     """
     rules = votes()
     counted = known.groupBy(*[vote.alias(name) for name, vote in rules.items()]).count().collect()
     patterns = {tuple(row[name] for name in rules): row["count"] for row in counted}
-    odds = F.lit(0.0)
-    for vote, bad, good in zip(rules.values(), *rule_accuracies(patterns), strict=False):
+    bads, goods, share = rule_accuracies(patterns)
+    odds = F.lit(math.log(share / (1 - share)))
+    for vote, bad, good in zip(rules.values(), bads, goods, strict=False):
         odds += F.when(vote > 0, weight(1, bad, good)).when(vote < 0, weight(-1, bad, good)).otherwise(0.0)
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return known.withColumns({"base_failed": failed, "quality": 1 / (1 + F.exp(-odds))}).withColumn(

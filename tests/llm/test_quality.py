@@ -38,3 +38,19 @@ def test_measures_and_verdicts(spark):
 def test_a_rule_that_others_contradict_counts_less():
     sound, shaky = rule_accuracies({(-1, -1, 0): 50, (1, 1, 1): 500, (1, 1, -1): 300})[0][::2]
     assert sound > 0.9 and shaky <= sound
+
+
+def test_sound_rules_outvote_an_unreliable_one(spark):
+    """The rule on symbols faults every other document of a corpus about code, good or bad; the others agree with each other."""
+    counts = ("n_words", "n_symbols", "n_repeat_words", "n_dup_lines", "n_capitals", "n_shouts", "n_plain")
+    rows = [(at, at % 10 > 0, 100, 30 * (at % 2), 0, 0, *((0, 0, 95) if at % 10 else (40, 60, 10))) for at in range(1000)]
+    found = judged(spark.createDataFrame(rows, f"id long, good boolean, {', '.join(f'{name} long' for name in counts)}")).collect()
+    assert all(row.kept == row.good for row in found)
+
+
+def test_held_out_labels(spark, data_dir):
+    """The rules never see the labels; all labelled documents past the base limits are held out."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    rows = judged(measured(docs)).where("NOT base_failed").select("doc_id", "kept").join(labels.select("doc_id", "quality"), "doc_id").collect()
+    assert len(rows) > 100
+    assert sum(row.kept == (row.quality == 1) for row in rows) >= 0.98 * len(rows)
