@@ -2,8 +2,23 @@
 
 from __future__ import annotations
 
+import argparse
+import ast
+import builtins
+import datetime
+import decimal
+import errno
+import logging
 import math
+import os
+import signal
+import socket
+import tarfile
+import threading
+import unittest
+import zipfile
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +66,24 @@ def codes(value: Column) -> Column:
     return F.transform(F.split(value, ""), lambda char: F.instr(F.lit(CHARACTERS), char) - 1)
 
 
+def common_identifiers() -> list[str]:
+    """Names that programmers gave: those of Python's standard modules that every installation has."""
+    modules = (argparse, ast, builtins, datetime, decimal, errno, logging, os, signal, socket, tarfile, threading, unittest, zipfile)
+    names = {name for module in modules for name in dir(module)}
+    names |= {method for module in modules for name in dir(module) if isinstance(getattr(module, name), type) for method in dir(getattr(module, name))}
+    return sorted(name.strip("_") for name in names if name.isascii())
+
+
 def transition_weights(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[float]:
     """For each pair of characters, how much likelier it is in random strings than in ordinary ones (log ratio).
 
-    Two Markov models are counted on about ``sample_rows`` documents. Strings that
-    the patterns find are labelled random, other words of eight or more such
-    characters ordinary. Credentials come in more alphabets than the samples show, so
-    half of a random string's chances are spread evenly over all characters. Pairs
-    seen once or twice are ignored: they may stem from a credential without a label.
+    The Markov models are counted on about ``sample_rows`` documents. Strings that the
+    patterns find are labelled random, other words of eight or more such characters
+    ordinary. Few texts show how programs name things, so ordinary strings have a second
+    model, of common identifiers, and a pair counts as ordinary if either model expects
+    it. Credentials come in more alphabets than the samples show, so half of a random
+    string's chances are spread evenly over all characters. Pairs seen once or twice in
+    the documents are ignored: they may stem from a credential without a label.
     """
     size = len(CHARACTERS)
     share = min(1.0, sample_rows / max(1, docs.count()))
@@ -70,12 +95,19 @@ def transition_weights(docs: DataFrame, text: str = "text", sample_rows: int = S
     strings = drawn.select(F.explode(F.array(F.struct(F.lit(1).alias("random"), secret.alias("s")), F.struct(F.lit(0).alias("random"), ordinary.alias("s")))).alias("x"))
     each = strings.select("x.random", F.explode("x.s").alias("string")).where(F.length("string") > 1).select("random", codes(F.col("string")).alias("c"))
     pairs = F.zip_with(F.slice("c", 1, F.size("c") - 1), F.slice("c", 2, F.size("c") - 1), lambda a, b: a * size + b)
-    counts = [[0.0] * size**2 for _ in range(2)]
+    counts = [[0.0] * size**2 for _ in range(3)]
     for row in each.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect():
         if row["pair"] >= 0 and row["count"] > 2:
             counts[row["random"]][row["pair"]] += row["count"]
-    random, ordinary = (chances(model, size) for model in counts[::-1])
-    return [math.log((a + 1 / size) / 2 / b) for a, b in zip(random, ordinary, strict=True)]
+    for name in common_identifiers():
+        # Names are also joined to others by signs, and written in capitals as constants.
+        for form in (f"-{name}/", f"_{name.upper()}_"):
+            places = [CHARACTERS.find(char) for char in form]
+            for one, other in pairwise(places):
+                if min(one, other) >= 0:
+                    counts[2][one * size + other] += 1
+    written, random, named = (chances(model, size) for model in counts)
+    return [math.log((a + 1 / size) / 2 / max(b, c)) for a, b, c in zip(random, written, named, strict=True)]
 
 
 def chances(counts: list[float], size: int, trust: float = 50.0) -> list[float]:
@@ -86,7 +118,7 @@ def chances(counts: list[float], size: int, trust: float = 50.0) -> list[float]:
     return [(count + trust * common[at % size] / total) / (sums[at // size] + trust) for at, count in enumerate(counts)]
 
 
-def with_secrets(docs: DataFrame, weights: list[float], text: str = "text", least_odds: float = 12.0) -> DataFrame:
+def with_secrets(docs: DataFrame, weights: list[float], text: str = "text", least_odds: float = 4.0) -> DataFrame:
     """``docs`` with ``secrets``: ``kind, start, end`` of each find, by start (code points, end exclusive).
 
     Kinds: ``assign`` (a value of six or more characters given to a password, secret,
