@@ -21,6 +21,7 @@ from pitchlab.operators import (
     load,
     monitoring,
     possession,
+    registry,
     repair,
     sides,
     similarity,
@@ -387,3 +388,8 @@ def attack_sides_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The league table after every round."""
     return standings.standings(game_data(spark, tables_dir).summary)
+
+
+def player_registry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One entry per person across all games."""
+    return registry.player_registry(game_data(spark, tables_dir).players)
