@@ -27,6 +27,7 @@ from pitchlab.operators import (
     similarity,
     spacing,
     standings,
+    threat,
     tracking,
 )
 from pitchlab.operators.kinematics import KINEMATICS_COLUMNS
@@ -393,3 +394,9 @@ def standings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_registry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One entry per person across all games."""
     return registry.player_registry(game_data(spark, tables_dir).players)
+
+
+def player_threat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each player's actions raise the chance of a shot."""
+    g = game_data(spark, tables_dir)
+    return threat.player_threat(events.latest_events(g.landing.events), g.summary)
