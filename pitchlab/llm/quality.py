@@ -149,9 +149,9 @@ def judged(known: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the rows that the rules reject."""
+    """``docs`` without the rows that the rules reject. Rows are stored with their measures once, for they are needed twice."""
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_text"))
-    return judged(measured(rows, "_text")).where("kept").select("_row.*")
+    return judged(stored(measured(rows, "_text").drop("_text"))).where("kept").select("_row.*")
 
 
 def document_quality_report(spark: SparkSession, tables: str) -> DataFrame:
