@@ -145,33 +145,36 @@ def event_sync_offset(current: DataFrame, ball: DataFrame, lo_ms: int = -5000, h
     match at least half the game's events are eligible; the one with the
     smallest mean distance wins (then the smallest ``|o|``, then the smallest
     ``o``).
+
+    A ball row holds from its clock until the next row's. Each pair of an event and a
+    ball row near it gives the offsets that lead into that time, so events are
+    joined once, not once per offset.
     """
     usable = current.where(
         F.col("period").isNotNull() & F.col("clock_us").isNotNull()
         & F.col("x").isNotNull() & F.col("y").isNotNull()
-    ).select("event_id", "game_id", "period", "clock_us", F.col("x").alias("ex"), F.col("y").alias("ey"))
+    ).select("game_id", "period", "clock_us", F.col("x").alias("ex"), F.col("y").alias("ey"))
     totals = usable.groupBy("game_id").agg(F.count(F.lit(1)).alias("events"))
-    offsets = F.sequence(F.lit(lo_ms), F.lit(hi_ms), F.lit(step_ms)).cast("array<bigint>")
-    probe = usable.select("*", F.explode(offsets).alias("offset_ms")).withColumn(
-        "_target", F.col("clock_us") + F.col("offset_ms") * F.lit(1000)
-    ).withColumn("_bucket", F.explode(_buckets(F.col("_target") - F.lit(reach_us), F.col("_target"), reach_us)))
-    b = ball.where(F.col("period").isNotNull() & F.col("clock_us").isNotNull()).select(
-        "game_id", "period", F.col("clock_us").alias("ball_clock_us"), "frame",
-        F.col("x").alias("bx"), F.col("y").alias("by"),
-        F.floor(F.col("clock_us") / F.lit(reach_us)).cast("bigint").alias("_bucket"),
+    lo, hi, step = lo_ms * 1000, hi_ms * 1000, step_ms * 1000
+    width = hi - lo + reach_us
+    probe = usable.withColumn(
+        "_bucket", F.explode(_buckets(F.col("clock_us") + F.lit(lo - reach_us), F.col("clock_us") + F.lit(hi), width))
     )
-    hits = probe.join(b, ["game_id", "period", "_bucket"]).where(
-        (F.col("ball_clock_us") <= F.col("_target"))
-        & (F.col("ball_clock_us") >= F.col("_target") - F.lit(reach_us))
-    )
-    matched = hits.groupBy("game_id", "event_id", "offset_ms").agg(
-        F.max_by(F.struct("bx", "by", "ex", "ey"), F.struct("ball_clock_us", "frame")).alias("m")
+    # Of rows with equal clocks only the greatest frame holds for any time.
+    following = F.lead("since").over(Window.partitionBy("game_id", "period").orderBy("since", "frame"))
+    b = ball.where(F.col("period").isNotNull() & F.col("clock_us").isNotNull()).select(
+        "game_id", "period", F.col("clock_us").alias("since"), "frame", F.col("x").alias("bx"), F.col("y").alias("by"),
+    ).withColumn("until", F.least(F.col("since") + F.lit(reach_us), following - 1)).where("until >= since")
+    b = b.withColumn("_bucket", F.floor(F.col("since") / F.lit(width)).cast("bigint"))
+    first = F.greatest(F.ceil((F.col("since") - F.col("clock_us") - F.lit(lo)) / F.lit(step)), F.lit(0))
+    last = F.least(F.floor((F.col("until") - F.col("clock_us") - F.lit(lo)) / F.lit(step)), F.lit((hi - lo) // step))
+    hits = probe.join(b, ["game_id", "period", "_bucket"]).withColumns({"_first": first, "_last": last}).where("_first <= _last")
+    dx, dy = F.col("bx") - F.col("ex"), F.col("by") - F.col("ey")
+    matched = hits.select(
+        "game_id", F.sqrt(dx * dx + dy * dy).alias("_distance"), F.explode(F.sequence("_first", "_last")).alias("_turn")
     )
-    dx = F.col("m.bx") - F.col("m.ex")
-    dy = F.col("m.by") - F.col("m.ey")
-    per_offset = matched.groupBy("game_id", "offset_ms").agg(
-        F.count(F.lit(1)).alias("matched"),
-        F.avg(F.sqrt(dx * dx + dy * dy)).alias("mean_distance"),
+    per_offset = matched.groupBy("game_id", (F.lit(lo_ms) + F.col("_turn") * F.lit(step_ms)).cast("bigint").alias("offset_ms")).agg(
+        F.count(F.lit(1)).alias("matched"), F.avg("_distance").alias("mean_distance"),
     )
     eligible = per_offset.join(totals, "game_id").where(F.col("matched") * 2 >= F.col("events"))
     w = Window.partitionBy("game_id").orderBy(
