@@ -78,6 +78,15 @@ def test_every_delivery_is_processed_once(spark, tmp_path):
     assert sorted(seen[-1]) == ["1_tracking.json", "9_tracking.json"] and len(seen) == 3
 
 
+def test_batches_follow_the_bytes_that_landed(spark, tmp_path):
+    seen: list[list[str]] = []
+    for i in range(40):
+        land(tmp_path / "landing" / f"{i:02d}_tracking.json", ["x" * 99], 1_700_000_000 + i)
+    process_deliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/state", "sized",
+                       lambda paths, batch_id: seen.append([os.path.basename(path)[:2] for path in paths]), batch_bytes=2_000)
+    assert seen == [[f"{i:02d}" for i in range(20)], [f"{i:02d}" for i in range(20, 40)]]
+
+
 def test_a_corrected_file_replaces_its_frames(spark, tmp_path):
     def run() -> dict[int, float]:
         ingest_incremental(spark, f"{tmp_path}/tracking", f"{tmp_path}/metadata", f"{tmp_path}/w", f"{tmp_path}/state", fmt="json")
