@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 from pitchlab.llm import shards
@@ -28,3 +29,17 @@ def test_every_partition_reaches_every_shard_evenly(spark):
 def test_empty(spark):
     assert shards.shuffle_into_shards(spark.range(0), 3).columns == ["id", "shard", "slot"]
     assert shards.shuffle_into_shards(spark.range(0), 3).count() == 0
+
+
+def test_whole_documents_are_dealt(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "é", "en"), (2, None, None)], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    deal, dealt = shards.shuffle_into_shards, []
+
+    def watched(rows, **options):
+        dealt.append(deal(rows, **options))
+        return dealt[-1]
+
+    monkeypatch.setattr(shards, "shuffle_into_shards", watched)
+    found = shards.sharded_documents_report(spark, str(tmp_path)).collect()
+    assert sorted((row.doc_id, row.size, row.text_crc32) for row in found) == [(1, 18, zlib.crc32("é".encode())), (2, 16, 0)]
+    assert sorted((row.doc_id, row.text, row.lang) for row in dealt[0].collect()) == [(1, "é", "en"), (2, None, None)]
