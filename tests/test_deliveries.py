@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pitchlab.plans.ingest import Warehouse, read_curated
@@ -130,6 +131,14 @@ def test_processed_files_are_archived_once_even_after_a_stop(spark, tmp_path):
     assert archived() == sorted([*both, ("1_tracking.json", b"c\n")]) and len(list(landing.iterdir())) == 2
 
 
+def test_archived_files_are_compressed_well(spark, tmp_path):
+    land(tmp_path / "landing" / "1_tracking.json", [line(1, 0.5)], 1_700_000_000)
+    process_deliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/state", "small", lambda paths, batch_id: None)
+    archive_deliveries(spark, f"{tmp_path}/state", f"{tmp_path}/archive")
+    written = [pq.ParquetFile(file).metadata.row_group(0) for file in (tmp_path / "archive").glob("*.parquet")]
+    assert {group.column(at).compression for group in written for at in range(group.num_columns)} == {"ZSTD"}
+
+
 def test_merging_events_leaves_other_games_files_alone(spark, tmp_path):
     def merge(rows: list[tuple]) -> None:
         merge_latest(spark.createDataFrame(rows, "event_id long, revision long, game_id long"), f"{tmp_path}/events")
