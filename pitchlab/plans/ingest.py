@@ -38,13 +38,13 @@ from pitchlab.schemas import (
 from pitchlab.sources.landing import file_name, read_metadata, read_tracking, rejected_lines
 from pitchlab.sources.tables import (
     BUCKET_COLUMN,
+    GAME_WRITE_SPREAD,
     append_new_deliveries,
     backup_raw,
     compact_published,
     of_games,
     publish_games,
     read_published,
-    spread_by_game,
     table_exists,
 )
 
@@ -131,7 +131,7 @@ def _publish_curated(lines: DataFrame, docs: DataFrame, wh: Warehouse, run: Run,
     publish_games(games.game_summary(docs, run), wh.game_summary, doc_games)
     publish_games(games.game_players_summary(docs, run), wh.game_players_summary, doc_games)
     lines = lines.withColumn("clock_us", parse_clock("timestamp"))
-    curated = spread_by_game(tracking.game_tracking(tracking.kept_lines(lines), run), F.col("trackable_object"))
+    curated = tracking.game_tracking(tracking.kept_lines(lines, GAME_WRITE_SPREAD), run)
     publish_games(curated.sortWithinPartitions("game_id", "trackable_object", "frame"), wh.tracking, line_games, by_game=True)
 
 
@@ -241,11 +241,11 @@ def ingest_batch(spark: SparkSession, frames: DataFrame, sheets: DataFrame, wh:
     state: dict[str, DataFrame] = {}
 
     def extract():
-        # The batch is read once, here, and reused by every write below.
+        # Each write below reads only the columns that it needs. Kept in memory, nested
+        # lines would take many times the room of their files.
         nonlocal files
-        state["frames"] = frames.persist()
-        state["sheets"] = sheets.persist()
-        files = checkpoint(batch_files(state["frames"], state["sheets"]))
+        state["frames"], state["sheets"] = frames, sheets
+        files = checkpoint(batch_files(frames, sheets))
 
     def stage():
         state["tracking"] = read_tracking(state["frames"])
@@ -261,8 +261,6 @@ def ingest_batch(spark: SparkSession, frames: DataFrame, sheets: DataFrame, wh:
         backup_raw(state["tracking"], state["metadata"], wh.raw)
 
     def clear():
-        state["frames"].unpersist()
-        state["sheets"].unpersist()
         state.clear()
 
     def retire():

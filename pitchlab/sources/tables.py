@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pitchlab.operators.sizing import small_side
 from pitchlab.schemas import struct_type
 
 BUCKET_COLUMN = "game_bucket"
@@ -39,16 +40,6 @@ def game_bucket(game_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(game_id), F.lit(buckets)).cast("int")
 
 
-def spread_by_game(df: DataFrame, salt: Column, spread: int = GAME_WRITE_SPREAD) -> DataFrame:
-    """Shuffle rows so each game lands in at most ``spread`` tasks.
-
-    Partitioning by the game alone would put a whole game in one task; the
-    salt (a hash of ``salt`` modulo ``spread``) splits it while keeping the
-    number of files per game folder small.
-    """
-    return df.repartition(F.col("game_id"), F.pmod(F.xxhash64(salt), F.lit(spread)))
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -230,17 +221,17 @@ def append_new_deliveries(lines: DataFrame, path: str, partition_by: list[str])
     stored yet, so reruns and overlapping batches store each delivery once.
 
     The stored side of the anti-join is one row per delivery. In a table laid out
-    by game, only the games of ``lines`` are looked at.
+    by game, only the games of ``lines`` are looked at. Its lines are written by the
+    tasks that read them, without a shuffle: a delivery holds one game, so each task
+    has few games.
     """
     spark, new = lines.sparkSession, lines
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         stored = of_games(stored, lines) if partition_by == ["game_id"] else stored
         delivery = ["source_file", "file_modified"]
-        new = lines.join(stored.select(*delivery).distinct(), delivery, "left_anti")
-    if partition_by == ["game_id"]:
-        new = spread_by_game(new, F.col("line_no"))
-    else:
+        new = lines.join(small_side(stored.select(*delivery).distinct()), delivery, "left_anti")
+    if partition_by != ["game_id"]:
         new = new.repartition(*partition_by, "source_file")
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
 

@@ -6,10 +6,11 @@ import tempfile
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.lineage import Run
-from pitchlab.operators import games
+from pitchlab.operators import games, tracking
 from pitchlab.plans.ingest import Warehouse, ingest_batch, read_curated, rebuild_from_backup, withdraw_deliveries
 from pitchlab.plans.jobs import GAME_HEADER_TRANSFORM, compact_tables_job, ingest_games_job, run_sql
 from pitchlab.schemas import (
@@ -184,6 +185,28 @@ def test_other_games_backup_is_not_read(spark, tmp_path):
     assert spark.read.parquet(path).count() == 15
 
 
+def test_backup_lines_are_written_by_the_tasks_that_read_them(spark, tmp_path):
+    lines = spark.range(100).selectExpr("id % 2 AS game_id", "concat(id % 2, '.json') AS source_file", "1L AS file_modified", "id AS line_no").coalesce(1)
+    tables.append_new_deliveries(lines, f"{tmp_path}/raw", ["game_id"])
+    stored = spark.read.parquet(f"{tmp_path}/raw")
+    assert (stored.count(), len(stored.inputFiles())) == (100, 2)
+
+
+def test_lines_are_dealt_to_writers_by_the_shuffle_that_keeps_one_a_frame(spark, small_tables):
+    accepted = read_tracking(load_landing(spark, small_tables).frames)
+    dealt = tracking.game_tracking(tracking.kept_lines(accepted, 3), RUN_A)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    plain = tracking.game_tracking(tracking.kept_lines(accepted), RUN_A)
+    assert dealt.exceptAll(plain).isEmpty() and dealt.count() == plain.count()
+
+
+def test_a_batch_is_not_held_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("the batch was held in memory"))
+    root = fresh()
+    ingest_batch(spark, *tiny_game(spark), Warehouse(root), RUN_A)
+    assert read_curated(spark, root)["game_tracking"].count() == 5
+
+
 def published_files(table) -> set[str]:
     return {path.split("/rows/")[1].split("/")[0] for path in table.inputFiles()}
 
