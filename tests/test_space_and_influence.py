@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from pitchlab.operators.frame_kernels import _home_share
+from pitchlab.operators.frame_kernels import _home_shares
 from pitchlab.operators.possession import possession_influence
 from pitchlab.plans import reports
 
@@ -20,6 +20,21 @@ def grid_share(home, away, length, width, cells=400):
     return ((h < a).sum() + (h == a).sum() / 2) / len(points)
 
 
+def _home_share(home, away, length, width):
+    """The share of a single frame."""
+    there = [np.ones((1, len(spots)), dtype=bool) for spots in (home, away)]
+    return _home_shares(home[None], there[0], away[None], there[1], np.array([length]), np.array([width]))[0]
+
+
+def test_frames_of_different_sizes_are_measured_together():
+    rng = np.random.default_rng(3)
+    home, away = (rng.uniform(-60, 60, (40, 11)) + 1j * rng.uniform(-38, 38, (40, 11)) for _ in range(2))
+    at_home, at_away = (rng.random((40, 11)) < 0.7 for _ in range(2))
+    together = _home_shares(home, at_home, away, at_away, np.full(40, 105.0), np.full(40, 68.0))
+    alone = [_home_share(home[i][at_home[i]], away[i][at_away[i]], 105.0, 68.0) for i in range(40)]
+    assert together == pytest.approx(alone, abs=1e-9)
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_controlled_area_equals_a_fine_grid(seed):
     rng = np.random.default_rng(seed)
