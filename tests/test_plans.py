@@ -66,3 +66,12 @@ def test_pivot_takes_the_commonest_track_ids_by_default(spark, tiny_tables):
         assert wide.columns[4:] == [f"{axis}_{one}" for one in expected for axis in "xy"]
         found = wide.selectExpr(*[f"sum(x_{one}) AS `{one}`" for one in expected]).first()
         assert any(found) and all(abs(found[str(one)] - (sums[one] or 0)) < 1e-6 for one in expected)
+
+
+def test_enriched_tracking_looks_for_unmatched_players_in_the_objects_alone(spark, small_tables):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        text = plan_text(reports.enriched_tracking_report(spark, small_tables))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "data:array<struct<trackable_object:bigint>>" in text
