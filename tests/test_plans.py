@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pitchlab.operators import spacing
 from pitchlab.plans import reports
 
 
@@ -75,3 +76,16 @@ def test_enriched_tracking_looks_for_unmatched_players_in_the_objects_alone(spar
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "data:array<struct<trackable_object:bigint>>" in text
+
+
+def test_pivot_merges_only_objects_that_a_frame_holds_several_times(spark):
+    # Positions made up for the test: one object alone, one with two tracks, two unidentified samples of one track.
+    samples = "array<struct<trackable_object:bigint,track_id:bigint,x:double,y:double>>"
+    held = [(1, 10, 1.0, -1.0), (2, 10, 2.0, None), (2, 11, 3.0, -3.0), (None, 11, -5.0, 4.0), (None, 11, -4.0, 3.0), (3, 12, 9.0, 9.0)]
+    frames = spark.createDataFrame([(7, 40, 1, held, held)], f"game_id bigint, clock_us bigint, frame bigint, data {samples}, samples {samples}")
+    wide = spacing.pivot_positions(frames, [10, 11])
+    assert "pivotfirst" not in plan_text(wide)
+    assert {tuple(row)[2:] for row in wide.collect()} == {
+        (1, 1, 1.0, -1.0, 0.0, 0.0), (2, 1, 2.0, 0.0, 3.0, -3.0), (None, 1, 0.0, 0.0, -4.0, 4.0), (3, 1, 0.0, 0.0, 0.0, 0.0)
+    }
+    assert wide.count() == 4
