@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pitchlab.operators import spacing
 from pitchlab.plans import reports
 
@@ -78,6 +80,15 @@ def test_enriched_tracking_looks_for_unmatched_players_in_the_objects_alone(spar
     assert "data:array<struct<trackable_object:bigint>>" in text
 
 
+def test_pass_pressure_leaves_frames_out_before_lines_are_shuffled(spark, small_tables):
+    text = plan_text(reports.pass_pressure_report(spark, small_tables))
+    # What a join reads is printed after it, further to the right.
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in text.splitlines()]
+    at = next(i for i, (_, line) in enumerate(lines) if "LeftSemi" in line)
+    below = list(takewhile(lambda one: one[0] > lines[at][0], lines[at + 1:]))
+    assert below and not any("row_number" in line for _, line in below)
+
+
 def test_pivot_merges_only_objects_that_a_frame_holds_several_times(spark):
     # Positions made up for the test: one object alone, one with two tracks, two unidentified samples of one track.
     samples = "array<struct<trackable_object:bigint,track_id:bigint,x:double,y:double>>"
