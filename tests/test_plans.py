@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from itertools import takewhile
 
-from pitchlab.operators import spacing
+from pitchlab.lineage import DEFAULT_RUN
+from pitchlab.operators import spacing, tracking
 from pitchlab.plans import reports
+from pitchlab.sources.landing import load_landing, read_tracking
 
 
 def plan_text(df) -> str:
@@ -100,3 +102,18 @@ def test_pivot_merges_only_objects_that_a_frame_holds_several_times(spark):
         (1, 1, 1.0, -1.0, 0.0, 0.0), (2, 1, 2.0, 0.0, 3.0, -3.0), (None, 1, 0.0, 0.0, -4.0, 4.0), (3, 1, 0.0, 0.0, 0.0, 0.0)
     }
     assert wide.count() == 4
+
+
+def beneath(text: str, node: str) -> list[str]:
+    """The plan's lines of what feeds the first ``node``."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in text.splitlines()]
+    at = next(i for i, (_, line) in enumerate(lines) if node in line)
+    return [line for _, line in takewhile(lambda one: one[0] > lines[at][0], lines[at + 1:])]
+
+
+def test_lines_are_not_shuffled_to_keep_one_a_frame(spark, small_tables):
+    accepted = read_tracking(load_landing(spark, small_tables).frames)
+    text = plan_text(tracking.game_tracking(tracking.kept_lines(accepted), DEFAULT_RUN))
+    assert "row_number" not in text and "BroadcastHashJoin" in text
+    # Only the looked-up keys of repeated frames are shuffled, and they hold no samples.
+    assert not any("data#" in line for line in beneath(text, "Exchange hashpartitioning"))

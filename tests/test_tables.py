@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pitchlab.lineage import DEFAULT_RUN
 from pitchlab.operators import ball, games, spacing, tracking
 from pitchlab.plans.model import GameData
 from pitchlab.schemas import GAME_PLAYERS_SUMMARY_DDL, GAME_SUMMARY_DDL, GAME_TRACKING_DDL, struct_type
-from tests.fixtures import document, frames_df, player, sheets_df, tiny_game, tracking_line, sample
+from pitchlab.sources.landing import read_tracking
+from tests.fixtures import DELIVERED, document, frames_df, player, sheets_df, tiny_game, tracking_line, sample
 
 
 def same_columns(df, ddl):
@@ -124,3 +127,15 @@ def test_repeated_lines_and_later_delivery(spark):
     assert clean == [(1, 1.0), (2, 9.0)]
     reasons = sorted(r.reason for r in g.rejected.collect())
     assert reasons == ["bad_clock", "bad_name"]
+
+
+def test_the_latest_line_of_a_frame_is_kept(spark):
+    # Lines made up for the test: frame 1 has two deliveries, frame 2 a repeated line, frame 3 one line.
+    later = DELIVERED + timedelta(days=1)
+    lines = [tracking_line(n, "00:00:01.00", 1, frame, [sample(float(n), 0.0, 5)], modified=at)
+             for n, frame, at in [(9, 1, DELIVERED), (1, 1, later), (3, 2, DELIVERED), (4, 2, DELIVERED), (5, 3, DELIVERED), (6, None, DELIVERED)]]
+    expected = [(1, 1), (2, 4), (3, 5)]
+    # The same line twice counts once, too.
+    for landed in (lines, lines + [lines[3], lines[4]]):
+        kept = tracking.kept_lines(read_tracking(frames_df(spark, landed)))
+        assert sorted((row.frame, row.line_no) for row in kept.collect()) == expected
