@@ -25,19 +25,17 @@ def repair_tracking(frames: DataFrame, max_gap: float = 1.0) -> DataFrame:
     A gap of at most ``max_gap`` seconds between two samples of an object gets
     a row for each clocked frame in between.
 
-    Frames are numbered within their period first, so a gap is expanded into
-    exactly the rows it needs, whatever the jumps in frame numbers. Only the
-    clocks enter that window, and only gaps are joined to the frames.
+    Frames are numbered within their period, so a gap is expanded into exactly the
+    rows it needs, whatever the jumps in frame numbers. Only the clocks enter that
+    window, and only samples whose next one is not in the next frame are joined to it.
     """
     clocked = frames.where(F.col("period").isNotNull() & F.col("clock_us").isNotNull())
     number = F.row_number().over(Window.partitionBy("game_id", "period").orderBy("frame"))
     spine = clocked.select("game_id", "period", "frame", "clock_us", number.alias("_seq"))
-    samples = (
-        clocked.join(spine.select("game_id", "frame", "_seq"), ["game_id", "frame"])
-        .select("game_id", "frame", "period", "clock_us", "_seq", F.inline("samples"))
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    samples = clocked.select("game_id", "frame", "period", "clock_us", F.inline("samples")).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    columns = ["game_id", "frame", "period", "clock_us", "_seq", "trackable_object", "track_id", "is_ball", "x", "y"]
+    columns = ["game_id", "frame", "period", "clock_us", "trackable_object", "track_id", "is_ball", "x", "y"]
     measured = samples.where(F.col("trackable_object").isNotNull())
     tracks = (
         measured.where(F.col("track_id").isNotNull())
@@ -64,17 +62,23 @@ def repair_tracking(frames: DataFrame, max_gap: float = 1.0) -> DataFrame:
     first = ~F.col("frame").eqNullSafe(F.lag("frame").over(every))
     kept = known.withColumn("_first", first).where("_first")
     by_frame = sequence.orderBy("frame")
-    kept = kept.withColumn("_next", F.lead(F.struct("_seq", "clock_us", "x", "y")).over(by_frame))
+    kept = kept.withColumn("_next", F.lead(F.struct("frame", "clock_us", "x", "y")).over(by_frame))
 
     out = ["game_id", "frame", "trackable_object", "period", "clock_us", "is_ball", "x", "y", "source"]
     gaps = kept.where(
-        (F.col("_next._seq") > F.col("_seq") + 1)
+        (F.col("_next.frame") > F.col("frame") + 1)
         & (F.abs(F.col("_next.clock_us") - F.col("clock_us")) <= F.lit(int(max_gap * 1_000_000)))
     ).select(
-        "game_id", "period", "trackable_object", "is_ball",
-        F.explode(F.sequence(F.col("_seq") + 1, F.col("_next._seq") - 1)).alias("_seq"),
+        "game_id", "period", "trackable_object", "is_ball", "frame", F.col("_next.frame").alias("_next_frame"),
         F.struct("clock_us", "x", "y").alias("_from"), F.col("_next").alias("_to"),
     )
+    numbers = spine.select("game_id", "period", "frame", "_seq")
+    ends = numbers.withColumnsRenamed({"frame": "_next_frame", "_seq": "_end"})
+    gaps = gaps.join(numbers, ["game_id", "period", "frame"]).join(ends, ["game_id", "period", "_next_frame"])
+    gaps = gaps.where(F.col("_end") > F.col("_seq") + 1).select(
+        "game_id", "period", "trackable_object", "is_ball", "_from", "_to",
+        F.explode(F.sequence(F.col("_seq") + 1, F.col("_end") - 1)).alias("_seq"),
+    )
     part = F.coalesce(
         F.try_divide(
             F.col("clock_us") - F.col("_from.clock_us"), F.col("_to.clock_us") - F.col("_from.clock_us")

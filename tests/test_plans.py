@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import takewhile
 
 from pitchlab.lineage import DEFAULT_RUN
-from pitchlab.operators import spacing, tracking
+from pitchlab.operators import repair, spacing, tracking
 from pitchlab.plans import reports
 from pitchlab.sources.landing import load_landing, read_tracking
 
@@ -117,3 +117,15 @@ def test_lines_are_not_shuffled_to_keep_one_a_frame(spark, small_tables):
     assert "row_number" not in text and "BroadcastHashJoin" in text
     # Only the looked-up keys of repeated frames are shuffled, and they hold no samples.
     assert not any("data#" in line for line in beneath(text, "Exchange hashpartitioning"))
+
+
+def test_repair_looks_up_frames_for_gaps_alone(spark):
+    # Positions made up for the test: frames are numbered in tens, and object 1 is missing from the second.
+    one, two = (1, 5, 0.0, 0.0, False), (2, 6, 1.0, 1.0, False)
+    rows = [(7, 10, 1, 0, [one, two]), (7, 20, 1, 100_000, [two]), (7, 30, 1, 200_000, [(1, 5, 4.0, 2.0, False), two])]
+    samples = "array<struct<trackable_object:bigint,track_id:bigint,x:double,y:double,is_ball:boolean>>"
+    frames = spark.createDataFrame(rows, f"game_id bigint, frame bigint, period bigint, clock_us bigint, samples {samples}")
+    repaired = repair.repair_tracking(frames)
+    filled = repaired.where("source = 'filled'").select("frame", "trackable_object", "x", "y").collect()
+    assert [tuple(row) for row in filled] == [(20, 1, 2.0, 1.0)] and repaired.count() == 6
+    assert not any("Join" in line for line in beneath(repaired._jdf.queryExecution().optimizedPlan().toString(), "Generate inline"))
