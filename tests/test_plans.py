@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import takewhile
 
 from pitchlab.lineage import DEFAULT_RUN
-from pitchlab.operators import repair, spacing, tracking
+from pitchlab.operators import kinematics, repair, spacing, tracking
 from pitchlab.plans import reports
 from pitchlab.sources.landing import load_landing, read_tracking
 
@@ -129,3 +129,11 @@ def test_repair_looks_up_frames_for_gaps_alone(spark):
     filled = repaired.where("source = 'filled'").select("frame", "trackable_object", "x", "y").collect()
     assert [tuple(row) for row in filled] == [(20, 1, 2.0, 1.0)] and repaired.count() == 6
     assert not any("Join" in line for line in beneath(repaired._jdf.queryExecution().optimizedPlan().toString(), "Generate inline"))
+
+
+def test_whole_second_kinematics_shuffle_each_value_once(spark, small_tables):
+    from pitchlab.plans.model import GameData
+
+    clean = GameData(load_landing(spark, small_tables)).clean
+    text = plan_text(kinematics.kinematics_whole_seconds(clean))
+    assert " AS _clock" in text and not any(" AS _clock" in line for line in beneath(text, "Exchange hashpartitioning"))
