@@ -6,7 +6,7 @@ from itertools import takewhile
 
 from pitchlab.lineage import DEFAULT_RUN
 from pitchlab.operators import kinematics, repair, spacing, tracking
-from pitchlab.plans import reports
+from pitchlab.plans import jobs, reports
 from pitchlab.sources.landing import load_landing, read_tracking
 
 
@@ -137,3 +137,16 @@ def test_whole_second_kinematics_shuffle_each_value_once(spark, small_tables):
     clean = GameData(load_landing(spark, small_tables)).clean
     text = plan_text(kinematics.kinematics_whole_seconds(clean))
     assert " AS _clock" in text and not any(" AS _clock" in line for line in beneath(text, "Exchange hashpartitioning"))
+
+
+def test_monthly_loads_leave_out_other_months_by_statistics(spark, tiny_tables, monkeypatch):
+    scans = []
+    monkeypatch.setattr(jobs, "ingest_batch", lambda _, frames, sheets, *rest: scans.extend(map(plan_text, (frames, sheets))))
+    monkeypatch.setattr(jobs, "compact_curated", lambda *_: [])
+    monkeypatch.setattr(jobs, "read_curated", lambda *_: {"game_tracking": None})
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        jobs.compact_tables_job(spark, tiny_tables)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert scans and all("GreaterThanOrEqual(file_modified" in text and "LessThan(file_modified" in text for text in scans)
